@@ -1,0 +1,39 @@
+"""End-to-end jobs that take every input and output location as an argument."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cdrflow import schemas
+from cdrflow.operators import rating as OR
+from cdrflow.plans.mediation import run_mediation
+from cdrflow.rules import DEFAULT_RULES, Rules
+from cdrflow.sources import store
+
+
+def mediate_and_rate(
+    spark: SparkSession,
+    messages_path: str,
+    store_path: str,
+    subscribers_path: str,
+    catalog_path: str,
+    rate_plans_path: str,
+    as_of: date | str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    status_rule: str = "final",
+) -> DataFrame:
+    """Mediate new messages into the store, then rate the whole store.
+
+    The new records are appended to the store (partitioned by record_type),
+    lookup keys are validated, and the store - history and new records alike -
+    is rated, so customer mean volumes cover both.
+    """
+    messages = spark.read.schema(schemas.MESSAGE).parquet(messages_path)
+    run_mediation(messages, store_path, as_of, rules)
+    cleaned = store.read_store(spark, store_path)
+    subscribers = spark.read.schema(schemas.SUBSCRIBERS).parquet(subscribers_path)
+    catalog = spark.read.schema(schemas.CATALOG).parquet(catalog_path)
+    tariffs = spark.read.schema(schemas.RATE_PLANS).parquet(rate_plans_path)
+    return OR.rate(cleaned, subscribers, catalog, tariffs, rules, status_rule)

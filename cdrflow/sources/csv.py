@@ -32,10 +32,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file or folder with a header, every column as text."""
+    """Read a CSV file or folder with a header, every column as text.
+
+    An unquoted empty field reads as null and a quoted empty field as an empty
+    string (the null marker is set to a character that never occurs in text).
+    """
     return (
         spark.read.schema(all_text(schema))
         .options(**_TEXT_OPTIONS)
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .csv(path)
     )
