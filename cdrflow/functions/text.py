@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdrflow.rules import TECHNOLOGY_ALIASES
 
@@ -25,7 +26,7 @@ def normalize_technology(column: Column, aliases=TECHNOLOGY_ALIASES) -> Column:
     return map_values(column, aliases)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_casefold(values: pd.Series) -> pd.Series:
     def one(v):
         if v is None:

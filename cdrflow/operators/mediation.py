@@ -20,7 +20,8 @@ from cdrflow.functions.numbers import is_valid_number
 from cdrflow.functions.text import normalize_technology as technology_expr
 from cdrflow.rules import DEFAULT_RULES, Rules
 
-_rt = F.col("record_type")
+def _rt() -> Column:
+    return F.col("record_type")
 
 
 def as_of_date(as_of: date | str | None) -> date:
@@ -48,7 +49,7 @@ def originator(rules: Rules = DEFAULT_RULES) -> Column:
     """The originating number of each record by its service; null for other types."""
     expr = None
     for service, fld in R.ORIGINATOR.items():
-        cond = _rt == service
+        cond = _rt() == service
         expr = F.when(cond, F.col(fld)) if expr is None else expr.when(cond, F.col(fld))
     return expr
 
@@ -60,7 +61,7 @@ def originator_is_valid(rules: Rules = DEFAULT_RULES) -> Column:
 
 def required_fields(df: DataFrame) -> DataFrame:
     """Keep records carrying both record_type and timestamp (drops undecodable payloads)."""
-    return df.where(_rt.isNotNull() & F.col("timestamp").isNotNull())
+    return df.where(_rt().isNotNull() & F.col("timestamp").isNotNull())
 
 
 def fresh_records(df: DataFrame, as_of: date | str | None = None) -> DataFrame:
@@ -70,12 +71,12 @@ def fresh_records(df: DataFrame, as_of: date | str | None = None) -> DataFrame:
 
 def route_by_service(df: DataFrame, services=R.SERVICES) -> DataFrame:
     """Keep the known services (exact, case-sensitive) and null out other services' fields."""
-    routed = df.where(_rt.isin(list(services)))
+    routed = df.where(_rt().isin(list(services)))
     nulled = {}
     for service, fields in schemas.SERVICE_FIELDS.items():
         for fld in fields:
             dtype = schemas.RAW_RECORD[fld].dataType
-            nulled[fld] = F.when(_rt == service, F.col(fld)).otherwise(F.lit(None).cast(dtype))
+            nulled[fld] = F.when(_rt() == service, F.col(fld)).otherwise(F.lit(None).cast(dtype))
     return routed.withColumns(nulled)
 
 
@@ -91,10 +92,10 @@ def fill_defaults(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {
             "cell_id": F.coalesce(F.col("cell_id"), unknown),
             "technology": F.coalesce(F.col("technology"), F.lit(rules.default_technology)),
-            "callee_id": F.when(_rt == "voice", F.coalesce(F.col("callee_id"), unknown)).otherwise(
+            "callee_id": F.when(_rt() == "voice", F.coalesce(F.col("callee_id"), unknown)).otherwise(
                 F.col("callee_id")
             ),
-            "receiver_id": F.when(_rt == "sms", F.coalesce(F.col("receiver_id"), unknown)).otherwise(
+            "receiver_id": F.when(_rt() == "sms", F.coalesce(F.col("receiver_id"), unknown)).otherwise(
                 F.col("receiver_id")
             ),
         }
@@ -115,8 +116,8 @@ def mask_counterparty(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace invalid voice callees and SMS receivers with the unknown marker."""
     return df.withColumns(
         {
-            "callee_id": F.when(_rt == "voice", _masked("callee_id", rules)).otherwise(F.col("callee_id")),
-            "receiver_id": F.when(_rt == "sms", _masked("receiver_id", rules)).otherwise(F.col("receiver_id")),
+            "callee_id": F.when(_rt() == "voice", _masked("callee_id", rules)).otherwise(F.col("callee_id")),
+            "receiver_id": F.when(_rt() == "sms", _masked("receiver_id", rules)).otherwise(F.col("receiver_id")),
         }
     )
 
@@ -132,7 +133,7 @@ def classify_voice(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Set the voice product from the masked callee, replacing any incoming code."""
     return df.withColumn(
         "product_code",
-        F.when(_rt == "voice", voice_product(F.col("callee_id"), rules)).otherwise(F.col("product_code")),
+        F.when(_rt() == "voice", voice_product(F.col("callee_id"), rules)).otherwise(F.col("product_code")),
     )
 
 
@@ -153,7 +154,7 @@ def flag_data_quality(df: DataFrame) -> DataFrame:
 
     A negative volume is kept and not flagged.  Other services get status ready.
     """
-    is_data = _rt == "data"
+    is_data = _rt() == "data"
     return df.withColumns(
         {
             "rating_status": F.when(is_data, data_status()).otherwise(F.lit(R.READY)),
@@ -170,7 +171,7 @@ def _finish(df: DataFrame, passthrough) -> DataFrame:
 
 def clean_voice(routed: DataFrame, rules: Rules = DEFAULT_RULES, passthrough=()) -> DataFrame:
     """Voice cleaner: valid caller, positive duration, defaults, aliases, masked callee, product."""
-    df = routed.where((_rt == "voice") & (F.col("duration_sec") > 0))
+    df = routed.where((_rt() == "voice") & (F.col("duration_sec") > 0))
     df = valid_originators(df, rules)
     df = classify_voice(mask_counterparty(normalize_technology(fill_defaults(df, rules), rules), rules), rules)
     return _finish(df.withColumn("rating_status", F.lit(R.READY)), passthrough)
@@ -178,7 +179,7 @@ def clean_voice(routed: DataFrame, rules: Rules = DEFAULT_RULES, passthrough=())
 
 def clean_sms(routed: DataFrame, rules: Rules = DEFAULT_RULES, passthrough=()) -> DataFrame:
     """SMS cleaner: valid sender, defaults, aliases, masked receiver, standard SMS product."""
-    df = valid_originators(routed.where(_rt == "sms"), rules)
+    df = valid_originators(routed.where(_rt() == "sms"), rules)
     df = mask_counterparty(normalize_technology(fill_defaults(df, rules), rules), rules)
     df = df.withColumns({"product_code": F.lit(R.SMS_PRODUCT), "rating_status": F.lit(R.READY)})
     return _finish(df, passthrough)
@@ -186,7 +187,7 @@ def clean_sms(routed: DataFrame, rules: Rules = DEFAULT_RULES, passthrough=()) -
 
 def clean_data(routed: DataFrame, rules: Rules = DEFAULT_RULES, passthrough=()) -> DataFrame:
     """Data cleaner: valid user, defaults, aliases, review flags; bad measures are kept."""
-    df = valid_originators(routed.where(_rt == "data"), rules)
+    df = valid_originators(routed.where(_rt() == "data"), rules)
     df = flag_data_quality(normalize_technology(fill_defaults(df, rules), rules))
     return _finish(df, passthrough)
 
@@ -206,11 +207,11 @@ def reject_reason(as_of: date | str | None = None, rules: Rules = DEFAULT_RULES)
         all_null = all_null & F.col(name).isNull()
     return (
         F.when(all_null, F.lit("undecodable"))
-        .when(_rt.isNull() | F.col("timestamp").isNull(), F.lit("missing_required"))
+        .when(_rt().isNull() | F.col("timestamp").isNull(), F.lit("missing_required"))
         .when(F.col("timestamp") < day_start(as_of), F.lit("stale"))
-        .when(~_rt.isin(list(R.SERVICES)), F.lit("unknown_service"))
+        .when(~_rt().isin(list(R.SERVICES)), F.lit("unknown_service"))
         .when(~originator_is_valid(rules), F.lit("invalid_originator"))
-        .when((_rt == "voice") & ~F.coalesce(F.col("duration_sec") > 0, F.lit(False)), F.lit("bad_duration"))
+        .when((_rt() == "voice") & ~F.coalesce(F.col("duration_sec") > 0, F.lit(False)), F.lit("bad_duration"))
     )
 
 
@@ -222,7 +223,7 @@ def clean_records(decoded: DataFrame, as_of: date | str | None = None, rules: Ru
     three cleaners without splitting the input.
     """
     unknown = F.lit(rules.unknown)
-    is_voice, is_sms, is_data = _rt == "voice", _rt == "sms", _rt == "data"
+    is_voice, is_sms, is_data = _rt() == "voice", _rt() == "sms", _rt() == "data"
     callee = F.when(is_voice, _masked("callee_id", rules))
     receiver = F.when(is_sms, _masked("receiver_id", rules))
 
@@ -261,7 +262,7 @@ def stage_counts(decoded: DataFrame, as_of: date | str | None = None, rules: Rul
     Used with agg() for a batch table and with observe() on a write, so a
     single pass yields every count.
     """
-    required = _rt.isNotNull() & F.col("timestamp").isNotNull()
+    required = _rt().isNotNull() & F.col("timestamp").isNotNull()
     fresh = required & (F.col("timestamp") >= day_start(as_of))
     kept = reject_reason(as_of, rules).isNull()
     exprs = [
@@ -269,5 +270,5 @@ def stage_counts(decoded: DataFrame, as_of: date | str | None = None, rules: Rul
         F.count_if(required).alias("required"),
         F.count_if(fresh).alias("fresh"),
     ]
-    exprs += [F.count_if(kept & (_rt == s)).alias(f"cleaned_{s}") for s in R.SERVICES]
+    exprs += [F.count_if(kept & (_rt() == s)).alias(f"cleaned_{s}") for s in R.SERVICES]
     return exprs

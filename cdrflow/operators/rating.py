@@ -29,7 +29,8 @@ from cdrflow.operators.keys import assert_unique_keys
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.workspace import checkpoint_root
 
-_rt = F.col("record_type")
+def _rt() -> Column:
+    return F.col("record_type")
 
 # Lookup tables larger than this many rows are not broadcast.
 LOOKUP_BROADCAST_ROWS = 100_000
@@ -38,8 +39,8 @@ LOOKUP_BROADCAST_ROWS = 100_000
 def customer_expr() -> Column:
     """The billed party: caller for voice, sender for SMS, otherwise the data user."""
     return (
-        F.when(_rt == "voice", F.col("caller_id"))
-        .when(_rt == "sms", F.col("sender_id"))
+        F.when(_rt() == "voice", F.col("caller_id"))
+        .when(_rt() == "sms", F.col("sender_id"))
         .otherwise(F.col("user_id"))
     )
 
@@ -59,7 +60,7 @@ def eligible_subscribers(subscribers: DataFrame, rules: Rules = DEFAULT_RULES, e
 def customer_mean_volume(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mean of the known data volumes per data user, over every stored data record."""
     return (
-        cleaned.where(_rt == "data")
+        cleaned.where(_rt() == "data")
         .groupBy(F.col("user_id").alias("customer_id"))
         .agg(exact_mean("data_volume_mb", rules.volume_scale).alias("user_mean_mb"))
     )
@@ -67,7 +68,7 @@ def customer_mean_volume(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def customer_stats(resolved: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records per customer and the mean of its data volumes (null without any)."""
-    volume = F.when(_rt == "data", F.col("data_volume_mb"))
+    volume = F.when(_rt() == "data", F.col("data_volume_mb"))
     return resolved.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("records"),
         exact_mean(volume, rules.volume_scale).alias("user_mean_mb"),
@@ -151,8 +152,8 @@ def billable_units_expr() -> Column:
     """Seconds for voice (null or negative as 0), 1 per SMS, otherwise the imputed megabytes."""
     seconds = F.greatest(F.coalesce(F.col("duration_sec"), F.lit(0)), F.lit(0))
     return (
-        F.when(_rt == "voice", seconds.cast("double"))
-        .when(_rt == "sms", F.lit(1.0))
+        F.when(_rt() == "voice", seconds.cast("double"))
+        .when(_rt() == "sms", F.lit(1.0))
         .otherwise(F.col("imputed_mb"))
     )
 

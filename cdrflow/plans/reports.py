@@ -23,10 +23,11 @@ from cdrflow.plans.rating import rated_details
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import tables as T
 
-_cost = F.col("cost")
+def _cost() -> F.Column:
+    return F.col("cost")
 
 
-def _revenue(column=_cost) -> F.Column:
+def _revenue(column: str = "cost") -> F.Column:
     return F.coalesce(exact_sum(column), F.lit(0.0))
 
 
@@ -39,7 +40,7 @@ def customer_usage_summary(spark: SparkSession, tables_dir: str, rules: Rules =
             F.count(F.lit(1)).alias("records"),
             exact_sum("billable_units").alias("units"),
             _revenue().alias("charged"),
-            F.count_if(_cost.isNull()).alias("unpriced"),
+            F.count_if(_cost().isNull()).alias("unpriced"),
         )
     )
 
@@ -73,7 +74,7 @@ def revenue_by_region(spark: SparkSession, tables_dir: str, rules: Rules = DEFAU
         .agg(
             F.countDistinct("customer_id").alias("customers"),
             F.count(F.lit(1)).alias("records"),
-            F.sum(_cost.cast(f"decimal(38,{scale})")).alias("revenue"),
+            F.sum(_cost().cast(f"decimal(38,{scale})")).alias("revenue"),
         )
     )
     return (

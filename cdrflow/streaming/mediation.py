@@ -70,7 +70,7 @@ def batch_metrics(query: StreamingQuery) -> list[dict]:
     """Per micro-batch mediation counts from the query's recent progress."""
     out = []
     for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get("mediation")
-        if metrics:
-            out.append({"batch": progress.get("batchId"), **metrics})
+        metrics = (progress.observedMetrics or {}).get("mediation")
+        if metrics is not None:
+            out.append({"batch": progress.batchId, **metrics.asDict()})
     return out
