@@ -32,20 +32,28 @@ def reference_key_check(eligible: DataFrame, catalog: DataFrame, tariffs: DataFr
     Columns: lookup ('subscriber', 'product', 'tariff'), key_value, occurrences.
     Null keys are ignored; a tariff pair with a null part is ignored too.
     """
+    return _repeats(eligible, "subscriber", F.col("customer_id")).unionByName(
+        repeated_lookup_keys(catalog, tariffs)
+    )
+
+
+def repeated_lookup_keys(catalog: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Repeated keys of the product catalog and the tariffs only."""
     tariff_key = F.when(
         F.col("rate_plan_id").isNotNull() & F.col("product_code").isNotNull(),
         F.concat_ws("|", "rate_plan_id", "product_code"),
     )
-    return (
-        _repeats(eligible, "subscriber", F.col("customer_id"))
-        .unionByName(_repeats(catalog, "product", F.col("product_code")))
-        .unionByName(_repeats(tariffs, "tariff", tariff_key))
-    )
+    return _repeats(catalog, "product", F.col("product_code")).unionByName(_repeats(tariffs, "tariff", tariff_key))
+
+
+def raise_on_repeats(found) -> None:
+    """Raise DuplicateKeyError naming the (lookup, key, rows) triples given, if any."""
+    if found:
+        listed = ", ".join(f"{lookup} {key!r} ({n} rows)" for lookup, key, n in found)
+        raise DuplicateKeyError(f"repeated lookup keys, rating stopped: {listed}")
 
 
 def assert_unique_keys(eligible: DataFrame, catalog: DataFrame, tariffs: DataFrame, show: int = 5) -> None:
     """Raise DuplicateKeyError naming repeated keys; return quietly when none repeat."""
     found = reference_key_check(eligible, catalog, tariffs).limit(show).collect()
-    if found:
-        listed = ", ".join(f"{r.lookup} {r.key_value!r} ({r.occurrences} rows)" for r in found)
-        raise DuplicateKeyError(f"repeated lookup keys, rating stopped: {listed}")
+    raise_on_repeats([(r.lookup, r.key_value, r.occurrences) for r in found])

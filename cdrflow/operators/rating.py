@@ -4,17 +4,18 @@ Plan shape, chosen for very large usage tables:
 
 * Per-customer statistics (record count, exact volume sum and count) come from
   one aggregation combined map-side, so a hot customer never reaches a single
-  task with its raw rows.  They are checkpointed: the same small table feeds
-  the heavy-key detection and the mean volumes.
+  task with its raw rows.  They are written once to the checkpoint folder:
+  the same table feeds the heavy-key detection and the mean volumes.
 * Eligible subscribers and their mean volume form one profile row per
   customer; records meet it in a single join on customer_id, salted for the
   heavy customers only.
-* The catalog and tariffs are broadcast after a row-count check, so those
-  lookups add no shuffle.
+* The catalog and tariffs are small and fixed; Spark's size-based join
+  selection broadcasts them, so those lookups add no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,17 +26,13 @@ from cdrflow.functions.aggregates import exact_mean
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import final_status, literal_status
 from cdrflow.operators import skew
-from cdrflow.operators.keys import assert_unique_keys
+from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys
 from cdrflow.rules import DEFAULT_RULES, Rules
-from cdrflow.workspace import checkpoint_root
+from cdrflow.workspace import materialize
 
 def _rt() -> Column:
     return F.col("record_type")
 
-# Lookup tables larger than this many rows are not broadcast.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
 def customer_expr() -> Column:
     """The billed party: caller for voice, sender for SMS, otherwise the data user."""
     return (
@@ -85,6 +82,26 @@ class Lookups:
     hot_customers: dict
 
 
+def customer_profile(resolved: DataFrame, eligible: DataFrame, rules: Rules = DEFAULT_RULES, extra=()) -> DataFrame:
+    """One row per customer seen in usage or among eligible lines.
+
+    Columns: customer_id, records (usage rows), user_mean_mb, lines (eligible
+    subscriber rows carrying the number, null when none), rate_plan_id and the
+    extra subscriber columns.  Both sides are aggregated before they meet, so
+    the join is one-to-one whatever the skew of the usage.
+    """
+    lines = (
+        eligible.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.first("rate_plan_id").alias("rate_plan_id"),
+            *[F.first(c).alias(c) for c in extra],
+        )
+    )
+    return customer_stats(resolved, rules).join(lines, "customer_id", "full_outer")
+
+
 def prepare_lookups(
     resolved: DataFrame,
     subscribers: DataFrame,
@@ -97,33 +114,46 @@ def prepare_lookups(
 ) -> Lookups:
     """Validate lookup keys, build the customer profile and find heavy customers.
 
-    Runs three small jobs: the key check, the checkpoint of per-customer
-    statistics, and the heavy-key query over that checkpoint.
+    The profile is written once to the checkpoint folder; the repeated
+    subscriber lines and the heavy customers are then read from it in one
+    small query.  The catalog and tariffs are left to Spark's size-based join
+    selection, which broadcasts them while they stay small.
     """
-    eligible = eligible_subscribers(subscribers, rules, subscriber_columns)
+    extra = tuple(subscriber_columns)
+    eligible = eligible_subscribers(subscribers, rules, extra)
+    profile = materialize(customer_profile(resolved, eligible, rules, extra), "customer-profile")
+    repeated = profile.where(F.col("lines") > 1).select(
+        F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
+    )
+    heavy = (
+        profile.where(F.col("records") > rows_per_task)
+        .orderBy(F.desc("records"), F.asc("customer_id"))
+        .limit(skew.DEFAULT_MAX_HOT_KEYS)
+        .select(F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n"))
+    )
+    flagged = repeated.limit(5).unionByName(heavy).collect()
     if check_keys:
-        assert_unique_keys(eligible, catalog, tariffs)
-    checkpoint_root(resolved.sparkSession)
-    stats = customer_stats(resolved, rules).checkpoint(eager=True)
-    hot = skew.find_hot_keys(stats, "customer_id", "records", rows_per_task=rows_per_task)
-    profile = eligible.join(stats.select("customer_id", "user_mean_mb"), "customer_id", "left")
-    cat = skew.bounded_broadcast(
-        catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog")),
-        LOOKUP_BROADCAST_ROWS,
+        found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
+        found += [
+            (r.lookup, r.key_value, r.occurrences)
+            for r in repeated_lookup_keys(catalog, tariffs).limit(5).collect()
+        ]
+        raise_on_repeats(found)
+    hot = {r.key_value: int(math.ceil(r.n / rows_per_task)) for r in flagged if r.lookup == "heavy"}
+    dimension = profile.where(F.col("lines").isNotNull()).select(
+        "customer_id", "rate_plan_id", "user_mean_mb", *extra
     )
-    tar = skew.bounded_broadcast(
-        tariffs.select(
-            "rate_plan_id",
-            "product_code",
-            "unit_price",
-            "free_units",
-            "tier_threshold",
-            "tier_price",
-            F.lit(True).alias("in_tariff"),
-        ),
-        LOOKUP_BROADCAST_ROWS,
+    cat = catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog"))
+    tar = tariffs.select(
+        "rate_plan_id",
+        "product_code",
+        "unit_price",
+        "free_units",
+        "tier_threshold",
+        "tier_price",
+        F.lit(True).alias("in_tariff"),
     )
-    return Lookups(profile, cat, tar, hot)
+    return Lookups(dimension, cat, tar, hot)
 
 
 def join_subscribers(resolved: DataFrame, lookups: Lookups) -> DataFrame:

@@ -11,6 +11,7 @@ from cdrflow.operators import rating as OR
 from cdrflow.plans.mediation import run_mediation
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources import store
+from cdrflow.workspace import spread
 
 
 def mediate_and_rate(
@@ -30,7 +31,7 @@ def mediate_and_rate(
     lookup keys are validated, and the store - history and new records alike -
     is rated, so customer mean volumes cover both.
     """
-    messages = spark.read.schema(schemas.MESSAGE).parquet(messages_path)
+    messages = spread(spark.read.schema(schemas.MESSAGE).parquet(messages_path))
     run_mediation(messages, store_path, as_of, rules)
     cleaned = store.read_store(spark, store_path)
     subscribers = spark.read.schema(schemas.SUBSCRIBERS).parquet(subscribers_path)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrflow import schemas
-from cdrflow.workspace import table_path
+from cdrflow.workspace import spread, table_path
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw bus messages landed as Parquet (msg_offset, msg_key, value, broker_ts)."""
-    return spark.read.schema(schemas.MESSAGE).parquet(table_path(tables_dir, "cdr_messages"))
+    """Raw bus messages landed as Parquet (msg_offset, msg_key, value, broker_ts).
+
+    A message table too small to split is spread over the cores, since the
+    jobs downstream parse every payload.
+    """
+    return spread(spark.read.schema(schemas.MESSAGE).parquet(table_path(tables_dir, "cdr_messages")))
 
 
 def read_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +41,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table stored as <name>.parquet in a folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df once as Parquet under the checkpoint directory and read it back.
+
+    This cuts the lineage (a lost executor never recomputes the upstream plan)
+    and gives the planner the table's real size.  Unlike an RDD checkpoint,
+    the plan runs only once.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan that yields fewer partitions than the cluster has cores.
+
+    A small input stored as one Parquet row group is read by a single task;
+    spreading it lets every core share CPU-heavy work such as JSON parsing.
+    Large inputs already split into many partitions are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -109,7 +109,10 @@ def test_cleaning_cases(spark):
         "fresh midnight", "future", "defaults", "alias", "lower alias",
         "foreign callee", "landline callee", "junk callee", "null callee",
     }
-    row = lambda n: rows[ids[n]]
+
+    def row(n):
+        return rows[ids[n]]
+
     assert (row("defaults").cell_id, row("defaults").technology) == ("inconnu", "4G")
     assert row("alias").technology == "3G" and row("lower alias").technology == "lte"
     assert row("foreign callee").product_code == "VOICE_INT"
