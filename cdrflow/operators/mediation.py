@@ -215,6 +215,18 @@ def reject_reason(as_of: date | str | None = None, rules: Rules = DEFAULT_RULES)
     )
 
 
+def keep_condition(as_of: date | str | None = None, rules: Rules = DEFAULT_RULES) -> Column:
+    """True for records mediation keeps: exactly when reject_reason() is null."""
+    return (
+        _rt().isNotNull()
+        & F.col("timestamp").isNotNull()
+        & (F.col("timestamp") >= day_start(as_of))
+        & _rt().isin(list(R.SERVICES))
+        & originator_is_valid(rules)
+        & ((_rt() != "voice") | F.coalesce(F.col("duration_sec") > 0, F.lit(False)))
+    )
+
+
 def clean_records(decoded: DataFrame, as_of: date | str | None = None, rules: Rules = DEFAULT_RULES, passthrough=()) -> DataFrame:
     """Single-pass mediation of decoded records into the 15 cleaned columns.
 
@@ -230,7 +242,7 @@ def clean_records(decoded: DataFrame, as_of: date | str | None = None, rules: Ru
     def own(service_cond, fld):
         return F.when(service_cond, F.col(fld)).otherwise(F.lit(None).cast(schemas.RAW_RECORD[fld].dataType))
 
-    kept = decoded.where(reject_reason(as_of, rules).isNull())
+    kept = decoded.where(keep_condition(as_of, rules))
     return kept.select(
         *passthrough,
         "record_ID",
@@ -264,7 +276,7 @@ def stage_counts(decoded: DataFrame, as_of: date | str | None = None, rules: Rul
     """
     required = _rt().isNotNull() & F.col("timestamp").isNotNull()
     fresh = required & (F.col("timestamp") >= day_start(as_of))
-    kept = reject_reason(as_of, rules).isNull()
+    kept = keep_condition(as_of, rules)
     exprs = [
         F.count(F.lit(1)).alias("input"),
         F.count_if(required).alias("required"),
