@@ -46,6 +46,38 @@ def repeated_lookup_keys(catalog: DataFrame, tariffs: DataFrame) -> DataFrame:
     return _repeats(catalog, "product", F.col("product_code")).unionByName(_repeats(tariffs, "tariff", tariff_key))
 
 
+def lookup_summary(df: DataFrame, lookup: str, key_value) -> DataFrame:
+    """One row for a lookup table: its row count and its repeated keys, with the worst one.
+
+    Columns: lookup, rows, repeated_keys, example_key, example_rows.  Counting
+    rows and repeats in the same aggregation lets one small job both validate
+    a lookup table and bound its size before it is broadcast.
+    """
+    per_key = df.select(key_value.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.col("k").isNotNull() & (F.col("n") > 1)
+    return per_key.agg(
+        F.lit(lookup).alias("lookup"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.max_by(F.when(repeated, F.col("k")), F.when(repeated, F.col("n"))).alias("example_key"),
+        F.max(F.when(repeated, F.col("n"))).alias("example_rows"),
+    )
+
+
+def catalog_and_tariff_summary(catalog: DataFrame, tariffs: DataFrame) -> dict:
+    """Row counts and repeated keys of the catalog and the tariffs, in one job."""
+    tariff_key = F.when(
+        F.col("rate_plan_id").isNotNull() & F.col("product_code").isNotNull(),
+        F.concat_ws("|", "rate_plan_id", "product_code"),
+    )
+    rows = (
+        lookup_summary(catalog, "product", F.col("product_code"))
+        .unionByName(lookup_summary(tariffs, "tariff", tariff_key))
+        .collect()
+    )
+    return {r.lookup: r for r in rows}
+
+
 def raise_on_repeats(found) -> None:
     """Raise DuplicateKeyError naming the (lookup, key, rows) triples given, if any."""
     if found:

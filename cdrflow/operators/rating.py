@@ -9,8 +9,9 @@ Plan shape, chosen for very large usage tables:
 * Eligible subscribers and their mean volume form one profile row per
   customer; records meet it in a single join on customer_id, salted for the
   heavy customers only.
-* The catalog and tariffs are small and fixed; Spark's size-based join
-  selection broadcasts them, so those lookups add no shuffle.
+* The catalog and tariffs are broadcast after their row count is measured,
+  so those lookups add no shuffle (a shuffle on product_code would put all
+  usage of a product into one task).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cdrflow.functions.aggregates import exact_mean
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import final_status, literal_status
 from cdrflow.operators import skew
-from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys
+from cdrflow.operators.keys import catalog_and_tariff_summary, raise_on_repeats
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.workspace import materialize
 
@@ -116,8 +117,8 @@ def prepare_lookups(
 
     The profile is written once to the checkpoint folder; the repeated
     subscriber lines and the heavy customers are then read from it in one
-    small query.  The catalog and tariffs are left to Spark's size-based join
-    selection, which broadcasts them while they stay small.
+    small query.  One more small job counts the catalog and tariff rows and
+    their repeated keys; both are broadcast when that count is within bounds.
     """
     extra = tuple(subscriber_columns)
     eligible = eligible_subscribers(subscribers, rules, extra)
@@ -132,18 +133,18 @@ def prepare_lookups(
         .select(F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n"))
     )
     flagged = repeated.limit(5).unionByName(heavy).collect()
+    small = catalog_and_tariff_summary(catalog, tariffs)
     if check_keys:
         found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
-        found += [
-            (r.lookup, r.key_value, r.occurrences)
-            for r in repeated_lookup_keys(catalog, tariffs).limit(5).collect()
-        ]
+        found += [(r.lookup, r.example_key, r.example_rows) for r in small.values() if r.repeated_keys]
         raise_on_repeats(found)
     hot = {r.key_value: int(math.ceil(r.n / rows_per_task)) for r in flagged if r.lookup == "heavy"}
     dimension = profile.where(F.col("lines").isNotNull()).select(
         "customer_id", "rate_plan_id", "user_mean_mb", *extra
     )
-    cat = catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog"))
+    cat = _broadcast_if(
+        catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog")), small["product"].rows
+    )
     tar = tariffs.select(
         "rate_plan_id",
         "product_code",
@@ -153,7 +154,21 @@ def prepare_lookups(
         "tier_price",
         F.lit(True).alias("in_tariff"),
     )
-    return Lookups(dimension, cat, tar, hot)
+    return Lookups(dimension, cat, _broadcast_if(tar, small["tariff"].rows), hot)
+
+
+# Lookup tables with at most this many rows are broadcast to every task.
+LOOKUP_BROADCAST_ROWS = 1_000_000
+
+
+def _broadcast_if(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a lookup whose row count was just measured, when it is small enough.
+
+    Product codes have few distinct values, so a shuffle join on them would
+    funnel all usage into a handful of tasks; broadcasting avoids the shuffle.
+    A lookup beyond the bound is shuffled, which is sound once it has many keys.
+    """
+    return F.broadcast(df) if rows <= LOOKUP_BROADCAST_ROWS else df
 
 
 def join_subscribers(resolved: DataFrame, lookups: Lookups) -> DataFrame:
