@@ -6,7 +6,7 @@ statements with DuckDB and compare the results with the Spark jobs.
 
 from __future__ import annotations
 
-from cdrflow.plans.mediation_sql import CLEANED_CTES
+from cdrflow.plans.mediation_sql import CLEANED_CTES, DECODED_CTES
 
 # Rated store: every cleaned record of an eligible customer, with lookups,
 # units, cost, the final status and the original (literal) status.
@@ -207,3 +207,37 @@ store AS (
 )
 
 PREVIEW_RATED_SQL = None  # which rows are shown is open; checked by a law in the tests
+
+LATE_ARRIVALS_SQL = f"""WITH {DECODED_CTES},
+m AS (
+  SELECT msg_offset, broker_ts FROM cdr_messages
+), d AS (SELECT * FROM decoded)
+SELECT CAST(timezone('UTC', m.broker_ts) AS DATE) AS arrival_date,
+  CASE WHEN d."timestamp" IS NULL THEN 'no_timestamp'
+       WHEN lag < 0 THEN 'future'
+       WHEN lag < 3600000000 THEN 'under_1h'
+       WHEN lag < 86400000000 THEN '1h_to_1d'
+       WHEN lag < 604800000000 THEN '1d_to_7d'
+       ELSE 'over_7d' END AS lag_band,
+  count(*) AS messages,
+  count(*) FILTER (WHERE CAST(d."timestamp" AS DATE) < CAST(timezone('UTC', m.broker_ts) AS DATE)) AS stale_on_arrival
+FROM m JOIN d USING (msg_offset),
+LATERAL (SELECT epoch_us(timezone('UTC', m.broker_ts)) - epoch_us(d."timestamp") AS lag)
+GROUP BY 1, 2"""
+
+HOT_ORIGINATORS_SQL = """WITH r AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS usage_date,
+    CASE WHEN record_type = 'voice' THEN caller_id WHEN record_type = 'sms' THEN sender_id ELSE user_id END
+      AS originator
+  FROM cleaned_cdrs
+), daily AS (
+  SELECT usage_date, originator, count(*) AS records FROM r GROUP BY 1, 2
+), totals AS (
+  SELECT usage_date, count(*) AS day_records FROM r GROUP BY 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY usage_date ORDER BY records DESC, originator ASC NULLS LAST) AS rank
+  FROM daily
+)
+SELECT usage_date, CAST(rank AS INTEGER) AS rank, originator, records,
+  CAST(records AS DOUBLE) / day_records AS share
+FROM ranked JOIN totals USING (usage_date) WHERE rank <= 10"""

@@ -22,6 +22,7 @@ from cdrflow.plans.mediation import decoded_messages, mediated
 from cdrflow.plans.rating import rated_details
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import tables as T
+from cdrflow.sources.messages import decode_messages as decode
 
 def _cost() -> F.Column:
     return F.col("cost")
@@ -212,3 +213,62 @@ def voice_call_costs(spark: SparkSession, tables_dir: str, as_of=CYCLE_START, ru
     return details.select(
         "record_ID", "customer_id", "callee_id", "product_code", "duration_sec", "cost", "rating_status"
     )
+
+
+def lag_band(lag_micros: F.Column) -> F.Column:
+    """Band of the delay between a record's own time and its arrival on the bus."""
+    hour = 3_600_000_000
+    return (
+        F.when(lag_micros.isNull(), F.lit("no_timestamp"))
+        .when(lag_micros < 0, F.lit("future"))
+        .when(lag_micros < hour, F.lit("under_1h"))
+        .when(lag_micros < 24 * hour, F.lit("1h_to_1d"))
+        .when(lag_micros < 7 * 24 * hour, F.lit("1d_to_7d"))
+        .otherwise(F.lit("over_7d"))
+    )
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per arrival day and delay band, to size the freshness window.
+
+    The delay is the bus acceptance time minus the record's own timestamp.
+    stale_on_arrival counts the messages whose record date is already before
+    their arrival date, which mediation run on the day of arrival would drop.
+    """
+    decoded = decode(T.read_messages(spark, tables_dir), keep=("broker_ts",))
+    lag = F.unix_micros(F.col("broker_ts")) - F.unix_micros(F.col("timestamp"))
+    return (
+        decoded.select(
+            utc_date("broker_ts").alias("arrival_date"),
+            lag_band(lag).alias("lag_band"),
+            (utc_date("timestamp") < utc_date("broker_ts")).alias("stale"),
+        )
+        .groupBy("arrival_date", "lag_band")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("stale")).alias("stale_on_arrival"))
+    )
+
+
+def hot_originators(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The originating numbers with the most stored records per UTC day, with their share of the day.
+
+    Records are counted per day and originator first (combined map-side);
+    the per-day ranking then keeps only the top rows of each partition before
+    the shuffle (Spark's window group limit), so a busy day never gathers all
+    its originators in one task.  Day totals come from a separate small
+    aggregation joined back.
+    """
+    resolved = OR.resolve_customer(T.read_cleaned(spark, tables_dir)).withColumn("usage_date", utc_date("timestamp"))
+    daily = resolved.groupBy("usage_date", F.col("customer_id").alias("originator")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    totals = resolved.groupBy("usage_date").agg(F.count(F.lit(1)).alias("day_records"))
+    order = Window.partitionBy("usage_date").orderBy(F.desc("records"), F.asc_nulls_last("originator"))
+    ranked = daily.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # one row per calendar day: bounded by the time span, not by the data volume
+    return ranked.join(F.broadcast(totals), "usage_date").select(
+        "usage_date",
+        F.col("rank").cast("int").alias("rank"),
+        "originator",
+        "records",
+        (F.col("records") / F.col("day_records")).alias("share"),
+    )

@@ -41,6 +41,8 @@ REPORTS = {
     "upper_tier_usage": SQL.UPPER_TIER_USAGE_SQL,
     "repeated_record_ids": SQL.REPEATED_RECORD_IDS_SQL,
     "voice_call_costs": SQL.VOICE_CALL_COSTS_SQL,
+    "late_arrivals": SQL.LATE_ARRIVALS_SQL,
+    "hot_originators": SQL.HOT_ORIGINATORS_SQL,
 }
 
 
