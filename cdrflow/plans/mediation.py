@@ -203,6 +203,12 @@ def classify_rejects(decoded: DataFrame, as_of=CYCLE_START, rules: Rules = DEFAU
     )
 
 
+def write_rejects(messages: DataFrame, path: str, as_of=None, rules: Rules = DEFAULT_RULES) -> None:
+    """Append rejected messages with their reason to a quarantine folder, partitioned by reason."""
+    rejects = classify_rejects(decode(messages, keep=KEEP), as_of, rules)
+    rejects.write.mode("append").partitionBy("reason").parquet(path)
+
+
 def mediation_rejects(
     spark: SparkSession,
     tables_dir: str,
@@ -212,8 +218,7 @@ def mediation_rejects(
 ) -> DataFrame:
     """Every message mediation drops, with its reason, written to a quarantine folder and read back."""
     path = quarantine_path or new_folder(spark, "quarantine")
-    rejects = classify_rejects(decoded_messages(spark, tables_dir), as_of, rules)
-    rejects.write.mode("append").partitionBy("reason").parquet(path)
+    write_rejects(read_messages(spark, tables_dir), path, as_of, rules)
     return spark.read.schema(
         "msg_offset bigint, record_ID string, record_type string, reason string"
     ).parquet(path).select("msg_offset", "record_ID", "record_type", "reason")
