@@ -61,11 +61,14 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of (msg_offset, msg_key, value, broker_ts).
 
     Needs the Spark Kafka connector on the classpath.  The query's checkpoint
     records the offsets consumed, so a restart resumes where it stopped.
+    min_partitions splits large topic partitions so that a micro-batch is
+    parsed by more tasks than the topic has partitions.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -76,6 +79,8 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(
         F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"),
