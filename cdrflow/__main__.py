@@ -4,6 +4,7 @@
     python -m cdrflow rate --store ... --subscribers ... --catalog ... --rate-plans ... --out ...
     python -m cdrflow stream --kafka-servers host:9092 --topic cdrs --store ... --checkpoint ...
     python -m cdrflow report revenue_by_plan_product --tables ... --out ...
+    python -m cdrflow reports --tables ... --out ...
 
 On a cluster, submit cdrflow/__main__.py with spark-submit and the same arguments.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
 from cdrflow.plans import mediation, reports
+from cdrflow.plans.pipelines import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
 from cdrflow.sources.messages import read_kafka_stream, read_message_files_stream
@@ -64,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--as-of")
     s.add_argument("--trigger", default="1 minute")
 
+    everything = sub.add_parser("reports", help="rate once and write every rated-store report")
+    everything.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    everything.add_argument("--out", required=True)
+
     rep = sub.add_parser("report", help="write one report as Parquet")
     rep.add_argument("name", choices=REPORTS)
     rep.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -97,6 +103,8 @@ def main(argv=None) -> None:
         start_mediation_stream(
             source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger
         ).awaitTermination()
+    elif args.command == "reports":
+        print(json.dumps(rate_and_report(spark, args.tables, args.out)))
     else:
         getattr(reports, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
+from cdrflow.plans import reports
 from cdrflow.plans.mediation import run_mediation
+from cdrflow.plans.rating import rated_details
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources import store
 from cdrflow.workspace import spread
@@ -38,3 +40,38 @@ def mediate_and_rate(
     catalog = spark.read.schema(schemas.CATALOG).parquet(catalog_path)
     tariffs = spark.read.schema(schemas.RATE_PLANS).parquet(rate_plans_path)
     return OR.rate(cleaned, subscribers, catalog, tariffs, rules, status_rule)
+
+
+RATED_STORE_REPORTS = (
+    "customer_usage_summary",
+    "revenue_by_plan_product",
+    "revenue_by_region",
+    "daily_service_usage",
+    "top_customers_by_cost",
+    "unmatched_usage",
+    "upper_tier_usage",
+)
+
+
+def rate_and_report(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    names=RATED_STORE_REPORTS,
+) -> dict:
+    """Rate the store once, keep the rated records, and write every rated-store report from them.
+
+    The rating join - the one large shuffle - runs a single time; each report
+    is then a small aggregation over the written rated records.  Returns the
+    folder written for each output.
+    """
+    details_path = f"{out_dir.rstrip('/')}/rated_details"
+    rated_details(spark, tables_dir, rules, subscriber_columns=("region",)).write.mode("overwrite").parquet(details_path)
+    details = spark.read.parquet(details_path)
+    written = {"rated_details": details_path}
+    for name in names:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        getattr(reports, name)(spark, tables_dir, rules, details=details).write.mode("overwrite").parquet(path)
+        written[name] = path
+    return written

@@ -28,14 +28,26 @@ def _cost() -> F.Column:
     return F.col("cost")
 
 
+def _details(spark, tables_dir, rules, details):
+    """The rated records a report reads: a precomputed table when given, else a fresh rating."""
+    if details is not None:
+        return details
+    return rated_details(spark, tables_dir, rules, subscriber_columns=("region",))
+
+
 def _revenue(column: str = "cost") -> F.Column:
     return F.coalesce(exact_sum(column), F.lit(0.0))
 
 
-def customer_usage_summary(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def customer_usage_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Records, units and charges per customer and product over the rated store."""
     return (
-        rated_details(spark, tables_dir, rules)
+        _details(spark, tables_dir, rules, details)
         .groupBy("customer_id", "product_code")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -46,10 +58,15 @@ def customer_usage_summary(spark: SparkSession, tables_dir: str, rules: Rules =
     )
 
 
-def revenue_by_plan_product(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revenue_by_plan_product(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Revenue and volume per rate plan and product."""
     return (
-        rated_details(spark, tables_dir, rules)
+        _details(spark, tables_dir, rules, details)
         .groupBy("rate_plan_id", "product_code")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -60,7 +77,12 @@ def revenue_by_plan_product(spark: SparkSession, tables_dir: str, rules: Rules =
     )
 
 
-def revenue_by_region(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revenue_by_region(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Revenue and customers per region, with spelling variants of a region grouped together.
 
     Records are first aggregated by the region text as stored, which leaves
@@ -70,7 +92,7 @@ def revenue_by_region(spark: SparkSession, tables_dir: str, rules: Rules = DEFAU
     """
     scale = 9
     per_raw = (
-        rated_details(spark, tables_dir, rules, subscriber_columns=("region",))
+        _details(spark, tables_dir, rules, details)
         .groupBy("region")
         .agg(
             F.countDistinct("customer_id").alias("customers"),
@@ -95,11 +117,15 @@ def utc_date(column: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / micros_per_day).cast("int"))
 
 
-def daily_service_usage(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def daily_service_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Records, units, revenue and unmatched records per UTC day and service."""
-    details = rated_details(spark, tables_dir, rules, cleaned=T.read_cleaned(spark, tables_dir))
     return (
-        details.withColumn("usage_date", utc_date("timestamp"))
+        _details(spark, tables_dir, rules, details).withColumn("usage_date", utc_date("timestamp"))
         .groupBy("usage_date", "record_type")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -111,7 +137,10 @@ def daily_service_usage(spark: SparkSession, tables_dir: str, rules: Rules = DEF
 
 
 def top_customers_by_cost(
-    spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES, top: int = 100
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES, top: int = 100,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """The customers with the highest total charges, ranked; ties by customer_id.
 
@@ -119,7 +148,7 @@ def top_customers_by_cost(
     only the top rows are ordered on one task.
     """
     totals = (
-        rated_details(spark, tables_dir, rules)
+        _details(spark, tables_dir, rules, details)
         .groupBy("customer_id")
         .agg(exact_sum("cost").alias("total_cost"))
         .where(F.col("total_cost").isNotNull())
@@ -129,10 +158,15 @@ def top_customers_by_cost(
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "customer_id", "total_cost")
 
 
-def unmatched_usage(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def unmatched_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """Unpriced records per plan and product, with the cause."""
     return (
-        rated_details(spark, tables_dir, rules)
+        _details(spark, tables_dir, rules, details)
         .where(F.col("rating_status") == R.UNMATCHED)
         .withColumn("cause", OR.unmatched_cause())
         .groupBy("rate_plan_id", "product_code", "cause")
@@ -141,11 +175,16 @@ def unmatched_usage(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
     )
 
 
-def upper_tier_usage(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def upper_tier_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """How tiered usage splits across allowance, first band and upper band, per plan and product."""
     units = F.col("billable_units")
     return (
-        rated_details(spark, tables_dir, rules)
+        _details(spark, tables_dir, rules, details)
         .where(F.col("rate_type") == "tiered")
         .withColumn("band", tier_band(units, F.col("free_units"), F.col("tier_threshold")))
         .groupBy("rate_plan_id", "product_code", "band")

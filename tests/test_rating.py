@@ -139,3 +139,13 @@ def test_preview_returns_rows_it_prints(spark, sf001, capsys):
     assert shown.exceptAll(full).count() == 0
     out = capsys.readouterr().out
     assert rows[0].record_ID in out
+
+
+def test_reports_from_one_rating_pass(spark, sf001):
+    from cdrflow.plans.pipelines import rate_and_report
+    from cdrflow.workspace import new_folder
+
+    written = rate_and_report(spark, sf001, new_folder(spark, "test-reports"))
+    con = duck(sf001)
+    for name in ("revenue_by_plan_product", "revenue_by_region", "top_customers_by_cost", "upper_tier_usage"):
+        assert_same(spark.read.parquet(written[name]), con, REPORTS[name])
