@@ -16,7 +16,6 @@ Plan shape, chosen for very large usage tables:
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,7 +137,7 @@ def prepare_lookups(
         found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
         found += [(r.lookup, r.example_key, r.example_rows) for r in small.values() if r.repeated_keys]
         raise_on_repeats(found)
-    hot = {r.key_value: int(math.ceil(r.n / rows_per_task)) for r in flagged if r.lookup == "heavy"}
+    hot = {r.key_value: skew.buckets_for(r.n, rows_per_task) for r in flagged if r.lookup == "heavy"}
     dimension = profile.where(F.col("lines").isNotNull()).select(
         "customer_id", "rate_plan_id", "user_mean_mb", *extra
     )

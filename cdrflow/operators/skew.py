@@ -3,7 +3,8 @@
 One subscriber can originate a large share of all usage.  A plain shuffle join
 on customer_id would send all of that subscriber's records to one task.  The
 heavy keys are found from an aggregate that is computed anyway (records per
-customer, combined map-side), and only those keys are salted: their records
+customer, combined map-side; see rating.prepare_lookups), and only those keys
+are salted: their records
 are spread over several buckets and their single dimension row is copied into
 each bucket.  Every other key joins as usual.  Adaptive execution's skew
 handling stays on as a second line of defence.
@@ -22,27 +23,9 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 256
 
 
-def find_hot_keys(
-    counts: DataFrame,
-    key: str,
-    count_col: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> dict:
-    """Keys whose row count exceeds rows_per_task, mapped to the buckets they need.
-
-    counts holds one row per key.  At most max_keys rows reach the driver;
-    any further heavy keys are left to adaptive skew handling.
-    """
-    rows = (
-        counts.where(F.col(count_col) > rows_per_task)
-        .where(F.col(key).isNotNull())
-        .orderBy(F.desc(count_col), F.asc(key))
-        .limit(max_keys)
-        .select(key, count_col)
-        .collect()
-    )
-    return {r[0]: int(math.ceil(r[1] / rows_per_task)) for r in rows}
+def buckets_for(rows: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> int:
+    """How many buckets a key with this many rows is split into."""
+    return max(1, int(math.ceil(rows / rows_per_task)))
 
 
 def _bucket_count(key: Column, hot: dict) -> Column:

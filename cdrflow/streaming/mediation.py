@@ -74,3 +74,11 @@ def batch_metrics(query: StreamingQuery) -> list[dict]:
         if metrics is not None:
             out.append({"batch": progress.batchId, **metrics.asDict()})
     return out
+
+
+def start_console_preview(stream: DataFrame, rows: int = 20, query_name: str | None = None) -> StreamingQuery:
+    """Print up to `rows` untruncated rows of every micro-batch on the console (for watching a stream)."""
+    writer = stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.outputMode("append").start()

@@ -140,3 +140,13 @@ def test_publish_stream_restart_adds_nothing(spark, sf0001):
         start_publish_stream(records, ckpt, output_path=out, available_now=True).awaitTermination()
     got = spark.read.schema("msg_key binary, value binary").parquet(out)
     assert same_rows(got, X.publish_cdr_messages(spark, sf0001))
+
+
+def test_console_preview_of_a_stream(spark, sf0001):
+    from cdrflow.streaming import mediation_stream, start_console_preview
+
+    landing = _landing(spark, sf0001)
+    q = start_console_preview(mediation_stream(read_message_files_stream(spark, landing), AS_OF), rows=5)
+    q.processAllAvailable()
+    q.stop()
+    assert q.exception() is None
