@@ -20,6 +20,7 @@ from cdrflow.functions.numbers import is_valid_number
 from cdrflow.functions.text import normalize_technology as technology_expr
 from cdrflow.rules import DEFAULT_RULES, Rules
 
+
 def _rt() -> Column:
     return F.col("record_type")
 

@@ -30,9 +30,11 @@ from cdrflow.operators.keys import catalog_and_tariff_summary, raise_on_repeats
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.workspace import materialize
 
+
 def _rt() -> Column:
     return F.col("record_type")
 
+
 def customer_expr() -> Column:
     """The billed party: caller for voice, sender for SMS, otherwise the data user."""
     return (

@@ -24,6 +24,7 @@ from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages as decode
 
+
 def _cost() -> F.Column:
     return F.col("cost")
 
