@@ -39,6 +39,7 @@ REPORTS = (
     "voice_call_costs",
     "late_arrivals",
     "hot_originators",
+    "monthly_customer_statement",
 )
 
 

@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _as_decimal(column: str | Column, scale: int) -> Column:
+    """The value as decimal(38, scale); null when it cannot be one (infinite or out of range).
+
+    A single corrupt value must not fail a job over the whole table.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return c.try_cast(f"decimal(38,{scale})")
+
+
 def exact_sum(column: str | Column, scale: int = 9) -> Column:
     """Sum of a double column through a decimal, returned as double.
 
@@ -13,11 +22,10 @@ def exact_sum(column: str | Column, scale: int = 9) -> Column:
     of partitions or the order rows arrive in, unlike a plain double sum.
     Null values are skipped; the sum of no values is null.
     """
-    c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return F.sum(_as_decimal(column, scale)).cast("double")
 
 
 def exact_mean(column: str | Column, scale: int = 2) -> Column:
     """Mean of a double column, summed exactly at the given decimal scale."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double") / F.count(c)
+    d = _as_decimal(column, scale)
+    return F.sum(d).cast("double") / F.count(d)

@@ -223,6 +223,6 @@ FROM (
 CELL_TECHNOLOGY_USAGE_SQL = f"""WITH {CLEANED_CTES}
 SELECT cell_id, technology, count(*) AS records,
   CAST(coalesce(sum(duration_sec), 0) AS BIGINT) AS voice_seconds,
-  coalesce(CAST(sum(CAST(data_volume_mb AS DECIMAL(38,9))) AS DOUBLE), CAST(0 AS DOUBLE)) AS data_mb,
+  coalesce(CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,9))) AS DOUBLE), CAST(0 AS DOUBLE)) AS data_mb,
   count(*) FILTER (WHERE record_type = 'sms') AS sms
 FROM cleaned GROUP BY cell_id, technology"""

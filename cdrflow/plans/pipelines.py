@@ -50,6 +50,7 @@ RATED_STORE_REPORTS = (
     "top_customers_by_cost",
     "unmatched_usage",
     "upper_tier_usage",
+    "monthly_customer_statement",
 )
 
 

@@ -22,7 +22,7 @@ eligible AS (
 ),
 means AS (
   SELECT user_id AS customer_id,
-         CAST(sum(CAST(data_volume_mb AS DECIMAL(38,2))) AS DOUBLE) / count(data_volume_mb) AS user_mean_mb
+         CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS DOUBLE) / count(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS user_mean_mb
   FROM store WHERE record_type = 'data' GROUP BY user_id
 ),
 joined AS (
@@ -71,7 +71,7 @@ def _q(select: str) -> str:
 
 
 def _sum(col: str) -> str:
-    return f"CAST(sum(CAST({col} AS DECIMAL(38,9))) AS DOUBLE)"
+    return f"CAST(sum(TRY_CAST({col} AS DECIMAL(38,9))) AS DOUBLE)"
 
 
 _RATED_OUT = "record_ID, customer_id, product_code, billable_units, unit_price, cost"
@@ -100,7 +100,7 @@ RESOLVE_CUSTOMER_SQL = """SELECT record_ID, record_type,
 FROM cleaned_cdrs"""
 
 CUSTOMER_MEAN_VOLUME_SQL = """SELECT user_id AS customer_id,
-  CAST(sum(CAST(data_volume_mb AS DECIMAL(38,2))) AS DOUBLE) / count(data_volume_mb) AS user_mean_mb
+  CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS DOUBLE) / count(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS user_mean_mb
 FROM cleaned_cdrs WHERE record_type = 'data' GROUP BY user_id"""
 
 JOIN_SUBSCRIBERS_SQL = _q("SELECT record_ID, customer_id, record_type, product_code, rate_plan_id FROM rated")
@@ -241,3 +241,10 @@ HOT_ORIGINATORS_SQL = """WITH r AS (
 SELECT usage_date, CAST(rank AS INTEGER) AS rank, originator, records,
   CAST(records AS DOUBLE) / day_records AS share
 FROM ranked JOIN totals USING (usage_date) WHERE rank <= 10"""
+
+MONTHLY_CUSTOMER_STATEMENT_SQL = _q(
+    f"""SELECT CAST(date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS usage_month,
+  customer_id, product_code, count(*) AS records, {_sum('billable_units')} AS units,
+  coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS charged, count(*) FILTER (WHERE cost IS NULL) AS unpriced
+FROM rated GROUP BY 1, 2, 3"""
+)

@@ -98,7 +98,7 @@ def revenue_by_region(
         .agg(
             F.countDistinct("customer_id").alias("customers"),
             F.count(F.lit(1)).alias("records"),
-            F.sum(_cost().cast(f"decimal(38,{scale})")).alias("revenue"),
+            F.sum(_cost().try_cast(f"decimal(38,{scale})")).alias("revenue"),
         )
     )
     return (
@@ -304,11 +304,34 @@ def hot_originators(spark: SparkSession, tables_dir: str, top: int = 10) -> Data
     totals = resolved.groupBy("usage_date").agg(F.count(F.lit(1)).alias("day_records"))
     order = Window.partitionBy("usage_date").orderBy(F.desc("records"), F.asc_nulls_last("originator"))
     ranked = daily.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    # one row per calendar day: bounded by the time span, not by the data volume
-    return ranked.join(F.broadcast(totals), "usage_date").select(
+    return ranked.join(totals, "usage_date").select(
         "usage_date",
         F.col("rank").cast("int").alias("rank"),
         "originator",
         "records",
         (F.col("records") / F.col("day_records")).alias("share"),
     )
+
+
+def monthly_customer_statement(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Per UTC month, customer and product: records, billable units, charges and unpriced records.
+
+    The statement lines of a monthly invoice, built from per-record prices
+    (allowances apply per record, as in rating).
+    """
+    return (
+        _details(spark, tables_dir, rules, details)
+        .withColumn("usage_month", F.trunc(utc_date("timestamp"), "month"))
+        .groupBy("usage_month", "customer_id", "product_code")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            exact_sum("billable_units").alias("units"),
+            _revenue().alias("charged"),
+            F.count_if(_cost().isNull()).alias("unpriced"),
+        )
+    )

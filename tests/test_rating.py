@@ -43,6 +43,7 @@ REPORTS = {
     "voice_call_costs": SQL.VOICE_CALL_COSTS_SQL,
     "late_arrivals": SQL.LATE_ARRIVALS_SQL,
     "hot_originators": SQL.HOT_ORIGINATORS_SQL,
+    "monthly_customer_statement": SQL.MONTHLY_CUSTOMER_STATEMENT_SQL,
 }
 
 
