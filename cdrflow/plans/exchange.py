@@ -12,7 +12,7 @@ from cdrflow.sources import tables as T
 from cdrflow.sources.messages import encode_messages
 from cdrflow.workspace import new_folder
 
-# Reference SQL (DuckDB): a lossless round trip returns the table itself.
+# Expected-result SQL (DuckDB): a lossless round trip returns the table itself.
 CLEANED_STORE_ROUNDTRIP_SQL = """SELECT record_ID, record_type, "timestamp", cell_id, technology, caller_id, callee_id,
   duration_sec, sender_id, receiver_id, user_id, data_volume_mb, session_duration_sec, product_code, rating_status
 FROM cleaned_cdrs"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each mediation query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each mediation query returns.
 
 The tables are visible as views under their own names.  Tests run these
 statements with DuckDB and compare the results with the Spark jobs.  They

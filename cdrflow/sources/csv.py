@@ -1,4 +1,4 @@
-"""CSV import and export of the reference tables.
+"""CSV import and export of the subscriber and lookup tables.
 
 Exports keep text exactly: leading and trailing spaces are not trimmed, a null
 is an empty field and an empty string a quoted empty field, so the files read

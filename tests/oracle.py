@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB and compare it with a Spark result as a multiset of rows."""
+"""Run expected-result SQL with DuckDB and compare it with a Spark result as a multiset of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Mediation: decoding, cleaning rules, single-pass form and the reference SQL."""
+"""Mediation: decoding, cleaning rules, single-pass form and the expected-result SQL."""
 
 import json
 from datetime import date, datetime
@@ -192,7 +192,7 @@ ORACLE = {
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     from tests.conftest import data_root
 
     tables = f"{data_root()}/{folder}"

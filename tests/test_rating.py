@@ -1,4 +1,4 @@
-"""Rating: lookups, imputation, pricing, status, key checks and the reference SQL."""
+"""Rating: lookups, imputation, pricing, status, key checks and the expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,12 +48,12 @@ REPORTS = {
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
-def test_rating_matches_reference_sql(spark, sf001, name):
+def test_rating_matches_expected_sql(spark, sf001, name):
     assert_same(getattr(PR, name)(spark, sf001), duck(sf001), ORACLE[name])
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_reports_match_reference_sql(spark, sf001, name):
+def test_reports_match_expected_sql(spark, sf001, name):
     assert_same(getattr(RP, name)(spark, sf001), duck(sf001), REPORTS[name])
 
 
