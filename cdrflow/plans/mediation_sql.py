@@ -208,21 +208,3 @@ SELECT msg_offset, record_ID, record_type, reason FROM (
     END AS reason
   FROM decoded
 ) WHERE reason IS NOT NULL"""
-
-VOICE_DESTINATION_MIX_SQL = f"""WITH {CLEANED_CTES}
-SELECT destination, count(*) AS calls, CAST(sum(duration_sec) AS BIGINT) AS seconds,
-       count(DISTINCT caller_id) AS callers
-FROM (
-  SELECT caller_id, duration_sec,
-    CASE WHEN callee_id = 'inconnu' THEN 'unknown'
-         WHEN starts_with(callee_id, '212') THEN 'domestic'
-         ELSE regexp_extract(callee_id, '^(966|971|33|34|39|44|49|81|1|7)') END AS destination
-  FROM cleaned WHERE record_type = 'voice'
-) GROUP BY destination"""
-
-CELL_TECHNOLOGY_USAGE_SQL = f"""WITH {CLEANED_CTES}
-SELECT cell_id, technology, count(*) AS records,
-  CAST(coalesce(sum(duration_sec), 0) AS BIGINT) AS voice_seconds,
-  coalesce(CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,9))) AS DOUBLE), CAST(0 AS DOUBLE)) AS data_mb,
-  count(*) FILTER (WHERE record_type = 'sms') AS sms
-FROM cleaned GROUP BY cell_id, technology"""

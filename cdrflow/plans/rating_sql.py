@@ -6,11 +6,10 @@ statements with DuckDB and compare the results with the Spark jobs.
 
 from __future__ import annotations
 
-from cdrflow.plans.mediation_sql import CLEANED_CTES, DECODED_CTES
 
 # Rated store: every cleaned record of an eligible customer, with lookups,
 # units, cost, the final status and the original (literal) status.
-_RATED_BODY = """
+RATED_BODY = """
 cdrs AS (
   SELECT *, CASE WHEN record_type = 'voice' THEN caller_id WHEN record_type = 'sms' THEN sender_id
                  ELSE user_id END AS customer_id
@@ -63,21 +62,21 @@ rated AS (
   FROM priced
 )"""
 
-RATED_CTES = "store AS (SELECT * FROM cleaned_cdrs)," + _RATED_BODY
+RATED_CTES = "store AS (SELECT * FROM cleaned_cdrs)," + RATED_BODY
 
 
-def _q(select: str) -> str:
+def rated_query(select: str) -> str:
     return f"WITH {RATED_CTES}\n{select}"
 
 
-def _sum(col: str) -> str:
+def exact_sum_sql(col: str) -> str:
     return f"CAST(sum(TRY_CAST({col} AS DECIMAL(38,9))) AS DOUBLE)"
 
 
-_RATED_OUT = "record_ID, customer_id, product_code, billable_units, unit_price, cost"
+RATED_OUT = "record_ID, customer_id, product_code, billable_units, unit_price, cost"
 
-RATE_CDRS_SQL = _q(f"SELECT {_RATED_OUT}, final_status AS rating_status FROM rated")
-RATE_CDRS_LITERAL_STATUS_SQL = _q(f"SELECT {_RATED_OUT}, literal_status AS rating_status FROM rated")
+RATE_CDRS_SQL = rated_query(f"SELECT {RATED_OUT}, final_status AS rating_status FROM rated")
+RATE_CDRS_LITERAL_STATUS_SQL = rated_query(f"SELECT {RATED_OUT}, literal_status AS rating_status FROM rated")
 
 ELIGIBLE_SUBSCRIBERS_SQL = """SELECT customer_id, rate_plan_id FROM subscribers
 WHERE status = 'active' AND subscription_type = 'postpaid'"""
@@ -103,148 +102,29 @@ CUSTOMER_MEAN_VOLUME_SQL = """SELECT user_id AS customer_id,
   CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS DOUBLE) / count(TRY_CAST(data_volume_mb AS DECIMAL(38,2))) AS user_mean_mb
 FROM cleaned_cdrs WHERE record_type = 'data' GROUP BY user_id"""
 
-JOIN_SUBSCRIBERS_SQL = _q("SELECT record_ID, customer_id, record_type, product_code, rate_plan_id FROM rated")
-JOIN_CATALOG_SQL = _q("SELECT record_ID, customer_id, product_code, rate_plan_id, rate_type, unit FROM rated")
-JOIN_TARIFFS_SQL = _q(
+JOIN_SUBSCRIBERS_SQL = rated_query("SELECT record_ID, customer_id, record_type, product_code, rate_plan_id FROM rated")
+JOIN_CATALOG_SQL = rated_query("SELECT record_ID, customer_id, product_code, rate_plan_id, rate_type, unit FROM rated")
+JOIN_TARIFFS_SQL = rated_query(
     """SELECT record_ID, customer_id, product_code, rate_plan_id, rate_type, unit_price, free_units,
   tier_threshold, tier_price FROM rated"""
 )
-IMPUTE_VOLUME_SQL = _q(
+IMPUTE_VOLUME_SQL = rated_query(
     """SELECT record_ID, customer_id, data_volume_mb, user_mean_mb, imputed_mb,
   CASE WHEN stored_status = 'needs_review' THEN 'imputed' ELSE stored_status END AS rating_status
 FROM rated WHERE record_type = 'data'"""
 )
-BILLABLE_UNITS_SQL = _q("SELECT record_ID, record_type, billable_units FROM rated")
-PRICE_FLAT_SQL = _q(
+BILLABLE_UNITS_SQL = rated_query("SELECT record_ID, record_type, billable_units FROM rated")
+PRICE_FLAT_SQL = rated_query(
     """SELECT record_ID, product_code, billable_units, free_units, unit_price, cost
 FROM rated WHERE rate_type = 'flat'"""
 )
-PRICE_TIERED_SQL = _q(
+PRICE_TIERED_SQL = rated_query(
     """SELECT record_ID, product_code, billable_units, free_units, tier_threshold, cost
 FROM rated WHERE rate_type = 'tiered'"""
 )
-RATING_STATUS_SQL = _q("SELECT record_ID, cost, stored_status, final_status AS rating_status FROM rated")
-IMPUTATION_AUDIT_SQL = _q(
+RATING_STATUS_SQL = rated_query("SELECT record_ID, cost, stored_status, final_status AS rating_status FROM rated")
+IMPUTATION_AUDIT_SQL = rated_query(
     """SELECT record_ID, customer_id, user_mean_mb, imputed_mb,
   CASE WHEN user_mean_mb IS NOT NULL THEN 'customer_mean' ELSE 'zero' END AS source
 FROM rated WHERE record_type = 'data' AND data_volume_mb IS NULL"""
 )
-
-CUSTOMER_USAGE_SUMMARY_SQL = _q(
-    f"""SELECT customer_id, product_code, count(*) AS records, {_sum('billable_units')} AS units,
-  coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS charged, count(*) FILTER (WHERE cost IS NULL) AS unpriced
-FROM rated GROUP BY customer_id, product_code"""
-)
-REVENUE_BY_PLAN_PRODUCT_SQL = _q(
-    f"""SELECT rate_plan_id, product_code, count(*) AS records, {_sum('billable_units')} AS units,
-  coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS revenue,
-  count(*) FILTER (WHERE final_status = 'unmatched') AS unmatched
-FROM rated GROUP BY rate_plan_id, product_code"""
-)
-REVENUE_BY_REGION_SQL = _q(
-    f"""SELECT lower(trim(nfc_normalize(region))) AS region, count(DISTINCT customer_id) AS customers,
-  count(*) AS records, coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS revenue
-FROM rated GROUP BY lower(trim(nfc_normalize(region)))"""
-)
-DAILY_SERVICE_USAGE_SQL = _q(
-    f"""SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS usage_date, record_type, count(*) AS records,
-  {_sum('billable_units')} AS units, coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS revenue,
-  count(*) FILTER (WHERE final_status = 'unmatched') AS unmatched
-FROM rated GROUP BY 1, 2"""
-)
-TOP_CUSTOMERS_BY_COST_SQL = _q(
-    f"""SELECT CAST(row_number() OVER (ORDER BY total_cost DESC, customer_id ASC) AS INTEGER) AS rank,
-  customer_id, total_cost
-FROM (SELECT customer_id, {_sum('cost')} AS total_cost FROM rated GROUP BY customer_id)
-WHERE total_cost IS NOT NULL
-ORDER BY total_cost DESC, customer_id ASC LIMIT 100"""
-)
-UNMATCHED_USAGE_SQL = _q(
-    f"""SELECT rate_plan_id, product_code, count(*) AS records, {_sum('billable_units')} AS units,
-  CASE WHEN NOT bool_or(in_catalog) THEN 'no_product' WHEN NOT bool_or(in_tariff) THEN 'no_tariff'
-       ELSE 'incomplete_tariff' END AS cause
-FROM rated WHERE final_status = 'unmatched' GROUP BY rate_plan_id, product_code"""
-)
-UPPER_TIER_USAGE_SQL = _q(
-    f"""SELECT rate_plan_id, product_code, band, count(*) AS records, {_sum('billable_units')} AS units
-FROM (
-  SELECT *, CASE WHEN billable_units <= free_units THEN 'allowance'
-                 WHEN billable_units <= tier_threshold THEN 'first'
-                 WHEN tier_threshold IS NOT NULL THEN 'upper' ELSE 'unknown' END AS band
-  FROM rated WHERE rate_type = 'tiered'
-) GROUP BY rate_plan_id, product_code, band"""
-)
-REPEATED_RECORD_IDS_SQL = """SELECT record_ID, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions,
-  CASE WHEN count(*) = 1 THEN 'replay' ELSE 'conflict' END AS kind
-FROM (SELECT record_ID, record_type, "timestamp", cell_id, technology, caller_id, callee_id, duration_sec,
-             sender_id, receiver_id, user_id, data_volume_mb, session_duration_sec, product_code, rating_status,
-             count(*) AS copies
-      FROM cleaned_cdrs WHERE record_ID IS NOT NULL GROUP BY ALL)
-GROUP BY record_ID HAVING sum(copies) >= 2"""
-
-# Voice calls mediated from the messages and rated on their own.
-VOICE_CALL_COSTS_SQL = (
-    "WITH "
-    + CLEANED_CTES
-    + ",\nstore AS (SELECT * EXCLUDE (msg_offset) FROM cleaned WHERE record_type = 'voice'),"
-    + _RATED_BODY
-    + """
-SELECT record_ID, customer_id, callee_id, product_code, duration_sec, cost, final_status AS rating_status
-FROM rated"""
-)
-
-# History plus newly mediated messages, rated as one store.
-MEDIATE_AND_RATE_SQL = (
-    "WITH "
-    + CLEANED_CTES
-    + """,
-store AS (
-  SELECT * EXCLUDE (msg_offset) REPLACE (timezone('UTC', "timestamp") AS "timestamp") FROM cleaned
-  UNION ALL BY NAME SELECT * FROM cleaned_cdrs
-),"""
-    + _RATED_BODY
-    + f"\nSELECT {_RATED_OUT}, final_status AS rating_status FROM rated"
-)
-
-PREVIEW_RATED_SQL = None  # which rows are shown is open; checked by a law in the tests
-
-LATE_ARRIVALS_SQL = f"""WITH {DECODED_CTES},
-m AS (
-  SELECT msg_offset, broker_ts FROM cdr_messages
-), d AS (SELECT * FROM decoded)
-SELECT CAST(timezone('UTC', m.broker_ts) AS DATE) AS arrival_date,
-  CASE WHEN d."timestamp" IS NULL THEN 'no_timestamp'
-       WHEN lag < 0 THEN 'future'
-       WHEN lag < 3600000000 THEN 'under_1h'
-       WHEN lag < 86400000000 THEN '1h_to_1d'
-       WHEN lag < 604800000000 THEN '1d_to_7d'
-       ELSE 'over_7d' END AS lag_band,
-  count(*) AS messages,
-  count(*) FILTER (WHERE CAST(d."timestamp" AS DATE) < CAST(timezone('UTC', m.broker_ts) AS DATE)) AS stale_on_arrival
-FROM m JOIN d USING (msg_offset),
-LATERAL (SELECT epoch_us(timezone('UTC', m.broker_ts)) - epoch_us(d."timestamp") AS lag)
-GROUP BY 1, 2"""
-
-HOT_ORIGINATORS_SQL = """WITH r AS (
-  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS usage_date,
-    CASE WHEN record_type = 'voice' THEN caller_id WHEN record_type = 'sms' THEN sender_id ELSE user_id END
-      AS originator
-  FROM cleaned_cdrs
-), daily AS (
-  SELECT usage_date, originator, count(*) AS records FROM r GROUP BY 1, 2
-), totals AS (
-  SELECT usage_date, count(*) AS day_records FROM r GROUP BY 1
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY usage_date ORDER BY records DESC, originator ASC NULLS LAST) AS rank
-  FROM daily
-)
-SELECT usage_date, CAST(rank AS INTEGER) AS rank, originator, records,
-  CAST(records AS DOUBLE) / day_records AS share
-FROM ranked JOIN totals USING (usage_date) WHERE rank <= 10"""
-
-MONTHLY_CUSTOMER_STATEMENT_SQL = _q(
-    f"""SELECT CAST(date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS usage_month,
-  customer_id, product_code, count(*) AS records, {_sum('billable_units')} AS units,
-  coalesce({_sum('cost')}, CAST(0 AS DOUBLE)) AS charged, count(*) FILTER (WHERE cost IS NULL) AS unpriced
-FROM rated GROUP BY 1, 2, 3"""
-)

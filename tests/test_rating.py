@@ -9,6 +9,7 @@ from cdrflow.operators.keys import DuplicateKeyError
 from cdrflow.operators.skew import bounded_broadcast, salted_join
 from cdrflow.plans import rating as PR
 from cdrflow.plans import rating_sql as SQL
+from cdrflow.plans import reports_sql as RSQL
 from cdrflow.plans import reports as RP
 from cdrflow.sources import tables as T
 from tests.oracle import assert_same, duck
@@ -32,18 +33,20 @@ ORACLE = {
 }
 
 REPORTS = {
-    "customer_usage_summary": SQL.CUSTOMER_USAGE_SUMMARY_SQL,
-    "revenue_by_plan_product": SQL.REVENUE_BY_PLAN_PRODUCT_SQL,
-    "revenue_by_region": SQL.REVENUE_BY_REGION_SQL,
-    "daily_service_usage": SQL.DAILY_SERVICE_USAGE_SQL,
-    "top_customers_by_cost": SQL.TOP_CUSTOMERS_BY_COST_SQL,
-    "unmatched_usage": SQL.UNMATCHED_USAGE_SQL,
-    "upper_tier_usage": SQL.UPPER_TIER_USAGE_SQL,
-    "repeated_record_ids": SQL.REPEATED_RECORD_IDS_SQL,
-    "voice_call_costs": SQL.VOICE_CALL_COSTS_SQL,
-    "late_arrivals": SQL.LATE_ARRIVALS_SQL,
-    "hot_originators": SQL.HOT_ORIGINATORS_SQL,
-    "monthly_customer_statement": SQL.MONTHLY_CUSTOMER_STATEMENT_SQL,
+    "customer_usage_summary": RSQL.CUSTOMER_USAGE_SUMMARY_SQL,
+    "revenue_by_plan_product": RSQL.REVENUE_BY_PLAN_PRODUCT_SQL,
+    "revenue_by_region": RSQL.REVENUE_BY_REGION_SQL,
+    "daily_service_usage": RSQL.DAILY_SERVICE_USAGE_SQL,
+    "top_customers_by_cost": RSQL.TOP_CUSTOMERS_BY_COST_SQL,
+    "unmatched_usage": RSQL.UNMATCHED_USAGE_SQL,
+    "upper_tier_usage": RSQL.UPPER_TIER_USAGE_SQL,
+    "repeated_record_ids": RSQL.REPEATED_RECORD_IDS_SQL,
+    "voice_call_costs": RSQL.VOICE_CALL_COSTS_SQL,
+    "late_arrivals": RSQL.LATE_ARRIVALS_SQL,
+    "hot_originators": RSQL.HOT_ORIGINATORS_SQL,
+    "monthly_customer_statement": RSQL.MONTHLY_CUSTOMER_STATEMENT_SQL,
+    "voice_destination_mix": RSQL.VOICE_DESTINATION_MIX_SQL,
+    "cell_technology_usage": RSQL.CELL_TECHNOLOGY_USAGE_SQL,
 }
 
 
