@@ -56,14 +56,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# A scan with at most this many input splits counts as small: at 256 MiB per
+# split that is 16 GiB, cheap to redistribute; a larger input is never reshuffled.
+SMALL_SCAN_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that yields fewer partitions than the cluster has cores.
+    """Round-robin a small batch scan that yields fewer partitions than the cluster has cores.
 
     A small input stored as one Parquet row group is read by a single task;
     spreading it lets every core share CPU-heavy work such as JSON parsing.
-    Large inputs already split into many partitions are returned unchanged.
+    Inputs with more than SMALL_SCAN_SPLITS splits are returned unchanged:
+    reshuffling terabytes would cost more than the idle cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= SMALL_SCAN_SPLITS:
         return df.repartition(cores)
     return df
