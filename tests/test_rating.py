@@ -153,3 +153,17 @@ def test_reports_from_one_rating_pass(spark, sf001):
     con = duck(sf001)
     for name in ("revenue_by_plan_product", "revenue_by_region", "top_customers_by_cost", "upper_tier_usage"):
         assert_same(spark.read.parquet(written[name]), con, REPORTS[name])
+
+
+STORE_AND_MESSAGE_REPORTS = ("repeated_record_ids", "late_arrivals", "hot_originators", "voice_destination_mix",
+                             "cell_technology_usage")
+
+
+@pytest.mark.parametrize("name", STORE_AND_MESSAGE_REPORTS)
+def test_unrated_reports_on_odd_rows(spark, odd, name):
+    assert_same(getattr(RP, name)(spark, odd), duck(odd), REPORTS[name])
+
+
+@pytest.mark.parametrize("name", ["customer_mean_volume", "resolve_customer", "eligible_subscribers"])
+def test_lookup_queries_on_odd_rows(spark, odd, name):
+    assert_same(getattr(PR, name)(spark, odd), duck(odd), ORACLE[name])
