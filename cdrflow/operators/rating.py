@@ -16,6 +16,7 @@ Plan shape, chosen for very large usage tables:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -118,12 +119,17 @@ def prepare_lookups(
 
     The profile is written once to the checkpoint folder; the repeated
     subscriber lines and the heavy customers are then read from it in one
-    small query.  One more small job counts the catalog and tariff rows and
-    their repeated keys; both are broadcast when that count is within bounds.
+    small query.  One more small job, run at the same time as the profile
+    write, counts the catalog and tariff rows and their repeated keys; both
+    are broadcast when that count is within bounds.
     """
     extra = tuple(subscriber_columns)
     eligible = eligible_subscribers(subscribers, rules, extra)
-    profile = materialize(customer_profile(resolved, eligible, rules, extra), "customer-profile")
+    # The catalog and tariff summary is tiny; it runs while the profile is written.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(catalog_and_tariff_summary, catalog, tariffs)
+        profile = materialize(customer_profile(resolved, eligible, rules, extra), "customer-profile")
+        small = pending.result()
     repeated = profile.where(F.col("lines") > 1).select(
         F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
     )
@@ -134,7 +140,6 @@ def prepare_lookups(
         .select(F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n"))
     )
     flagged = repeated.limit(5).unionByName(heavy).collect()
-    small = catalog_and_tariff_summary(catalog, tariffs)
     if check_keys:
         found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
         found += [(r.lookup, r.example_key, r.example_rows) for r in small.values() if r.repeated_keys]
