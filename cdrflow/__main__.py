@@ -101,9 +101,11 @@ def main(argv=None) -> None:
             source = read_message_files_stream(spark, args.landing)
         else:
             source = read_kafka_stream(spark, args.kafka_servers, args.topic)
-        start_mediation_stream(
-            source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger
-        ).awaitTermination()
+        query = start_mediation_stream(source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger)
+        try:
+            query.awaitTermination()
+        except KeyboardInterrupt:
+            query.stop()
     elif args.command == "reports":
         print(json.dumps(rate_and_report(spark, args.tables, args.out)))
     else:

@@ -7,6 +7,7 @@ folder from the session's checkpoint directory unless one is given.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,8 @@ from cdrflow.sources.messages import decode_messages as decode
 from cdrflow.sources.tables import read_messages
 from cdrflow.workspace import new_folder
 
+log = logging.getLogger("cdrflow.mediation")
+
 DECODED_COLUMNS = ("msg_offset", *schemas.RAW_FIELDS)
 KEEP = ("msg_offset",)
 
@@ -162,7 +165,9 @@ def run_mediation(
     observed = decoded.observe(observation, *M.stage_counts(decoded, as_of, rules))
     cleaned = M.clean_records(observed, as_of, rules)
     store.write_store(cleaned, store_path, mode="append")
-    return dict(observation.get)
+    counts = dict(observation.get)
+    log.info("mediation into %s: %s", store_path, counts)
+    return counts
 
 
 def mediate_cdrs(
