@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdrflow import rules as R
 from cdrflow.functions.aggregates import exact_mean
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import final_status, literal_status
@@ -278,16 +277,3 @@ def unmatched_cause() -> Column:
 def imputation_source() -> Column:
     return F.when(F.col("user_mean_mb").isNotNull(), F.lit("customer_mean")).otherwise(F.lit("zero"))
 
-
-__all__ = [
-    "Lookups",
-    "R",
-    "customer_mean_volume",
-    "eligible_subscribers",
-    "imputation_source",
-    "price",
-    "rate",
-    "rate_details",
-    "resolve_customer",
-    "unmatched_cause",
-]
