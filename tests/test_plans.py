@@ -52,3 +52,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert Counter(first) == Counter(second)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from cdrflow.plans import mediation as PM
+
+    def run():
+        fresh = PM.fresh_records(spark, sf001).count()
+        daily = Counter(RP.daily_service_usage(spark, sf001).collect())
+        return fresh, daily
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == tokyo
