@@ -40,6 +40,7 @@ REPORTS = (
     "late_arrivals",
     "hot_originators",
     "monthly_customer_statement",
+    "monthly_bill",
 )
 
 

@@ -51,6 +51,7 @@ RATED_STORE_REPORTS = (
     "unmatched_usage",
     "upper_tier_usage",
     "monthly_customer_statement",
+    "monthly_bill",
 )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cdrflow import rules as R
 from cdrflow.functions.aggregates import exact_sum
 from cdrflow.functions.numbers import plan_prefix
+from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import tier_band
 from cdrflow.functions.text import region_key
 from cdrflow.operators import rating as OR
@@ -335,3 +336,47 @@ def monthly_customer_statement(
             F.count_if(_cost().isNull()).alias("unpriced"),
         )
     )
+
+
+def monthly_bill(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Monthly charges per customer and product with allowances and tiers applied to the month's total.
+
+    Per-record rating grants the free allowance to every record; a monthly bill
+    grants it once per month.  The month's units are summed first (combined
+    map-side, so a heavy customer costs one row per task), then the tariff's
+    formula is applied to the total.  per_record_cost is the sum of the
+    per-record costs, for comparison; both are null when the product has no
+    complete tariff.
+    """
+    rated = _details(spark, tables_dir, rules, details).withColumn(
+        "usage_month", F.trunc(utc_date("timestamp"), "month")
+    )
+    tariff = ("rate_type", "free_units", "unit_price", "tier_threshold", "tier_price")
+    totals = rated.groupBy("usage_month", "customer_id", "rate_plan_id", "product_code", *tariff).agg(
+        F.count(F.lit(1)).alias("records"),
+        exact_sum("billable_units").alias("units"),
+        exact_sum("cost").alias("per_record_cost"),
+    )
+    monthly_cost = cost_expr(
+        F.col("rate_type"),
+        F.col("units"),
+        F.col("free_units"),
+        F.col("unit_price"),
+        F.col("tier_threshold"),
+        F.col("tier_price"),
+    )
+    return totals.select(
+        "usage_month",
+        "customer_id",
+        "rate_plan_id",
+        "product_code",
+        "records",
+        "units",
+        monthly_cost.alias("monthly_cost"),
+        "per_record_cost",
+    )

@@ -130,3 +130,21 @@ SELECT cell_id, technology, count(*) AS records,
   coalesce(CAST(sum(TRY_CAST(data_volume_mb AS DECIMAL(38,9))) AS DOUBLE), CAST(0 AS DOUBLE)) AS data_mb,
   count(*) FILTER (WHERE record_type = 'sms') AS sms
 FROM cleaned GROUP BY cell_id, technology"""
+
+MONTHLY_BILL_SQL = rated_query(
+    f"""SELECT usage_month, customer_id, rate_plan_id, product_code, records, units,
+  CASE WHEN rate_type = 'flat' THEN
+         CASE WHEN units <= free_units THEN CAST(0 AS DOUBLE) ELSE (units - free_units) * unit_price END
+       WHEN rate_type = 'tiered' THEN
+         CASE WHEN units <= free_units THEN CAST(0 AS DOUBLE)
+              WHEN units <= tier_threshold THEN (units - free_units) * unit_price
+              ELSE (tier_threshold - free_units) * unit_price + (units - tier_threshold) * tier_price END
+  END AS monthly_cost,
+  per_record_cost
+FROM (
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS usage_month,
+    customer_id, rate_plan_id, product_code, rate_type, free_units, unit_price, tier_threshold, tier_price,
+    count(*) AS records, {exact_sum_sql('billable_units')} AS units, {exact_sum_sql('cost')} AS per_record_cost
+  FROM rated GROUP BY ALL
+)"""
+)

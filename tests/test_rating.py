@@ -45,6 +45,7 @@ REPORTS = {
     "late_arrivals": RSQL.LATE_ARRIVALS_SQL,
     "hot_originators": RSQL.HOT_ORIGINATORS_SQL,
     "monthly_customer_statement": RSQL.MONTHLY_CUSTOMER_STATEMENT_SQL,
+    "monthly_bill": RSQL.MONTHLY_BILL_SQL,
     "voice_destination_mix": RSQL.VOICE_DESTINATION_MIX_SQL,
     "cell_technology_usage": RSQL.CELL_TECHNOLOGY_USAGE_SQL,
 }
