@@ -133,3 +133,12 @@ def test_tiered_cost_properties(spark, f, extra, p, q, units):
     by_u = dict(zip(points, costs))
     assert abs(by_u[f + 1e-7] - by_u[float(f)]) < 1e-4
     assert abs(by_u[t + 1e-7] - by_u[float(t)]) < 1e-4
+
+
+def test_session_settings_size_the_shuffle():
+    from cdrflow.session import PARTITION_BYTES, SCALE_CONF, shuffle_partitions
+
+    assert shuffle_partitions(0) == 8
+    assert shuffle_partitions(100 * 1024**4) == (100 * 1024**4) // PARTITION_BYTES
+    assert SCALE_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert SCALE_CONF["spark.sql.session.timeZone"] == "UTC"
