@@ -150,3 +150,17 @@ def test_console_preview_of_a_stream(spark, sf0001):
     q.processAllAvailable()
     q.stop()
     assert q.exception() is None
+
+
+def test_stream_batches_without_survivors_write_no_files(spark, sf0001):
+    import os
+
+    landing = _landing(spark, sf0001)
+    out, ckpt = new_folder(spark, "test-empty-store"), new_folder(spark, "test-empty-ckpt")
+    # every record is older than this freshness date, so nothing survives
+    q = start_mediation_stream(read_message_files_stream(spark, landing), out, ckpt, "2099-01-01", available_now=True)
+    q.awaitTermination()
+    assert sum(m["input"] for m in batch_metrics(q)) > 0
+    data_files = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
+    assert data_files == []
+    assert store.read_store(spark, out).count() == 0
