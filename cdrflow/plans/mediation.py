@@ -187,6 +187,7 @@ def mediation_counts(spark: SparkSession, tables_dir: str, as_of=CYCLE_START, ru
     """Records at each mediation stage and cleaned records per service, in one pass."""
     decoded = decoded_messages(spark, tables_dir)
     counts = decoded.agg(*M.stage_counts(decoded, as_of, rules))
+
     def row(stage, service, column):
         return F.struct(
             F.lit(stage).alias("stage"),
