@@ -12,10 +12,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrflow import schemas
-from cdrflow.operators.mediation import clean_records, stage_counts
+from cdrflow.operators.mediation import clean_records, reject_reason, stage_counts
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources.messages import decode_messages
 
@@ -66,6 +67,42 @@ def start_mediation_stream(
     return writer.start(store_path)
 
 
+def start_quarantine_stream(
+    messages: DataFrame,
+    quarantine_path: str,
+    checkpoint_path: str,
+    as_of: date | str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    processing_time: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Continuously append rejected messages with their reason, partitioned by reason.
+
+    A second query on the same source as the mediation stream, with its own
+    checkpoint: each rejected message lands exactly once, and together with
+    the store every message is accounted for.
+    """
+    if not checkpoint_path:
+        raise ValueError("a checkpoint location is required for exactly-once output")
+    decoded = decode_messages(messages, keep=("msg_offset",))
+    rejects = (
+        decoded.withColumn("reason", reject_reason(as_of, rules))
+        .where(F.col("reason").isNotNull())
+        .select("msg_offset", "record_ID", "record_type", "reason")
+    )
+    writer = (
+        rejects.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("reason")
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(quarantine_path)
+
+
 def batch_metrics(query: StreamingQuery) -> list[dict]:
     """Per micro-batch mediation counts from the query's recent progress."""
     out = []

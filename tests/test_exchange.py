@@ -164,3 +164,14 @@ def test_stream_batches_without_survivors_write_no_files(spark, sf0001):
     data_files = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
     assert data_files == []
     assert store.read_store(spark, out).count() == 0
+
+
+def test_quarantine_stream_equals_batch_rejects(spark, odd):
+    from cdrflow.streaming import start_quarantine_stream
+
+    landing = _landing(spark, odd)
+    out, ckpt = new_folder(spark, "test-quarantine"), new_folder(spark, "test-quarantine-ckpt")
+    start_quarantine_stream(read_message_files_stream(spark, landing), out, ckpt, AS_OF, available_now=True).awaitTermination()
+    got = spark.read.schema("msg_offset bigint, record_ID string, record_type string, reason string").parquet(out)
+    expected = PM.classify_rejects(PM.decoded_messages(spark, odd), AS_OF)
+    assert same_rows(got.select(*expected.columns), expected)
