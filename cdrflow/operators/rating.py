@@ -19,7 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cdrflow.functions.aggregates import exact_mean
@@ -116,29 +116,42 @@ def prepare_lookups(
 ) -> Lookups:
     """Validate lookup keys, build the customer profile and find heavy customers.
 
-    The profile is written once to the checkpoint folder; the repeated
-    subscriber lines and the heavy customers are then read from it in one
-    small query.  One more small job, run at the same time as the profile
+    The profile is written once to the checkpoint folder; an observation on
+    that write tells whether any subscriber line repeats or any customer is
+    heavy, and only then are they read from it in one small query.  One more small job, run at the same time as the profile
     write, counts the catalog and tariff rows and their repeated keys; both
     are broadcast when that count is within bounds.
     """
     extra = tuple(subscriber_columns)
     eligible = eligible_subscribers(subscribers, rules, extra)
+    # The write of the profile also counts repeated lines and finds the busiest
+    # customer, so the query listing them runs only when there is something to list.
+    observation = Observation("customer-profile")
+    profile = customer_profile(resolved, eligible, rules, extra).observe(
+        observation,
+        F.count_if(F.col("lines") > 1).alias("repeated"),
+        F.max("records").alias("busiest"),
+    )
     # The catalog and tariff summary is tiny; it runs while the profile is written.
     with ThreadPoolExecutor(max_workers=1) as pool:
         pending = pool.submit(catalog_and_tariff_summary, catalog, tariffs)
-        profile = materialize(customer_profile(resolved, eligible, rules, extra), "customer-profile")
+        profile = materialize(profile, "customer-profile")
         small = pending.result()
-    repeated = profile.where(F.col("lines") > 1).select(
-        F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
-    )
-    heavy = (
-        profile.where(F.col("records") > rows_per_task)
-        .orderBy(F.desc("records"), F.asc("customer_id"))
-        .limit(skew.DEFAULT_MAX_HOT_KEYS)
-        .select(F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n"))
-    )
-    flagged = repeated.limit(5).unionByName(heavy).collect()
+    seen = observation.get
+    flagged = []
+    if seen["repeated"] or (seen["busiest"] or 0) > rows_per_task:
+        repeated = profile.where(F.col("lines") > 1).select(
+            F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
+        )
+        heavy = (
+            profile.where(F.col("records") > rows_per_task)
+            .orderBy(F.desc("records"), F.asc("customer_id"))
+            .limit(skew.DEFAULT_MAX_HOT_KEYS)
+            .select(
+                F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n")
+            )
+        )
+        flagged = repeated.limit(5).unionByName(heavy).collect()
     if check_keys:
         found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
         found += [(r.lookup, r.example_key, r.example_rows) for r in small.values() if r.repeated_keys]
