@@ -26,12 +26,17 @@ def normalize_technology(column: Column, aliases=TECHNOLOGY_ALIASES) -> Column:
     return map_values(column, aliases)
 
 
+# White space removed from both ends of a region name: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+EDGE_SPACE = " \t\n\r\f\v"
+
+
 @F.pandas_udf(T.StringType())
 def _nfc_casefold(values: pd.Series) -> pd.Series:
     def one(v):
         if v is None:
             return None
-        return unicodedata.normalize("NFC", v).strip().lower()
+        return unicodedata.normalize("NFC", v).strip(EDGE_SPACE).lower()
 
     return values.map(one)
 

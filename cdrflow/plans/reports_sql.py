@@ -21,9 +21,9 @@ REVENUE_BY_PLAN_PRODUCT_SQL = rated_query(
 FROM rated GROUP BY rate_plan_id, product_code"""
 )
 REVENUE_BY_REGION_SQL = rated_query(
-    f"""SELECT lower(trim(nfc_normalize(region))) AS region, count(DISTINCT customer_id) AS customers,
+    f"""SELECT lower(trim(nfc_normalize(region), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS region, count(DISTINCT customer_id) AS customers,
   count(*) AS records, coalesce({exact_sum_sql('cost')}, CAST(0 AS DOUBLE)) AS revenue
-FROM rated GROUP BY lower(trim(nfc_normalize(region)))"""
+FROM rated GROUP BY lower(trim(nfc_normalize(region), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))"""
 )
 DAILY_SERVICE_USAGE_SQL = rated_query(
     f"""SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS usage_date, record_type, count(*) AS records,

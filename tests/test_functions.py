@@ -142,3 +142,14 @@ def test_session_settings_size_the_shuffle():
     assert shuffle_partitions(100 * 1024**4) == (100 * 1024**4) // PARTITION_BYTES
     assert SCALE_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert SCALE_CONF["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_region_key_merges_spelling_variants(spark):
+    from cdrflow.functions import region_key
+
+    # made-up region names: composed and decomposed accents, edge white space, case
+    values = ["Région Nord", "Région Nord ", "\tRÉGION NORD\n", None, "Région Sud"]
+    df = spark.createDataFrame([(v,) for v in values], "r string")
+    got = [r.k for r in df.select(region_key(F.col("r")).alias("k")).collect()]
+    assert got[:3] == ["r\u00e9gion nord"] * 3
+    assert got[3] is None and got[4] == "r\u00e9gion sud"
