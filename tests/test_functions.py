@@ -148,7 +148,7 @@ def test_region_key_merges_spelling_variants(spark):
     from cdrflow.functions import region_key
 
     # made-up region names: composed and decomposed accents, edge white space, case
-    values = ["Région Nord", "Région Nord ", "\tRÉGION NORD\n", None, "Région Sud"]
+    values = ["R\u00e9gion Nord", "Re\u0301gion Nord ", "\tR\u00c9GION NORD\n", None, "R\u00e9gion Sud"]
     df = spark.createDataFrame([(v,) for v in values], "r string")
     got = [r.k for r in df.select(region_key(F.col("r")).alias("k")).collect()]
     assert got[:3] == ["r\u00e9gion nord"] * 3
