@@ -90,14 +90,30 @@ def test_heavy_customers_are_salted_without_changing_results(spark, sf001):
 
 def test_salted_join_spreads_identical_rows(spark):
     # one key holds every row, all of them identical copies (made up for the test)
-    facts = spark.range(4000).select(F.lit("k").alias("key"), F.lit(1).alias("v"))
+    key = F.substring(F.concat(F.lit("k"), F.col("id").cast("string")), 1, 1)  # "k", computed per row
+    facts = spark.range(4000).select(key.alias("key"), F.lit(1).alias("v"))
     dim = spark.createDataFrame([("k", "dim")], "key string, d string")
-    joined = salted_join(facts, dim, "key", {"k": 8})
-    assert joined.count() == 4000
-    per_bucket = (
-        facts.withColumn("b", F.floor(F.rand(7) * 8)).groupBy("b").count().collect()
-    )
-    assert len(per_bucket) == 8
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        plain = salted_join(facts, dim, "key", {})
+        salted = salted_join(facts, dim, "key", {"k": 8})
+
+        def spread(df):
+            return df.groupBy(F.spark_partition_id()).count().count()
+
+        assert plain.count() == salted.count() == 4000
+        assert spread(plain) == 1
+        assert spread(salted) >= 4
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
 
 
 def test_bounded_broadcast_checks_size(spark):
