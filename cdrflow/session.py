@@ -27,8 +27,6 @@ SCALE_CONF = {
     # The store has three record_type folders: write them side by side instead
     # of sorting every task's rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Smaller files for a store that grows without bound.
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
