@@ -16,18 +16,32 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session key remembering the folder chosen when spark.checkpoint.dir is unset.
+WORKSPACE_KEY = "cdrflow.workspace"
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (Spark Connect has none)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a temporary one only in local mode."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    """The session's checkpoint directory; a temporary one only for a local session without any."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORKSPACE_KEY, None)
+    if root:
+        return root
+    sc = _context(spark)
+    if sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         root = tempfile.mkdtemp(prefix="cdrflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    spark.conf.set(WORKSPACE_KEY, root)
     return root
 
 
@@ -69,7 +83,10 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs with more than SMALL_SCAN_SPLITS splits are returned unchanged:
     reshuffling terabytes would cost more than the idle cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    cores = sc.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < cores and splits <= SMALL_SCAN_SPLITS:
         return df.repartition(cores)
