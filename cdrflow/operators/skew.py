@@ -4,10 +4,9 @@ One subscriber can originate a large share of all usage.  A plain shuffle join
 on customer_id would send all of that subscriber's records to one task.  The
 heavy keys are found from an aggregate that is computed anyway (records per
 customer, combined map-side; see rating.prepare_lookups), and only those keys
-are salted: their records
-are spread over several buckets and their single dimension row is copied into
-each bucket.  Every other key joins as usual.  Adaptive execution's skew
-handling stays on as a second line of defence.
+are salted: their records are spread over several buckets and their single
+dimension row is copied into each bucket.  Every other key joins as usual.
+Adaptive execution's skew handling stays on as a second line of defence.
 """
 
 from __future__ import annotations
