@@ -175,3 +175,15 @@ def test_quarantine_stream_equals_batch_rejects(spark, odd):
     got = spark.read.schema("msg_offset bigint, record_ID string, record_type string, reason string").parquet(out)
     expected = PM.classify_rejects(PM.decoded_messages(spark, odd), AS_OF)
     assert same_rows(got.select(*expected.columns), expected)
+
+
+def test_kafka_options_and_missing_connector(spark):
+    from cdrflow.sources.messages import kafka_sink_options, read_kafka_stream
+
+    assert kafka_sink_options("broker:9092", "cdrs") == {"kafka.bootstrap.servers": "broker:9092", "topic": "cdrs"}
+    try:
+        stream = read_kafka_stream(spark, "localhost:1", "cdrs", min_partitions=8)
+    except Exception as exc:  # the Kafka connector is not on this classpath
+        assert "kafka" in str(exc).lower()
+    else:
+        assert stream.columns == ["msg_offset", "msg_key", "value", "broker_ts"]
