@@ -26,8 +26,15 @@ JSON_WRITE_OPTIONS = {"timestampFormat": WRITE_TIMESTAMP_FORMAT, "timeZone": "UT
 
 
 def parse_record(value: Column) -> Column:
-    """Struct of the 14 record fields parsed from a binary or text JSON payload."""
-    return F.from_json(value.cast("string"), schemas.RAW_RECORD, JSON_READ_OPTIONS)
+    """Struct of the 14 record fields parsed from a binary or text JSON payload.
+
+    The JSON reader stops after the first complete value, so a payload must
+    also end with the object's closing brace: an object followed by junk
+    counts as broken (null), like a truncated one.
+    """
+    text = value.cast("string")
+    whole = text.rlike("\\}\\s*\\z")
+    return F.when(whole, F.from_json(text, schemas.RAW_RECORD, JSON_READ_OPTIONS))
 
 
 def decode_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:

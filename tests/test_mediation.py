@@ -66,6 +66,8 @@ def test_decode_damaged_payloads(spark):
         record(timestamp="2026-03-01 10:00:00"),
         record(timestamp="2026-03-01"),
         record(caller_id=" 212600000001 "),
+        record() + " trailing junk",
+        record() + "\n",
     ]
     rows = decoded(spark, payloads).orderBy("msg_offset").collect()
     assert len(rows) == len(payloads)
@@ -76,6 +78,8 @@ def test_decode_damaged_payloads(spark):
     assert rows[7].duration_sec is None and rows[7].caller_id == "212600000001"
     assert rows[8].timestamp is None and rows[9].timestamp is None and rows[10].timestamp is None
     assert rows[11].caller_id == " 212600000001 "
+    assert all(rows[12][f] is None for f in schemas.RAW_FIELDS)
+    assert rows[13].caller_id == "212600000001"
 
 
 def test_cleaning_cases(spark):
