@@ -111,9 +111,20 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
     )
 
 
-def read_message_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landed as Parquet files in a folder, read as a stream."""
+def read_message_files_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+) -> DataFrame:
+    """Messages landed as Parquet files in a folder, read as a stream.
+
+    file_pattern restricts the stream to matching file names, so a folder of
+    several tables can feed the stream of one of them.
+    """
     reader = spark.readStream.schema(schemas.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)

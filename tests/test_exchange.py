@@ -187,3 +187,10 @@ def test_kafka_options_and_missing_connector(spark):
         assert "kafka" in str(exc).lower()
     else:
         assert stream.columns == ["msg_offset", "msg_key", "value", "broker_ts"]
+
+
+def test_table_read_as_a_stream_equals_batch(spark, sf001):
+    from cdrflow.plans import streams
+
+    assert same_rows(streams.stream_mediation(spark, sf001), PM.mediated(spark, sf001, AS_OF))
+    assert same_rows(streams.stream_publish_messages(spark, sf001), X.publish_cdr_messages(spark, sf001))
