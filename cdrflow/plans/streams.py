@@ -9,20 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdrflow import schemas
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import store
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
 from cdrflow.streaming import start_mediation_stream, start_publish_stream
-from cdrflow.workspace import new_folder
+from cdrflow.workspace import new_folder, spread_target
 
 MESSAGE_TABLE = "cdr_messages.parquet"
 
 
+def read_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table as a batch DataFrame (used to size the stream's tasks)."""
+    return spark.read.schema(schemas.MESSAGE).parquet(f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE}")
+
+
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table of a folder of tables, as a stream."""
     return read_message_files_stream(spark, tables_dir, file_pattern=MESSAGE_TABLE)
 
 
+def _parallelism(spark: SparkSession, tables_dir: str) -> int | None:
+    """Spread micro-batches of a small message table over the cores, as batch scans are."""
+    return spread_target(read_messages_table(spark, tables_dir))
+
+
 def stream_mediation(
     spark: SparkSession,
     tables_dir: str,
@@ -34,7 +45,15 @@ def stream_mediation(
     """Mediate the message stream into a partitioned store and return the store's rows."""
     out = store_path or new_folder(spark, "stream-store")
     checkpoint = checkpoint_path or new_folder(spark, "stream-checkpoint")
-    query = start_mediation_stream(message_stream(spark, tables_dir), out, checkpoint, as_of, rules, available_now=True)
+    query = start_mediation_stream(
+        message_stream(spark, tables_dir),
+        out,
+        checkpoint,
+        as_of,
+        rules,
+        available_now=True,
+        parallelism=_parallelism(spark, tables_dir),
+    )
     query.awaitTermination()
     return store.read_store(spark, out)
 
@@ -48,6 +67,8 @@ def stream_publish_messages(
     """Publish the decoded message stream as keyed JSON messages and return what was published."""
     out = output_path or new_folder(spark, "published")
     checkpoint = checkpoint_path or new_folder(spark, "publish-checkpoint")
-    records = decode_messages(message_stream(spark, tables_dir), keep=())
+    messages = message_stream(spark, tables_dir)
+    target = _parallelism(spark, tables_dir)
+    records = decode_messages(messages.repartition(target) if target else messages, keep=())
     start_publish_stream(records, checkpoint, output_path=out, available_now=True).awaitTermination()
     return spark.read.schema("msg_key binary, value binary").parquet(out)

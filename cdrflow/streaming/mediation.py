@@ -21,12 +21,21 @@ from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources.messages import decode_messages
 
 
-def mediation_stream(messages: DataFrame, as_of: date | str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def mediation_stream(
+    messages: DataFrame,
+    as_of: date | str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Cleaned records of a message stream, observed per micro-batch.
 
     Each batch's progress carries the 'mediation' metrics: input, required,
-    fresh and cleaned records per service.
+    fresh and cleaned records per service.  parallelism spreads each
+    micro-batch over that many tasks before parsing, for sources that deliver
+    a batch in fewer, larger partitions than there are cores.
     """
+    if parallelism:
+        messages = messages.repartition(parallelism)
     decoded = decode_messages(messages, keep=())
     observed = decoded.observe("mediation", *stage_counts(decoded, as_of, rules))
     return clean_records(observed, as_of, rules)
@@ -41,6 +50,7 @@ def start_mediation_stream(
     processing_time: str | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Start appending the cleaned stream to a Parquet store partitioned by record_type.
 
@@ -51,7 +61,7 @@ def start_mediation_stream(
     if not checkpoint_path:
         raise ValueError("a checkpoint location is required for exactly-once output")
     writer = (
-        mediation_stream(messages, as_of, rules)
+        mediation_stream(messages, as_of, rules, parallelism)
         .select(*schemas.CLEANED_FIELDS)
         .writeStream.format("parquet")
         .outputMode("append")

@@ -75,19 +75,23 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 SMALL_SCAN_SPLITS = 64
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small batch scan that yields fewer partitions than the cluster has cores.
+def spread_target(df: DataFrame) -> int | None:
+    """Partitions to spread a batch scan over, or None when it is large enough as it is.
 
     A small input stored as one Parquet row group is read by a single task;
     spreading it lets every core share CPU-heavy work such as JSON parsing.
-    Inputs with more than SMALL_SCAN_SPLITS splits are returned unchanged:
-    reshuffling terabytes would cost more than the idle cores.
+    Inputs with more than SMALL_SCAN_SPLITS splits are left alone: reshuffling
+    terabytes would cost more than the idle cores.
     """
     sc = _context(df.sparkSession)
     if sc is None:
-        return df
+        return None
     cores = sc.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= SMALL_SCAN_SPLITS:
-        return df.repartition(cores)
-    return df
+    return cores if splits < cores and splits <= SMALL_SCAN_SPLITS else None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small batch scan over the cores (see spread_target)."""
+    target = spread_target(df)
+    return df.repartition(target) if target else df
