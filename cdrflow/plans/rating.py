@@ -16,6 +16,7 @@ from cdrflow import rules as R
 from cdrflow.operators import rating as OR
 from cdrflow.operators.keys import reference_key_check as key_check
 from cdrflow.rules import DEFAULT_RULES, Rules
+from cdrflow.sources import store
 from cdrflow.sources import tables as T
 from cdrflow.sources.console import preview
 
@@ -31,10 +32,21 @@ def rated_details(
     status_rule: str = "final",
     subscriber_columns=(),
     cleaned: DataFrame | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """Every matched stored record with lookups, units, cost and status (all columns)."""
+    """Every matched stored record with lookups, units, cost and status (all columns).
+
+    The records come from `cleaned` when given, else from the partitioned
+    store at store_path (record_type restored from its folders), else from
+    the cleaned_cdrs table of the folder.
+    """
     subs, catalog, tariffs = _lookup_tables(spark, tables_dir)
-    records = T.read_cleaned(spark, tables_dir) if cleaned is None else cleaned
+    if cleaned is not None:
+        records = cleaned
+    elif store_path is not None:
+        records = store.read_store(spark, store_path)
+    else:
+        records = T.read_cleaned(spark, tables_dir)
     return OR.rate_details(records, subs, catalog, tariffs, rules, status_rule, subscriber_columns)
 
 
@@ -139,9 +151,11 @@ def rating_status(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_R
     return rated_details(spark, tables_dir, rules).select("record_ID", "cost", "stored_status", "rating_status")
 
 
-def rate_cdrs(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Batch rating of the cleaned store."""
-    return rated_details(spark, tables_dir, rules).select(*OR.RATED_COLUMNS)
+def rate_cdrs(
+    spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES, store_path: str | None = None
+) -> DataFrame:
+    """Batch rating of the cleaned records: the folder's table, or the partitioned store at store_path."""
+    return rated_details(spark, tables_dir, rules, store_path=store_path).select(*OR.RATED_COLUMNS)
 
 
 def rate_cdrs_literal_status(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -184,3 +184,14 @@ def test_unrated_reports_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["customer_mean_volume", "resolve_customer", "eligible_subscribers"])
 def test_lookup_queries_on_odd_rows(spark, odd, name):
     assert_same(getattr(PR, name)(spark, odd), duck(odd), ORACLE[name])
+
+
+def test_rating_a_partitioned_store_equals_rating_the_table(spark, sf001):
+    from cdrflow.plans import exchange
+    from cdrflow.workspace import new_folder
+
+    path = new_folder(spark, "test-rate-store")
+    exchange.cleaned_store_roundtrip(spark, sf001, path)
+    from_store = PR.rate_cdrs(spark, sf001, store_path=path)
+    from_table = PR.rate_cdrs(spark, sf001)
+    assert from_store.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_store).count() == 0
