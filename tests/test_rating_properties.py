@@ -23,19 +23,20 @@ CATALOG = [
     ("CONF", "voice", "second", "per_call", None),
 ]
 
+# Weighted towards data records on tiered products, so every band is reached.
 record = st.tuples(
-    st.sampled_from(["voice", "sms", "data"]),
+    st.sampled_from(["voice", "sms", "data", "data", "data"]),
     st.sampled_from(CUSTOMERS),
     st.sampled_from([None, -3, 0, 10, 500]),
-    st.sampled_from([None, 0.0, -2.5, 100.25, 1999.99, 5000.0]),
-    st.sampled_from(PRODUCTS),
+    st.sampled_from([None, 0.0, -2.5, 100.25, 1999.99, 5000.0, 5000.0, 3500.5]),
+    st.sampled_from(PRODUCTS + ["DATA_PLUS", "DATA_PLUS", "ROAM"]),
     st.sampled_from(["ready", "needs_review"]),
 )
 tariff = st.tuples(
     st.sampled_from([0.005, 0.01, 0.02]),
     st.sampled_from([0, 50, 1000]),
-    st.sampled_from([None, 1500, 3000]),
-    st.sampled_from([None, 0.03, 0.05]),
+    st.sampled_from([None, 1500, 3000, 3000]),
+    st.sampled_from([None, 0.03, 0.05, 0.05]),
 )
 
 
@@ -68,11 +69,11 @@ def _arrow(rows, schema):
     return pa.table({f.name: [r[i] for r in rows] for i, f in enumerate(fields)}, schema=pa.schema(fields))
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
-    records=st.lists(record, min_size=1, max_size=30),
+    records=st.lists(record, min_size=10, max_size=40),
     plans=st.lists(st.lists(tariff, min_size=7, max_size=7), min_size=2, max_size=2),
-    lines=st.lists(st.sampled_from(["A", "B", "A ", None, "Z"]), min_size=4, max_size=4),
+    lines=st.lists(st.sampled_from(["A", "B", "A", "B", "A ", None, "Z"]), min_size=4, max_size=4),
 )
 def test_random_stores_rate_like_duckdb(spark, records, plans, lines):
     cleaned, subscribers, tariffs = _tables(records, plans, lines)
