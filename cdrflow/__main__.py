@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
 from cdrflow.plans import mediation, reports
-from cdrflow.plans.pipelines import rate_and_report
+from cdrflow.plans.end_to_end import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
 from cdrflow.sources.messages import read_kafka_stream, read_message_files_stream

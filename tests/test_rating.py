@@ -163,7 +163,7 @@ def test_preview_returns_rows_it_prints(spark, sf001, capsys):
 
 
 def test_reports_from_one_rating_pass(spark, sf001):
-    from cdrflow.plans.pipelines import rate_and_report
+    from cdrflow.plans.end_to_end import rate_and_report
     from cdrflow.workspace import new_folder
 
     written = rate_and_report(spark, sf001, new_folder(spark, "test-reports"))
