@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--as-of")
     s.add_argument("--trigger", default="1 minute")
+    s.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
 
     everything = sub.add_parser("reports", help="rate once and write every rated-store report")
     everything.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -101,7 +102,7 @@ def main(argv=None) -> None:
         if args.landing:
             source = read_message_files_stream(spark, args.landing)
         else:
-            source = read_kafka_stream(spark, args.kafka_servers, args.topic)
+            source = read_kafka_stream(spark, args.kafka_servers, args.topic, min_partitions=args.min_partitions)
         query = start_mediation_stream(source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger)
         try:
             query.awaitTermination()
