@@ -144,7 +144,8 @@ def prepare_lookups(
             F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
         )
         heavy = (
-            profile.where(F.col("records") > rows_per_task)
+            # records without a customer never meet a subscriber; the join drops them before its shuffle
+            profile.where((F.col("records") > rows_per_task) & F.col("customer_id").isNotNull())
             .orderBy(F.desc("records"), F.asc("customer_id"))
             .limit(skew.DEFAULT_MAX_HOT_KEYS)
             .select(
