@@ -195,3 +195,24 @@ def test_rating_a_partitioned_store_equals_rating_the_table(spark, sf001):
     from_store = PR.rate_cdrs(spark, sf001, store_path=path)
     from_table = PR.rate_cdrs(spark, sf001)
     assert from_store.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_store).count() == 0
+
+
+def test_many_records_without_customer_do_not_break_salting(spark):
+    # made-up store: most voice records have no caller, one customer is busy
+    rows = [(f"n{i}", "voice", None, 60, "VOICE_NAT", "ready") for i in range(60)]
+    rows += [(f"b{i}", "voice", "212600000001", 200, "VOICE_NAT", "ready") for i in range(40)]
+    cleaned = spark.createDataFrame(
+        rows, "record_ID string, record_type string, caller_id string, duration_sec int, product_code string, "
+        "rating_status string"
+    )
+    for f in schemas.CLEANED.fields:
+        if f.name not in cleaned.columns:
+            cleaned = cleaned.withColumn(f.name, F.lit(None).cast(f.dataType))
+    subs = spark.createDataFrame([("212600000001", "2025-01-01", "postpaid", "active", "R", "Basic")], schemas.SUBSCRIBERS)
+    catalog = spark.createDataFrame([("VOICE_NAT", "voice", "second", "flat", None)], schemas.CATALOG)
+    tariffs = spark.createDataFrame([("Basic", "VOICE_NAT", "voice", 0.01, 100, None, None)], schemas.RATE_PLANS)
+    resolved = OR.resolve_customer(cleaned)
+    lookups = OR.prepare_lookups(resolved, subs, catalog, tariffs, rows_per_task=10)
+    assert None not in lookups.hot_customers and lookups.hot_customers["212600000001"] == 4
+    rated = OR.rate_details(cleaned, subs, catalog, tariffs, rows_per_task=10).collect()
+    assert len(rated) == 40 and all(r.cost == pytest.approx(1.0) for r in rated)
