@@ -5,6 +5,7 @@
     python -m cdrflow stream --kafka-servers host:9092 --topic cdrs --store ... --checkpoint ...
     python -m cdrflow report revenue_by_plan_product --tables ... --out ...
     python -m cdrflow reports --tables ... --out ...
+    python -m cdrflow publish --records ... --kafka-servers host:9092 --topic cdrs
 
 On a cluster, submit cdrflow/__main__.py with spark-submit and the same arguments.
 """
@@ -22,7 +23,7 @@ from cdrflow.plans import mediation, reports
 from cdrflow.plans.end_to_end import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
-from cdrflow.sources.messages import read_kafka_stream, read_message_files_stream
+from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
 from cdrflow.streaming import start_mediation_stream
 
 REPORTS = (
@@ -69,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--trigger", default="1 minute")
     s.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
 
+    pub = sub.add_parser("publish", help="encode records as keyed JSON messages for the bus")
+    pub.add_argument("--records", required=True, help="Parquet records with the 14 raw fields (extra columns ignored)")
+    pub.add_argument("--kafka-servers")
+    pub.add_argument("--topic")
+    pub.add_argument("--out", help="write (msg_key, value) as Parquet here instead of Kafka")
+
     everything = sub.add_parser("reports", help="rate once and write every rated-store report")
     everything.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     everything.add_argument("--out", required=True)
@@ -108,6 +115,13 @@ def main(argv=None) -> None:
             query.awaitTermination()
         except KeyboardInterrupt:
             query.stop()
+    elif args.command == "publish":
+        records = spark.read.parquet(args.records).where("record_ID IS NOT NULL")
+        messages = encode_messages(records)
+        if args.kafka_servers:
+            write_kafka(messages, args.kafka_servers, args.topic)
+        else:
+            messages.write.mode("append").parquet(args.out)
     elif args.command == "reports":
         print(json.dumps(rate_and_report(spark, args.tables, args.out)))
     else:

@@ -31,3 +31,15 @@ def test_reports_from_the_command_line(spark, sf0001):
     rated = PR.rate_cdrs(spark, sf0001)
     assert got.agg({"records": "sum"}).first()[0] == rated.count()
     assert spark.read.parquet(f"{out}/late").count() > 0
+
+
+def test_publish_from_the_command_line(spark, sf0001):
+    from cdrflow.sources import store
+    from cdrflow.sources import tables as T
+
+    out = new_folder(spark, "test-cli-publish")
+    store.write_store(T.read_cleaned(spark, sf0001), f"{out}/store")
+    main(["publish", "--records", f"{out}/store", "--out", f"{out}/messages"])
+    published = spark.read.parquet(f"{out}/messages")
+    assert published.columns == ["msg_key", "value"]
+    assert published.count() == T.read_cleaned(spark, sf0001).where("record_ID IS NOT NULL").count()
