@@ -64,6 +64,7 @@ def _write_text(spark, text, purpose):
 
 
 def test_rate_plan_csv_blank_lines_and_types(spark):
+    # made-up tariff file
     header = "rate_plan_id,product_code,service_type,unit_price,free_units,tier_threshold,tier_price"
     text = "\n".join(
         [header, "A,VOICE_NAT,voice,0.009,100,,", "A,DATA_PLUS,data,0.014,1000,1800,0.05", "", "B,SMS_STD,sms,0.05,50,,"]
@@ -76,12 +77,14 @@ def test_rate_plan_csv_blank_lines_and_types(spark):
 
 
 def test_rate_plan_csv_rejects_malformed_field(spark):
+    # made-up tariff file with a price that is not a number
     text = "rate_plan_id,product_code,service_type,unit_price,free_units,tier_threshold,tier_price\nA,X,voice,cheap,1,,"
     with pytest.raises(Exception):
         csv.read_rate_plans_csv(spark, _write_text(spark, text, "test-bad-plans")).collect()
 
 
 def test_catalog_csv_with_quotes_and_null(spark):
+    # made-up catalog file
     text = 'product_code,service_type,unit,rate_type,description\nP1,data,MB,flat,"a, ""quoted"" « zone »"\nP2,voice,second,per_call,'
     rows = {r.product_code: r for r in csv.read_catalog_csv(spark, _write_text(spark, text, "test-cat")).collect()}
     assert rows["P1"].description == 'a, "quoted" « zone »' and rows["P2"].description is None

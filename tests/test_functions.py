@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cdrflow.functions import cost, is_valid_number, normalize_technology, plan_prefix, tier_band
 from cdrflow.functions.numbers import number_pattern
 
+# Phone numbers made up for the test.
 VALID = [
     "212600000001",
     "212799999999",

@@ -53,6 +53,7 @@ def cleaned(spark, payloads):
 
 
 def test_decode_damaged_payloads(spark):
+    # deliberately damaged payloads, made up for the test
     payloads = [
         record(),
         record()[:40],  # truncated
@@ -83,6 +84,7 @@ def test_decode_damaged_payloads(spark):
 
 
 def test_cleaning_cases(spark):
+    # made-up records, each differing from a valid one in one field
     cases = {
         "fresh midnight": record(timestamp="2026-03-01T00:00:00"),
         "future": record(timestamp="2026-04-20T00:00:00"),
