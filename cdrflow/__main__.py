@@ -6,6 +6,7 @@
     python -m cdrflow report revenue_by_plan_product --tables ... --out ...
     python -m cdrflow reports --tables ... --out ...
     python -m cdrflow publish --records ... --kafka-servers host:9092 --topic cdrs
+    python -m cdrflow export-subscribers --subscribers ... --out ...
 
 On a cluster, submit cdrflow/__main__.py with spark-submit and the same arguments.
 """
@@ -23,6 +24,7 @@ from cdrflow.plans import mediation, reports
 from cdrflow.plans.end_to_end import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
+from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
 from cdrflow.streaming import start_mediation_stream
 
@@ -76,6 +78,10 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic")
     pub.add_argument("--out", help="write (msg_key, value) as Parquet here instead of Kafka")
 
+    export = sub.add_parser("export-subscribers", help="write the subscriber table as a UTF-8 CSV folder")
+    export.add_argument("--subscribers", required=True, help="Parquet subscriber table")
+    export.add_argument("--out", required=True, help="CSV folder, replaced")
+
     everything = sub.add_parser("reports", help="rate once and write every rated-store report")
     everything.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     everything.add_argument("--out", required=True)
@@ -122,6 +128,8 @@ def main(argv=None) -> None:
             write_kafka(messages, args.kafka_servers, args.topic)
         else:
             messages.write.mode("append").parquet(args.out)
+    elif args.command == "export-subscribers":
+        write_csv(spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers), args.out, mode="overwrite")
     elif args.command == "reports":
         print(json.dumps(rate_and_report(spark, args.tables, args.out)))
     else:

@@ -43,3 +43,14 @@ def test_publish_from_the_command_line(spark, sf0001):
     published = spark.read.parquet(f"{out}/messages")
     assert published.columns == ["msg_key", "value"]
     assert published.count() == T.read_cleaned(spark, sf0001).where("record_ID IS NOT NULL").count()
+
+
+def test_export_subscribers_from_the_command_line(spark, sf0001):
+    from cdrflow.sources import csv
+    from cdrflow.sources import tables as T
+
+    out = new_folder(spark, "test-cli-export")
+    main(["export-subscribers", "--subscribers", os.path.join(sf0001, "subscribers.parquet"), "--out", out])
+    back = csv.read_subscribers_csv(spark, out)
+    source = T.read_subscribers(spark, sf0001)
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
