@@ -26,7 +26,7 @@ from cdrflow.session import configure
 from cdrflow.sources import store
 from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
-from cdrflow.streaming import start_mediation_stream
+from cdrflow.streaming import start_mediation_stream, start_quarantine_stream
 
 REPORTS = (
     "customer_usage_summary",
@@ -71,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--as-of")
     s.add_argument("--trigger", default="1 minute")
     s.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
+    s.add_argument("--quarantine", help="also stream rejected messages with their reason to this folder")
+    s.add_argument("--quarantine-checkpoint", help="checkpoint of the quarantine stream")
 
     pub = sub.add_parser("publish", help="encode records as keyed JSON messages for the bus")
     pub.add_argument("--records", required=True, help="Parquet records with the 14 raw fields (extra columns ignored)")
@@ -116,11 +118,18 @@ def main(argv=None) -> None:
             source = read_message_files_stream(spark, args.landing)
         else:
             source = read_kafka_stream(spark, args.kafka_servers, args.topic, min_partitions=args.min_partitions)
-        query = start_mediation_stream(source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger)
+        running = [start_mediation_stream(source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger)]
+        if args.quarantine:
+            running.append(
+                start_quarantine_stream(
+                    source, args.quarantine, args.quarantine_checkpoint, args.as_of, processing_time=args.trigger
+                )
+            )
         try:
-            query.awaitTermination()
+            spark.streams.awaitAnyTermination()
         except KeyboardInterrupt:
-            query.stop()
+            for query in running:
+                query.stop()
     elif args.command == "publish":
         records = spark.read.parquet(args.records).where("record_ID IS NOT NULL")
         messages = encode_messages(records)
