@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--as-of")
     s.add_argument("--trigger", default="1 minute")
     s.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
+    s.add_argument("--once", action="store_true", help="process what is available, then stop")
     s.add_argument("--quarantine", help="also stream rejected messages with their reason to this folder")
     s.add_argument("--quarantine-checkpoint", help="checkpoint of the quarantine stream")
 
@@ -118,15 +119,15 @@ def main(argv=None) -> None:
             source = read_message_files_stream(spark, args.landing)
         else:
             source = read_kafka_stream(spark, args.kafka_servers, args.topic, min_partitions=args.min_partitions)
-        running = [start_mediation_stream(source, args.store, args.checkpoint, args.as_of, processing_time=args.trigger)]
+        trigger = {"available_now": True} if args.once else {"processing_time": args.trigger}
+        running = [start_mediation_stream(source, args.store, args.checkpoint, args.as_of, **trigger)]
         if args.quarantine:
             running.append(
-                start_quarantine_stream(
-                    source, args.quarantine, args.quarantine_checkpoint, args.as_of, processing_time=args.trigger
-                )
+                start_quarantine_stream(source, args.quarantine, args.quarantine_checkpoint, args.as_of, **trigger)
             )
         try:
-            spark.streams.awaitAnyTermination()
+            for query in running:
+                query.awaitTermination()
         except KeyboardInterrupt:
             for query in running:
                 query.stop()

@@ -54,3 +54,17 @@ def test_export_subscribers_from_the_command_line(spark, sf0001):
     back = csv.read_subscribers_csv(spark, out)
     source = T.read_subscribers(spark, sf0001)
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_stream_once_from_the_command_line(spark, sf0001):
+    from cdrflow.plans import mediation as PM
+
+    out = new_folder(spark, "test-cli-stream")
+    spark.read.parquet(os.path.join(sf0001, "cdr_messages.parquet")).write.parquet(f"{out}/landing")
+    main(["stream", "--landing", f"{out}/landing", "--store", f"{out}/store", "--checkpoint", f"{out}/ckpt",
+          "--as-of", "2026-03-01", "--once", "--quarantine", f"{out}/quarantine",
+          "--quarantine-checkpoint", f"{out}/qckpt"])
+    kept = spark.read.parquet(f"{out}/store").count()
+    rejected = spark.read.parquet(f"{out}/quarantine").count()
+    assert kept == PM.mediated(spark, sf0001).count()
+    assert kept + rejected == spark.read.parquet(f"{out}/landing").count()
