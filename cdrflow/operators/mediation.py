@@ -36,11 +36,19 @@ def as_of_date(as_of: date | str | None) -> date:
     return as_of
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def day_start(as_of: date | str | None) -> Column:
-    """Midnight UTC starting the as_of date, as a timestamp literal.
+    """Midnight UTC starting the as_of date, as a timestamp.
 
     Built from epoch microseconds, so it does not depend on the session zone.
+    Without as_of it is today's midnight, evaluated when the query runs: a
+    long-running stream moves to the new day at midnight UTC.
     """
+    if as_of is None:
+        now = F.unix_micros(F.current_timestamp())
+        return F.timestamp_micros(F.floor(now / MICROS_PER_DAY) * MICROS_PER_DAY)
     d = as_of_date(as_of)
     micros = int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) * 1_000_000
     return F.timestamp_micros(F.lit(micros))

@@ -1,7 +1,7 @@
 """Mediation: decoding, cleaning rules, single-pass form and the expected-result SQL."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +203,14 @@ def test_matches_expected_sql(spark, name, folder):
 
     tables = f"{data_root()}/{folder}"
     assert_same(getattr(PM, name)(spark, tables), duck(tables), ORACLE[name])
+
+
+def test_default_freshness_is_todays_utc_midnight(spark):
+    from datetime import timezone
+
+    today = datetime.now(timezone.utc).date()
+    # made-up records: one from yesterday, one from today
+    yesterday = datetime(today.year, today.month, today.day) - timedelta(seconds=1)
+    payloads = [record(timestamp=yesterday.isoformat()), record(timestamp=f"{today.isoformat()}T00:00:00")]
+    kept = M.fresh_records(M.required_fields(decoded(spark, payloads))).collect()
+    assert [r.msg_offset for r in kept] == [1]
