@@ -30,3 +30,20 @@ def test_custom_numbering_plan_and_aliases(spark):
     )
     row = M.clean_records(decoded, "2026-03-01", custom).first()
     assert (row.callee_id, row.product_code, row.technology, row.cell_id) == ("905321234567", "VOICE_INT", "4G", "unknown")
+
+
+def test_custom_eligibility(spark):
+    from cdrflow.operators.rating import eligible_subscribers
+
+    # made-up subscriber lines
+    subs = spark.createDataFrame(
+        [
+            ("212600000001", "2025-01-01", "postpaid", "active", "R", "Basic"),
+            ("212600000002", "2025-01-01", "prepaid", "active", "R", "Basic"),
+            ("212600000003", "2025-01-01", "postpaid", "Active", "R", "Basic"),
+        ],
+        schemas.SUBSCRIBERS,
+    )
+    default = {r.customer_id for r in eligible_subscribers(subs).collect()}
+    prepaid = {r.customer_id for r in eligible_subscribers(subs, Rules(eligible_subscription="prepaid")).collect()}
+    assert default == {"212600000001"} and prepaid == {"212600000002"}
