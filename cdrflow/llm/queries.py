@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrflow.llm import decontamination, exact_dedup, packing, quality, simhash_dedup
+from cdrflow.llm import decontamination, exact_dedup, language_model, packing, quality, simhash_dedup, warc
 from cdrflow.workspace import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -68,3 +68,16 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under an n-gram model learned from six sevenths of the documents."""
+    docs = read(spark, tables_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(fold(7) != 2))
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the web archives written from all pages say of each page when read back."""
+    records = warc.archive_pages(read(spark, tables_dir, "pages"), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
