@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrflow.llm import decontamination, exact_dedup, language_model, packing, quality, simhash_dedup, warc
+from cdrflow.llm import decontamination, exact_dedup, language, language_model, packing, quality, simhash_dedup, substring_dedup, token_counts, warc
 from cdrflow.workspace import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,9 +23,9 @@ def fold(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the web archives written from all pages say of each page when read back."""
     records = warc.archive_pages(read(spark, tables_dir, "pages"), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents."""
+    docs = read(spark, tables_dir, "documents")
+    found = language.identify_languages(docs, language.fit_languages(docs.where(fold(3) != 1)))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens under the unigram vocabulary."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"), tokenizer_path(PIECES))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, how many of them lie in passages seen earlier, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
