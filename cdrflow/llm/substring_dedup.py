@@ -118,7 +118,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, held_windows:
     return found.withColumn("place", place).where("copied OR place > 1").select("doc_id", "start", "n")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, held_windows: int = HELD_WINDOWS) -> DataFrame:
     """Remove every word in a window that also starts earlier: ``doc_id, n_words, n_removed, kept``.
 
     ``kept`` is what is left, its words joined by single spaces.  Windows are
@@ -127,7 +127,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     have no place in the order and are left out; equal rows give equal rows.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    stretches = repeated_windows(docs, window).groupBy("doc_id")
+    stretches = repeated_windows(docs, window, held_windows).groupBy("doc_id")
     removed = stretches.agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths"))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
