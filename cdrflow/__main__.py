@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
-from cdrflow.plans import mediation, reports
+from cdrflow.plans import mediation, rating, reports
 from cdrflow.plans.end_to_end import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("rate", help="rate the cleaned store")
     for name in ("--store", "--subscribers", "--catalog", "--rate-plans", "--out"):
         r.add_argument(name, required=True)
+    r.add_argument("--csv", action="store_true", help="subscribers, catalog and rate plans are CSV files")
     r.add_argument("--status-rule", choices=("final", "literal"), default="final")
 
     s = sub.add_parser("stream", help="continuous mediation into the store")
@@ -106,13 +107,19 @@ def main(argv=None) -> None:
             mediation.write_rejects(messages, args.quarantine, args.as_of)
         print(json.dumps(counts))
     elif args.command == "rate":
-        rated = OR.rate(
-            store.read_store(spark, args.store),
-            spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
-            spark.read.schema(schemas.CATALOG).parquet(args.catalog),
-            spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
-            status_rule=args.status_rule,
-        )
+        cleaned = store.read_store(spark, args.store)
+        if args.csv:
+            rated = rating.rate_from_csv_lookups(
+                cleaned, args.subscribers, args.catalog, args.rate_plans, status_rule=args.status_rule
+            )
+        else:
+            rated = OR.rate(
+                cleaned,
+                spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
+                spark.read.schema(schemas.CATALOG).parquet(args.catalog),
+                spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
+                status_rule=args.status_rule,
+            )
         rated.write.mode("overwrite").parquet(args.out)
     elif args.command == "stream":
         if args.landing:
@@ -126,11 +133,17 @@ def main(argv=None) -> None:
                 start_quarantine_stream(source, args.quarantine, args.quarantine_checkpoint, args.as_of, **trigger)
             )
         try:
-            for query in running:
-                query.awaitTermination()
+            while any(query.isActive for query in running):
+                for query in running:  # raises what ended a query, so no stream goes on without the other
+                    query.awaitTermination(5)
         except KeyboardInterrupt:
+            pass
+        finally:
             for query in running:
                 query.stop()
+        for query in running:
+            if query.exception():
+                raise query.exception()
     elif args.command == "publish":
         records = spark.read.parquet(args.records).where("record_ID IS NOT NULL")
         messages = encode_messages(records)

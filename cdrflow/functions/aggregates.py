@@ -20,12 +20,16 @@ def exact_sum(column: str | Column, scale: int = 9) -> Column:
 
     Decimal addition is exact, so the result is the same whatever the number
     of partitions or the order rows arrive in, unlike a plain double sum.
-    Null values are skipped; the sum of no values is null.
+    Values that no such decimal can hold are added as doubles.  Null values
+    are skipped; the sum of no values is null.
     """
-    return F.sum(_as_decimal(column, scale)).cast("double")
+    c = F.col(column) if isinstance(column, str) else column
+    d = _as_decimal(c, scale)
+    beyond = F.sum(F.when(d.isNull(), c))
+    exact = F.sum(d).cast("double")
+    return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
 
 
-def exact_mean(column: str | Column, scale: int = 2) -> Column:
-    """Mean of a double column, summed exactly at the given decimal scale."""
-    d = _as_decimal(column, scale)
-    return F.sum(d).cast("double") / F.count(d)
+def exact_mean(column: str | Column, scale: int = 12) -> Column:
+    """Mean of the non-null values of a double column, summed as exact_sum does."""
+    return exact_sum(column, scale) / F.count(column)

@@ -15,14 +15,15 @@ class DuplicateKeyError(ValueError):
     """A lookup table holds a key more than once."""
 
 
-def _repeats(df: DataFrame, lookup: str, key_value) -> DataFrame:
+def _repeats(df: DataFrame, lookup: str, *key: str) -> DataFrame:
+    """Repeated keys, compared column by column and named by their parts joined with a bar."""
     return (
-        df.select(key_value.alias("key_value"))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("key_value")
+        df.select(*key)
+        .dropna()
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .select(F.lit(lookup).alias("lookup"), "key_value", "occurrences")
+        .select(F.lit(lookup).alias("lookup"), F.concat_ws("|", *key).alias("key_value"), "occurrences")
     )
 
 
@@ -32,50 +33,16 @@ def reference_key_check(eligible: DataFrame, catalog: DataFrame, tariffs: DataFr
     Columns: lookup ('subscriber', 'product', 'tariff'), key_value, occurrences.
     Null keys are ignored; a tariff pair with a null part is ignored too.
     """
-    return _repeats(eligible, "subscriber", F.col("customer_id")).unionByName(
+    return _repeats(eligible, "subscriber", "customer_id").unionByName(
         repeated_lookup_keys(catalog, tariffs)
     )
 
 
 def repeated_lookup_keys(catalog: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Repeated keys of the product catalog and the tariffs only."""
-    tariff_key = F.when(
-        F.col("rate_plan_id").isNotNull() & F.col("product_code").isNotNull(),
-        F.concat_ws("|", "rate_plan_id", "product_code"),
+    return _repeats(catalog, "product", "product_code").unionByName(
+        _repeats(tariffs, "tariff", "rate_plan_id", "product_code")
     )
-    return _repeats(catalog, "product", F.col("product_code")).unionByName(_repeats(tariffs, "tariff", tariff_key))
-
-
-def lookup_summary(df: DataFrame, lookup: str, key_value) -> DataFrame:
-    """One row for a lookup table: its row count and its repeated keys, with the worst one.
-
-    Columns: lookup, rows, repeated_keys, example_key, example_rows.  Counting
-    rows and repeats in the same aggregation lets one small job both validate
-    a lookup table and bound its size before it is broadcast.
-    """
-    per_key = df.select(key_value.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    repeated = F.col("k").isNotNull() & (F.col("n") > 1)
-    return per_key.agg(
-        F.lit(lookup).alias("lookup"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(repeated).alias("repeated_keys"),
-        F.max_by(F.when(repeated, F.col("k")), F.when(repeated, F.col("n"))).alias("example_key"),
-        F.max(F.when(repeated, F.col("n"))).alias("example_rows"),
-    )
-
-
-def catalog_and_tariff_summary(catalog: DataFrame, tariffs: DataFrame) -> dict:
-    """Row counts and repeated keys of the catalog and the tariffs, in one job."""
-    tariff_key = F.when(
-        F.col("rate_plan_id").isNotNull() & F.col("product_code").isNotNull(),
-        F.concat_ws("|", "rate_plan_id", "product_code"),
-    )
-    rows = (
-        lookup_summary(catalog, "product", F.col("product_code"))
-        .unionByName(lookup_summary(tariffs, "tariff", tariff_key))
-        .collect()
-    )
-    return {r.lookup: r for r in rows}
 
 
 def raise_on_repeats(found) -> None:
@@ -83,9 +50,3 @@ def raise_on_repeats(found) -> None:
     if found:
         listed = ", ".join(f"{lookup} {key!r} ({n} rows)" for lookup, key, n in found)
         raise DuplicateKeyError(f"repeated lookup keys, rating stopped: {listed}")
-
-
-def assert_unique_keys(eligible: DataFrame, catalog: DataFrame, tariffs: DataFrame, show: int = 5) -> None:
-    """Raise DuplicateKeyError naming repeated keys; return quietly when none repeat."""
-    found = reference_key_check(eligible, catalog, tariffs).limit(show).collect()
-    raise_on_repeats([(r.lookup, r.key_value, r.occurrences) for r in found])

@@ -9,14 +9,12 @@ Plan shape, chosen for very large usage tables:
 * Eligible subscribers and their mean volume form one profile row per
   customer; records meet it in a single join on customer_id, salted for the
   heavy customers only.
-* The catalog and tariffs are broadcast after their row count is measured,
-  so those lookups add no shuffle (a shuffle on product_code would put all
-  usage of a product into one task).
+* The catalog and tariffs carry no join hint: Spark broadcasts them by their
+  measured size, and splits popular products if it has to shuffle.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,7 +24,7 @@ from cdrflow.functions.aggregates import exact_mean
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import final_status, literal_status
 from cdrflow.operators import skew
-from cdrflow.operators.keys import catalog_and_tariff_summary, raise_on_repeats
+from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.workspace import materialize
 
@@ -81,7 +79,7 @@ class Lookups:
     profile: DataFrame  # customer_id, rate_plan_id, user_mean_mb, extra subscriber columns
     catalog: DataFrame  # product_code, rate_type, unit, in_catalog
     tariffs: DataFrame  # rate_plan_id, product_code, unit_price, free_units, tier_threshold, tier_price, in_tariff
-    hot_customers: dict
+    heavy_customers: DataFrame  # customer_id and the number of tasks that its records are spread over
 
 
 def customer_profile(resolved: DataFrame, eligible: DataFrame, rules: Rules = DEFAULT_RULES, extra=()) -> DataFrame:
@@ -116,83 +114,43 @@ def prepare_lookups(
 ) -> Lookups:
     """Validate lookup keys, build the customer profile and find heavy customers.
 
-    The profile is written once to the checkpoint folder; an observation on
-    that write tells whether any subscriber line repeats or any customer is
-    heavy, and only then are they read from it in one small query.  One more small job, run at the same time as the profile
-    write, counts the catalog and tariff rows and their repeated keys; both
-    are broadcast when that count is within bounds.
+    The profile is written once to the checkpoint folder.  An observation on
+    that write tells whether any subscriber line repeats, and only then are
+    the repeats read from it.
     """
     extra = tuple(subscriber_columns)
-    eligible = eligible_subscribers(subscribers, rules, extra)
-    # The write of the profile also counts repeated lines and finds the busiest
-    # customer, so the query listing them runs only when there is something to list.
     observation = Observation("customer-profile")
-    profile = customer_profile(resolved, eligible, rules, extra).observe(
-        observation,
-        F.count_if(F.col("lines") > 1).alias("repeated"),
-        F.max("records").alias("busiest"),
+    profile = materialize(
+        customer_profile(resolved, eligible_subscribers(subscribers, rules, extra), rules, extra).observe(
+            observation, F.count_if(F.col("lines") > 1).alias("repeated")
+        ),
+        "customer-profile",
     )
-    # The catalog and tariff summary is tiny; it runs while the profile is written.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        pending = pool.submit(catalog_and_tariff_summary, catalog, tariffs)
-        profile = materialize(profile, "customer-profile")
-        small = pending.result()
-    seen = observation.get
-    flagged = []
-    if seen["repeated"] or (seen["busiest"] or 0) > rows_per_task:
-        repeated = profile.where(F.col("lines") > 1).select(
-            F.lit("subscriber").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("lines").alias("n")
-        )
-        heavy = (
-            # records without a customer never meet a subscriber; the join drops them before its shuffle
-            profile.where((F.col("records") > rows_per_task) & F.col("customer_id").isNotNull())
-            .orderBy(F.desc("records"), F.asc("customer_id"))
-            .limit(skew.DEFAULT_MAX_HOT_KEYS)
-            .select(
-                F.lit("heavy").alias("lookup"), F.col("customer_id").alias("key_value"), F.col("records").alias("n")
-            )
-        )
-        flagged = repeated.limit(5).unionByName(heavy).collect()
     if check_keys:
-        found = [(r.lookup, r.key_value, r.n) for r in flagged if r.lookup == "subscriber"]
-        found += [(r.lookup, r.example_key, r.example_rows) for r in small.values() if r.repeated_keys]
+        found = [tuple(row) for row in repeated_lookup_keys(catalog, tariffs).limit(5).collect()]
+        if observation.get["repeated"]:
+            repeated = profile.where(F.col("lines") > 1).select("customer_id", "lines").limit(5).collect()
+            found = [("subscriber", *row) for row in repeated] + found
         raise_on_repeats(found)
-    hot = {r.key_value: skew.buckets_for(r.n, rows_per_task) for r in flagged if r.lookup == "heavy"}
-    dimension = profile.where(F.col("lines").isNotNull()).select(
-        "customer_id", "rate_plan_id", "user_mean_mb", *extra
-    )
-    cat = _broadcast_if(
-        catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog")), small["product"].rows
-    )
-    tar = tariffs.select(
-        "rate_plan_id",
-        "product_code",
-        "unit_price",
-        "free_units",
-        "tier_threshold",
-        "tier_price",
-        F.lit(True).alias("in_tariff"),
+    return Lookups(
+        profile.where(F.col("lines").isNotNull()).select("customer_id", "rate_plan_id", "user_mean_mb", *extra),
+        catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog")),
+        tariffs.select(
+            "rate_plan_id",
+            "product_code",
+            "unit_price",
+            "free_units",
+            "tier_threshold",
+            "tier_price",
+            F.lit(True).alias("in_tariff"),
+        ),
+        skew.heavy_keys(profile, "customer_id", "records", rows_per_task),
     )
-    return Lookups(dimension, cat, _broadcast_if(tar, small["tariff"].rows), hot)
-
-
-# Lookup tables with at most this many rows are broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
-
-def _broadcast_if(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a lookup whose row count was just measured, when it is small enough.
-
-    Product codes have few distinct values, so a shuffle join on them would
-    funnel all usage into a handful of tasks; broadcasting avoids the shuffle.
-    A lookup beyond the bound is shuffled, which is sound once it has many keys.
-    """
-    return F.broadcast(df) if rows <= LOOKUP_BROADCAST_ROWS else df
 
 
 def join_subscribers(resolved: DataFrame, lookups: Lookups) -> DataFrame:
     """Keep records of eligible customers and attach their plan, mean volume and profile columns."""
-    return skew.salted_join(resolved, lookups.profile, "customer_id", lookups.hot_customers, "inner")
+    return skew.salted_join(resolved, lookups.profile, "customer_id", lookups.heavy_customers, "inner")
 
 
 def join_catalog(df: DataFrame, lookups: Lookups) -> DataFrame:

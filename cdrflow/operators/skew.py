@@ -11,59 +11,33 @@ Adaptive execution's skew handling stays on as a second line of defence.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows one join task should receive for a single key before it is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# Upper bound on the number of keys salted explicitly (the literal map size).
-DEFAULT_MAX_HOT_KEYS = 256
-
 
-def buckets_for(rows: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> int:
-    """How many buckets a key with this many rows is split into."""
-    return max(1, int(math.ceil(rows / rows_per_task)))
 
+def heavy_keys(counts: DataFrame, key: str, rows: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``key, buckets`` for every key with more than rows_per_task rows.
 
-def _bucket_count(key: Column, hot: dict) -> Column:
-    pairs = []
-    for k, n in hot.items():
-        pairs += [F.lit(k), F.lit(n)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
+    There are fewer such keys than all rows divided by rows_per_task, so the
+    table is small for any input.
+    """
+    heavy = counts.where((F.col(rows) > rows_per_task) & F.col(key).isNotNull())
+    return heavy.select(key, F.ceil(F.col(rows) / rows_per_task).cast("int").alias("_buckets"))
 
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    hot: dict,
-    how: str = "inner",
-    seed: int = 7,
-) -> DataFrame:
-    """Join facts to a dimension with one row per key, splitting the hot keys.
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, heavy: DataFrame, how: str = "inner", seed: int = 7) -> DataFrame:
+    """Join facts to a dimension with one row per key, splitting the keys that heavy_keys found.
 
-    A hot key's fact rows get a random bucket in [0, n); its dimension row is
+    A heavy key's fact rows get a random bucket; its dimension row is
     repeated for each bucket, so every fact row still meets it exactly once.
     The bucket is drawn from a seeded generator rather than row content, so
     identical repeated rows spread as well.
     """
-    if not hot:
-        return facts.join(dimension, key, how)
-    n = _bucket_count(F.col(key), hot)
-    salted_facts = facts.withColumn(
-        "_bucket", F.when(n > 1, F.floor(F.rand(seed) * n).cast("int")).otherwise(F.lit(0))
-    )
-    salted_dim = dimension.withColumn("_bucket", F.explode(F.sequence(F.lit(0), n - 1)))
-    return salted_facts.join(salted_dim, [key, "_bucket"], how).drop("_bucket")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a lookup table for broadcast only after checking its row count.
-
-    The check reads at most max_rows + 1 rows.  A larger table is returned
-    unmarked and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n = F.coalesce("_buckets", F.lit(1))
+    heavy = F.broadcast(heavy)
+    salted_facts = facts.join(heavy, key, "left").withColumn("_bucket", F.floor(F.rand(seed) * n).cast("int"))
+    salted_dim = dimension.join(heavy, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), n - 1)))
+    return salted_facts.drop("_buckets").join(salted_dim.drop("_buckets"), [key, "_bucket"], how).drop("_bucket")

@@ -228,3 +228,18 @@ def mediation_rejects(
     return spark.read.schema(
         "msg_offset bigint, record_ID string, record_type string, reason string"
     ).parquet(path).select("msg_offset", "record_ID", "record_type", "reason")
+
+
+def deduplicate_usage(spark: SparkSession, tables_dir: str, as_of=CYCLE_START, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per usage record: its latest message that mediation keeps, and how many there were.
+
+    Messages with the same record_ID are deliveries or corrections of one
+    record; a message without one is a record of its own.  Versions combine
+    before the shuffle.
+    """
+    cleaned = M.clean_records(decoded_messages(spark, tables_dir), as_of, rules, passthrough=KEEP)
+    own = F.when(F.col("record_ID").isNull(), F.col("msg_offset"))
+    latest = cleaned.groupBy("record_ID", own.alias("own")).agg(
+        F.max_by(F.struct(*cleaned.columns), "msg_offset").alias("latest"), F.count(F.lit(1)).alias("deliveries")
+    )
+    return latest.select("latest.*", "deliveries")

@@ -16,7 +16,7 @@ from cdrflow import rules as R
 from cdrflow.operators import rating as OR
 from cdrflow.operators.keys import reference_key_check as key_check
 from cdrflow.rules import DEFAULT_RULES, Rules
-from cdrflow.sources import store
+from cdrflow.sources import csv, store
 from cdrflow.sources import tables as T
 from cdrflow.sources.console import preview
 
@@ -174,3 +174,23 @@ def imputation_audit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAUL
     return details.where((F.col("record_type") == "data") & F.col("data_volume_mb").isNull()).select(
         "record_ID", "customer_id", "user_mean_mb", "imputed_mb", OR.imputation_source().alias("source")
     )
+
+
+def rate_from_csv_lookups(
+    cleaned: DataFrame,
+    subscribers_csv: str,
+    catalog_csv: str,
+    rate_plans_csv: str,
+    rules: Rules = DEFAULT_RULES,
+    status_rule: str = "final",
+) -> DataFrame:
+    """Rate cleaned records with subscribers, catalog and tariffs in the CSV form in which they are delivered."""
+    spark = cleaned.sparkSession
+    return OR.rate(
+        cleaned,
+        csv.read_subscribers_csv(spark, subscribers_csv),
+        csv.read_catalog_csv(spark, catalog_csv),
+        csv.read_rate_plans_csv(spark, rate_plans_csv),
+        rules,
+        status_rule,
+    )

@@ -197,10 +197,12 @@ def upper_tier_usage(
 def repeated_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record IDs stored more than once, as exact replays or conflicting versions.
 
-    Identical rows are collapsed first (combined map-side), so a burst of
-    replays costs one row per distinct version in the shuffle.
+    Rows are counted by record_ID alone first; only those of the few repeated
+    IDs are compared in full.
     """
     cleaned = T.read_cleaned(spark, tables_dir).where(F.col("record_ID").isNotNull())
+    repeated = cleaned.groupBy("record_ID").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    cleaned = cleaned.join(repeated, "record_ID", "left_semi").select(cleaned.columns)
     versions = cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("record_ID")

@@ -13,10 +13,12 @@ from cdrflow import schemas
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import store
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
-from cdrflow.streaming import start_mediation_stream, start_publish_stream
+from cdrflow.streaming import start_mediation_stream, start_publish_stream, start_quarantine_stream
 from cdrflow.workspace import new_folder, spread_target
 
 MESSAGE_TABLE = "cdr_messages.parquet"
+# Files of the message table that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 def read_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,9 +26,14 @@ def read_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE).parquet(f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE}")
 
 
-def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table of a folder of tables, as a stream."""
-    return read_message_files_stream(spark, tables_dir, file_pattern=MESSAGE_TABLE)
+def message_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The message table of a folder of tables, a file or a folder of files, as a stream.
+
+    A stream's source must be a folder or a pattern, so the table's own name
+    is written as a pattern that only it matches.
+    """
+    table = f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE[:-1]}[{MESSAGE_TABLE[-1]}]"
+    return read_message_files_stream(spark, table, files_per_batch)
 
 
 def _parallelism(spark: SparkSession, tables_dir: str) -> int | None:
@@ -72,3 +79,21 @@ def stream_publish_messages(
     records = decode_messages(messages.repartition(target) if target else messages, keep=())
     start_publish_stream(records, checkpoint, output_path=out, available_now=True).awaitTermination()
     return spark.read.schema("msg_key binary, value binary").parquet(out)
+
+
+def stream_mediation_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=CYCLE_START,
+    rules: Rules = DEFAULT_RULES,
+    quarantine_path: str | None = None,
+    checkpoint_path: str | None = None,
+) -> DataFrame:
+    """Stream the messages that mediation drops, with the first rule they fail, into a quarantine folder."""
+    out = quarantine_path or new_folder(spark, "quarantine")
+    checkpoint = checkpoint_path or new_folder(spark, "quarantine-checkpoint")
+    start_quarantine_stream(
+        message_stream(spark, tables_dir), out, checkpoint, as_of, rules, available_now=True
+    ).awaitTermination()
+    columns = "msg_offset bigint, record_ID string, record_type string, reason string"
+    return spark.read.schema(columns).parquet(out).select("msg_offset", "record_ID", "record_type", "reason")

@@ -75,8 +75,8 @@ class Rules:
     numbering_plan: tuple = NUMBERING_PLAN
     eligible_status: str = ELIGIBLE_STATUS
     eligible_subscription: str = ELIGIBLE_SUBSCRIPTION
-    # Volumes carry two decimals; means are summed exactly at this scale.
-    volume_scale: int = 2
+    # Volumes are summed exactly up to this many decimals.
+    volume_scale: int = 12
 
 
 DEFAULT_RULES = Rules()

@@ -59,6 +59,12 @@ SUBSCRIBERS = _struct(
     ("rate_plan_id", S),
 )
 
+PLAN_CHANGES = _struct(
+    ("customer_id", S),
+    ("valid_from", T.TimestampType()),
+    ("rate_plan_id", S),
+)
+
 CATALOG = _struct(
     ("product_code", S),
     ("service_type", S),

@@ -8,6 +8,7 @@ back unchanged.  Quotes inside fields are doubled, as RFC 4180 writes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdrflow import schemas
@@ -61,7 +62,8 @@ def read_rate_plans_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines between plans are skipped and an empty field is null.  The
     header must name the declared columns, and a value that does not fit its
-    type fails the read instead of turning into null.
+    type fails the read instead of turning into null.  The reader only checks
+    the columns that a query uses, so a condition that always holds uses all.
     """
     return (
         spark.read.schema(schemas.RATE_PLANS)
@@ -69,4 +71,5 @@ def read_rate_plans_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
+        .where(F.length(F.concat_ws("", *schemas.RATE_PLANS.fieldNames())) >= 0)
     )

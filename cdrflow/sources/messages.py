@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdrflow import schemas
 
@@ -21,6 +22,7 @@ JSON_READ_OPTIONS = {
     "timeZone": "UTC",
     "mode": "PERMISSIVE",
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 JSON_WRITE_OPTIONS = {"timestampFormat": WRITE_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
@@ -28,13 +30,37 @@ JSON_WRITE_OPTIONS = {"timestampFormat": WRITE_TIMESTAMP_FORMAT, "timeZone": "UT
 def parse_record(value: Column) -> Column:
     """Struct of the 14 record fields parsed from a binary or text JSON payload.
 
-    The JSON reader stops after the first complete value, so a payload must
-    also end with the object's closing brace: an object followed by junk
-    counts as broken (null), like a truncated one.
+    The JSON reader stops after the first complete value, so the payload is
+    read as the only element of a list: anything before or after the object,
+    even a second object, makes it broken (null), like a truncated one.  Text
+    fields and the timestamp are read as variants first, because the reader
+    would otherwise turn a number or an object sent for them into text.
     """
-    text = value.cast("string")
-    whole = text.rlike("\\}\\s*\\z")
-    return F.when(whole, F.from_json(text, schemas.RAW_RECORD, JSON_READ_OPTIONS))
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    parsed = F.array(F.from_json(wrapped, T.ArrayType(_WIRE_RECORD), JSON_READ_OPTIONS))
+    # A lambda's argument is computed once, however often it is used.
+    return F.transform(parsed, lambda found: F.when(F.size(found) == 1, _typed_record(found[0])))[0]
+
+
+_WIRE_RECORD = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, (T.StringType, T.TimestampType)) else f.dataType)
+        for f in schemas.RAW_RECORD.fields
+    ]
+)
+
+
+def _typed_record(raw: Column) -> Column:
+    """The declared types; a variant that is no JSON string is null."""
+    fields = []
+    for field in schemas.RAW_RECORD.fields:
+        value = raw[field.name]
+        if isinstance(field.dataType, (T.StringType, T.TimestampType)):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        if isinstance(field.dataType, T.TimestampType):
+            value = F.try_to_timestamp(F.concat(value, F.lit("Z")), F.lit(f"{TIMESTAMP_FORMAT}XXX"))
+        fields.append(value.alias(field.name))
+    return F.when(raw.isNotNull(), F.struct(*fields))
 
 
 def decode_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
@@ -70,7 +96,9 @@ def read_kafka_stream(
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream of (msg_offset, msg_key, value, broker_ts).
+    """The topic as a stream of (msg_partition, msg_offset, msg_key, value, broker_ts).
+
+    Offsets repeat across partitions; both together name a message.
 
     Needs the Spark Kafka connector on the classpath.  The query's checkpoint
     records the offsets consumed, so a restart resumes where it stopped.
@@ -89,6 +117,7 @@ def read_kafka_stream(
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(
+        F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"),
         F.col("value"),
@@ -115,16 +144,9 @@ def read_message_files_stream(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Messages landed as Parquet files in a folder, read as a stream.
-
-    file_pattern restricts the stream to matching file names, so a folder of
-    several tables can feed the stream of one of them.
-    """
+    """Messages landed as Parquet files in a folder (or in folders matching a pattern), read as a stream."""
     reader = spark.readStream.schema(schemas.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)

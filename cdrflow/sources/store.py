@@ -1,29 +1,60 @@
-"""The cleaned record store: Parquet partitioned by record_type."""
+"""The cleaned record store: Parquet partitioned by record_type.
+
+A stream keeps a log of its committed files in the folder that it writes to,
+and readers of that folder see those files only.  So each writer has a folder
+of its own in the store, and reading the store combines them.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrflow import schemas
 
+WRITER = "writer_"
+
+
+def batch_folder(store_path: str) -> str:
+    """Where batch jobs append."""
+    return f"{store_path.rstrip('/')}/{WRITER}batch"
+
+
+def stream_folder(store_path: str, checkpoint_path: str) -> str:
+    """Where the stream with this checkpoint appends; a restart finds the same folder."""
+    name = hashlib.sha256(checkpoint_path.rstrip("/").encode()).hexdigest()[:16]
+    return f"{store_path.rstrip('/')}/{WRITER}stream_{name}"
+
 
 def write_store(cleaned: DataFrame, path: str, mode: str = "append") -> None:
-    """Append (or write) cleaned records under path, one folder per record_type."""
+    """Append (or write) cleaned records to the store at path, one folder per record_type."""
     (
         cleaned.select(*schemas.CLEANED_FIELDS)
         .write.mode(mode)
         .partitionBy("record_type")
-        .parquet(path)
+        .parquet(batch_folder(path))
     )
 
 
+def _writer_folders(spark: SparkSession, path: str) -> list[str]:
+    """The writers' folders; the store itself if it has none, as when another tool wrote it."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
+    return sorted(p.toString() for p in found if p.getName().startswith(WRITER)) or [path]
+
+
 def read_store(spark: SparkSession, path: str, record_types=None) -> DataFrame:
-    """Cleaned records of a store, with record_type restored from the folder names.
+    """Cleaned records of all writers of a store, with record_type restored from the folder names.
 
     Passing record_types prunes the partitions that are read.
     """
-    df = spark.read.schema(schemas.CLEANED).parquet(path).select(*schemas.CLEANED_FIELDS)
+    df = None
+    for folder in _writer_folders(spark, path):
+        part = spark.read.schema(schemas.CLEANED).parquet(folder).select(*schemas.CLEANED_FIELDS)
+        df = part if df is None else df.unionByName(part)
     if record_types is not None:
         df = df.where(F.col("record_type").isin(list(record_types)))
     return df

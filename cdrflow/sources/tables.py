@@ -32,3 +32,8 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_rate_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RATE_PLANS).parquet(table_path(tables_dir, "rate_plans"))
+
+
+def read_plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer took up which rate plan."""
+    return spark.read.schema(schemas.PLAN_CHANGES).parquet(table_path(tables_dir, "plan_changes"))

@@ -2,8 +2,8 @@
 
 The stream applies exactly the batch cleaning rules (the same single-pass
 filter and projection, no state between micro-batches) and appends to the
-store through Spark's file sink, which records each committed batch in the
-store's _spark_metadata log.  With a checkpoint, a restart resumes from the
+its own folder of the store through Spark's file sink, which records each
+committed batch in that folder's _spark_metadata log.  With a checkpoint, a restart resumes from the
 last committed batch: no message is lost and none is written twice.
 """
 
@@ -19,6 +19,7 @@ from cdrflow import schemas
 from cdrflow.operators.mediation import clean_records, reject_reason, stage_counts
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources.messages import decode_messages
+from cdrflow.sources.store import stream_folder
 
 
 def mediation_stream(
@@ -74,7 +75,7 @@ def start_mediation_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(store_path)
+    return writer.start(stream_folder(store_path, checkpoint_path))
 
 
 def start_quarantine_stream(

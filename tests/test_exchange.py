@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cdrflow import schemas
 from cdrflow.plans import exchange as X
 from cdrflow.plans import mediation as PM
+from cdrflow.plans import streams
 from cdrflow.sources import csv, store
 from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
@@ -197,3 +198,47 @@ def test_table_read_as_a_stream_equals_batch(spark, sf001):
 
     assert same_rows(streams.stream_mediation(spark, sf001), PM.mediated(spark, sf001, AS_OF))
     assert same_rows(streams.stream_publish_messages(spark, sf001), X.publish_cdr_messages(spark, sf001))
+
+
+def test_message_stream_reads_a_table_of_one_file_or_many(spark, sf0001):
+    one = streams.stream_mediation(spark, sf0001)
+    folder = new_folder(spark, "tables")
+    T.read_messages(spark, sf0001).repartition(5).write.parquet(f"{folder}/cdr_messages.parquet")
+    many = streams.stream_mediation(spark, folder)
+    assert one.count() > 0 and same_rows(one, many) and same_rows(one, PM.mediated(spark, sf0001, AS_OF))
+
+
+def test_a_store_with_batch_and_stream_writers_keeps_every_row(spark, sf0001):
+    path, history = new_folder(spark, "store"), T.read_cleaned(spark, sf0001)
+    store.write_store(history, path)
+    streamed = streams.stream_mediation(spark, sf0001, store_path=path)
+    store.write_store(history, path)
+    new = PM.mediated(spark, sf0001, AS_OF)
+    assert same_rows(store.read_store(spark, path), history.union(history).union(new.select(history.columns)))
+    assert streamed.count() == history.count() + new.count()
+
+
+def test_a_malformed_tariff_fails_even_where_it_is_not_read(spark, tmp_path):
+    header = "rate_plan_id,product_code,service_type,unit_price,free_units,tier_threshold,tier_price\n"
+    (tmp_path / "plans.csv").write_text(header + "Basic,SMS_STD,sms,cheap,0,,\n")
+    with pytest.raises(Exception, match="(?i)malformed|cheap|FAILFAST"):
+        csv.read_rate_plans_csv(spark, str(tmp_path / "plans.csv")).select("product_code").collect()
+
+
+def test_fields_of_the_wrong_json_type_and_glued_objects(spark):
+    payloads = [  # made up for the test
+        '{"record_ID": 123, "cell_id": true, "user_id": {"a": 1}, "technology": " 4G", "duration_sec": "5"}',
+        '{"timestamp": 1767225600, "record_ID": "r"}',
+        '{"timestamp": "2026-03-01T10:00:00.123456"}',
+        "{'record_ID': 'single'}",
+        '{"record_ID": "a"} {"record_ID": "b"}',
+        '{"record_ID": "a"}, {"record_ID": "b"}',
+        '[{"record_ID": "a"}]',
+        "",
+    ]
+    messages = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "msg_offset long, value binary")
+    rows = {r.msg_offset: {k: v for k, v in r.asDict().items() if v is not None} for r in decode_messages(messages).collect()}
+    assert rows[0] == {"msg_offset": 0, "technology": " 4G"}
+    assert rows[1] == {"msg_offset": 1, "record_ID": "r"}
+    assert rows[2]["timestamp"].isoformat().endswith("00.123456")
+    assert all(rows[i] == {"msg_offset": i} for i in range(3, 8))

@@ -20,8 +20,8 @@ def test_mediation_parses_once_and_never_shuffles_by_key(spark, sf001):
     assert "EvalPython" not in plan
 
 
-def test_rating_broadcasts_lookups_even_without_auto_broadcast(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_rating_salts_customers_and_leaves_small_lookups_to_spark(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         cleaned = T.read_cleaned(spark, sf001)
@@ -33,7 +33,7 @@ def test_rating_broadcasts_lookups_even_without_auto_broadcast(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("BroadcastHashJoin") >= 2
     assert "hashpartitioning(product_code" not in plan
     assert "hashpartitioning(customer_id" in plan and "_bucket" in plan
     assert "EvalPython" not in plan

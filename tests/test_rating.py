@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
-from cdrflow.operators.keys import DuplicateKeyError
-from cdrflow.operators.skew import bounded_broadcast, salted_join
+from cdrflow.operators.keys import DuplicateKeyError, repeated_lookup_keys
+from cdrflow.operators.skew import heavy_keys, salted_join
 from cdrflow.plans import rating as PR
 from cdrflow.plans import rating_sql as SQL
 from cdrflow.plans import reports_sql as RSQL
@@ -83,8 +83,7 @@ def test_heavy_customers_are_salted_without_changing_results(spark, sf001):
     salted = OR.rate_details(cleaned, subs, cat, tar, rows_per_task=25).select(*OR.RATED_COLUMNS)
     resolved = OR.resolve_customer(cleaned)
     lookups = OR.prepare_lookups(resolved, subs, cat, tar, rows_per_task=25)
-    assert len(lookups.hot_customers) > 0
-    assert max(lookups.hot_customers.values()) >= 2
+    assert lookups.heavy_customers.agg(F.max("_buckets")).first()[0] >= 2
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
 
 
@@ -93,6 +92,7 @@ def test_salted_join_spreads_identical_rows(spark):
     key = F.substring(F.concat(F.lit("k"), F.col("id").cast("string")), 1, 1)  # "k", computed per row
     facts = spark.range(4000).select(key.alias("key"), F.lit(1).alias("v"))
     dim = spark.createDataFrame([("k", "dim")], "key string, d string")
+    heavy = spark.createDataFrame([("k", 8)], "key string, _buckets int")
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -102,8 +102,8 @@ def test_salted_join_spreads_identical_rows(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        plain = salted_join(facts, dim, "key", {})
-        salted = salted_join(facts, dim, "key", {"k": 8})
+        plain = salted_join(facts, dim, "key", heavy.where("false"))
+        salted = salted_join(facts, dim, "key", heavy)
 
         def spread(df):
             return df.groupBy(F.spark_partition_id()).count().count()
@@ -116,11 +116,23 @@ def test_salted_join_spreads_identical_rows(spark):
             spark.conf.set(k, v)
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in bounded_broadcast(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in bounded_broadcast(big, 100)._jdf.queryExecution().logical().toString().lower()
+def test_every_heavy_key_is_split(spark):
+    counts = spark.range(1000).select(F.col("id").cast("string").alias("key"), (F.col("id") + 1).alias("n"))
+    found = {row.key: row._buckets for row in heavy_keys(counts, "key", "n", 100).collect()}
+    assert len(found) == 900 and found["100"] == 2 and found["999"] == 10
+
+
+def test_mean_volume_keeps_small_and_very_large_values(spark):
+    rows = [("a", "data", v) for v in (0.004, 0.004, 0.001, None)] + [("b", "data", v) for v in (1e30, 3e30)]
+    usage = spark.createDataFrame(rows, "user_id string, record_type string, data_volume_mb double")
+    means = {row.customer_id: row.user_mean_mb for row in OR.customer_mean_volume(usage).collect()}
+    assert means == {"a": pytest.approx(0.003), "b": pytest.approx(2e30)}
+
+
+def test_keys_with_a_bar_inside_are_different(spark):
+    tariffs = spark.createDataFrame([("A|B", "C"), ("A", "B|C"), ("X", "Y"), ("X", "Y"), (None, "Y"), (None, "Y")], "rate_plan_id string, product_code string")
+    catalog = spark.createDataFrame([("p",)], "product_code string")
+    assert [tuple(row) for row in repeated_lookup_keys(catalog, tariffs).collect()] == [("tariff", "X|Y", 2)]
 
 
 def test_imputation_by_hand(spark):
@@ -213,6 +225,6 @@ def test_many_records_without_customer_do_not_break_salting(spark):
     tariffs = spark.createDataFrame([("Basic", "VOICE_NAT", "voice", 0.01, 100, None, None)], schemas.RATE_PLANS)
     resolved = OR.resolve_customer(cleaned)
     lookups = OR.prepare_lookups(resolved, subs, catalog, tariffs, rows_per_task=10)
-    assert None not in lookups.hot_customers and lookups.hot_customers["212600000001"] == 4
+    assert [tuple(row) for row in lookups.heavy_customers.collect()] == [("212600000001", 4)]
     rated = OR.rate_details(cleaned, subs, catalog, tariffs, rows_per_task=10).collect()
     assert len(rated) == 40 and all(r.cost == pytest.approx(1.0) for r in rated)
