@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,63 +33,77 @@ _HELD = 400_000
 
 @dataclass
 class BackoffAutomaton:
-    """States are histories of frequent words; the empty history is the root.
+    """Numbered states, each a history of frequent words; -1 is the empty history.
 
-    ``arcs[state]`` has the log10 probabilities of the words seen after that
-    history; ``fallback[state]`` the weight of leaving it for a history
-    without its first word.  The root's probabilities come with each batch.
+    ``arcs[state]`` has, for each word seen after the history, its log10
+    probability and the next state.  For any other word, ``weights[state]`` is
+    added on the way to ``shorter[state]``, the history without its first
+    word.  The probabilities after the empty history come with each batch of
+    texts; ``starts`` has the states that they lead to.
     """
 
-    arcs: dict[tuple, dict[bytes, float]] = field(default_factory=dict)
-    fallback: dict[tuple, float] = field(default_factory=dict)
-    order: int = ORDER
+    starts: dict[bytes, int]
+    arcs: list[dict[bytes, tuple[float, int]]]
+    weights: list[float]
+    shorter: list[int]
 
     def score(self, words: list[bytes], root: dict[bytes, float], unknown: float) -> float:
-        """Sum of log10 probabilities over the words and the end, in one pass from left to right."""
-        total, state = 0.0, ()
-        arcs, fallback = self.arcs, self.fallback
-        for word in (*words, END):
-            history = state
-            while history and word not in arcs[history]:
-                total += fallback[history]
-                history = history[1:]
-                while history and history not in arcs:
-                    history = history[1:]
-            total += arcs[history][word] if history else root.get(word, unknown)
-            state = (*history, word)[1 - self.order :]
-            while state and state not in arcs:
-                state = state[1:]
+        """Sum of the words' log10 probabilities, in one pass from left to right."""
+        arcs, weights, shorter, start = self.arcs, self.weights, self.shorter, self.starts.get
+        total, state = 0.0, -1
+        for word in words:
+            while state >= 0:
+                arc = arcs[state].get(word)
+                if arc is not None:
+                    total += arc[0]
+                    state = arc[1]
+                    break
+                total += weights[state]
+                state = shorter[state]
+            else:
+                total += root.get(word, unknown)
+                state = start(word, -1)
         return total
 
 
-def build_automaton(ngrams: dict[tuple, int], unigram: dict[bytes, float], order: int) -> BackoffAutomaton:
-    """Absolute discounting; what a history's own words leave over goes to the shorter history.
+def build_automaton(ngrams: dict[tuple, int], unigram: dict[bytes, float]) -> BackoffAutomaton:
+    """Absolute discounting; what a history's own followers leave over goes to the shorter history.
 
     ``ngrams`` holds the counts of all kept runs of two words and more, and of
     every single word in them; ``unigram`` the words' own probabilities.
     """
-    automaton = BackoffAutomaton(order=order)
     followers: dict[tuple, dict[bytes, int]] = {}
     for ngram, n in ngrams.items():
         if len(ngram) > 1 and ngram[:-1] in ngrams:
             followers.setdefault(ngram[:-1], {})[ngram[-1]] = n
+    histories = sorted(followers, key=lambda history: (len(history), history))
+    numbers = {history: i for i, history in enumerate(histories)}
 
-    def shorter(history: tuple, word: bytes) -> float:
-        weight, history = 0.0, history[1:]
-        while history:
-            if history in automaton.arcs:
-                if word in automaton.arcs[history]:
-                    return 10 ** (weight + automaton.arcs[history][word])
-                weight += automaton.fallback[history]
+    def longest(history: tuple) -> int:
+        while history and history not in numbers:
             history = history[1:]
-        return 10**weight * unigram[word]
+        return numbers.get(history, -1)
 
-    for history in sorted(followers, key=lambda h: (len(h), h)):
+    model = BackoffAutomaton({h[0]: i for h, i in numbers.items() if len(h) == 1}, [], [], [])
+    for history in histories:
+        below = longest(history[1:])
         seen = {word: (n - DISCOUNT) / ngrams[history] for word, n in followers[history].items()}
-        left, below = 1 - sum(seen.values()), 1 - sum(shorter(history, word) for word in seen)
-        automaton.arcs[history] = {word: math.log10(p) for word, p in seen.items()}
-        automaton.fallback[history] = math.log10(max(left, 1e-9) / max(below, 1e-9))
-    return automaton
+        backed_off = sum(10 ** _probability(model, below, word, unigram) for word in seen)
+        model.arcs.append({word: (math.log10(p), longest((*history, word))) for word, p in seen.items()})
+        model.weights.append(math.log10(max(1 - sum(seen.values()), 1e-9) / max(1 - backed_off, 1e-9)))
+        model.shorter.append(below)
+    return model
+
+
+def _probability(model: BackoffAutomaton, state: int, word: bytes, unigram: dict[bytes, float]) -> float:
+    """Log10 probability of a frequent word after the history of a state."""
+    weight = 0.0
+    while state >= 0:
+        if word in model.arcs[state]:
+            return weight + model.arcs[state][word][0]
+        weight += model.weights[state]
+        state = model.shorter[state]
+    return weight + math.log10(unigram[word])
 
 
 def _counted(rows: Iterator[Counter]) -> Iterator[tuple]:
@@ -151,7 +167,7 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, batch_
     kept = _count_ngrams(training, frozenset(frequent), order).where(F.col("n") >= max(2, total * NGRAM_SHARE))
     ngrams = {tuple(bytes(ngram).split(b" ")): n for ngram, n in kept.collect()} | {(t,): n for t, n in frequent.items()}
     scale = max(total, 1)
-    automaton = build_automaton(ngrams, {t: (n - DISCOUNT) / scale for t, n in frequent.items()}, order)
+    automaton = build_automaton(ngrams, {t: (n - DISCOUNT) / scale for t, n in frequent.items()})
     unknown = math.log10(max(DISCOUNT * kinds, 1) / scale) if total else 0.0
     base = math.log10(total + kinds + 1)
 
@@ -160,27 +176,28 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, batch_
     texts = docs.select("doc_id", "text", batch.alias("batch")).repartition("batch")
 
     def vocabulary(rows: Iterator[tuple]) -> Iterator[tuple]:
-        held: set = set()
+        held: dict[int, set[bytes]] = defaultdict(set)
         for number, text in rows:
-            held.update((number, word) for word in split_words(text, lower=True))
-            held.add((number, END))
-            if len(held) > _HELD:
-                yield from held
-                held.clear()
-        yield from held
+            words = held[number]
+            words.update(split_words(text, lower=True), (END,))
+            if len(words) > _HELD:
+                yield from zip(repeat(number), words)
+                words.clear()
+        for number, words in held.items():
+            yield from zip(repeat(number), words)
 
     needed = map_rows(texts.select("batch", "text"), vocabulary, "batch long, token binary").join(counts, "token")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        known = dict(zip(right["token"].to_pylist(), right["n"].to_pylist()))
-        root = {token: math.log10((n - DISCOUNT) / scale) for token, n in known.items()}
-        plain = {token: math.log10(n + 1) for token, n in known.items()}
+        tokens, n = right["token"].to_pylist(), right["n"].to_numpy()
+        root = dict(zip(tokens, np.log10((n - DISCOUNT) / scale).tolist()))
+        plain = dict(zip(tokens, np.log10(n + 1.0).tolist()))
         rows = []
         for doc_id, text in zip(left["doc_id"].to_pylist(), left["text"].to_pylist()):
-            words = split_words(text, lower=True)
-            found = [plain[word] for word in (*words, END) if word in plain]
-            n = len(words) + 1
-            rows.append((doc_id, n, len(found), total, sum(found) - n * base, automaton.score(words, root, unknown)))
+            words = [*split_words(text, lower=True), END]
+            found = [value for value in map(plain.get, words) if value is not None]
+            likelihood = automaton.score(words, root, unknown)
+            rows.append((doc_id, len(words), len(found), total, sum(found) - len(words) * base, likelihood))
         columns = list(zip(*rows)) or [()] * 6
         names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         kinds_of = [pa.int64()] * 4 + [pa.float64()] * 2
