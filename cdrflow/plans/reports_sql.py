@@ -21,9 +21,9 @@ REVENUE_BY_PLAN_PRODUCT_SQL = rated_query(
 FROM rated GROUP BY rate_plan_id, product_code"""
 )
 REVENUE_BY_REGION_SQL = rated_query(
-    f"""SELECT lower(regexp_replace(nfc_normalize(region), '^[\s\v\pZ]+|[\s\v\pZ]+$', '', 'g')) AS region, count(DISTINCT customer_id) AS customers,
+    f"""SELECT lower(regexp_replace(nfc_normalize(region), '^[\\s\\v\\pZ]+|[\\s\\v\\pZ]+$', '', 'g')) AS region, count(DISTINCT customer_id) AS customers,
   count(*) AS records, coalesce({exact_sum_sql('cost')}, CAST(0 AS DOUBLE)) AS revenue
-FROM rated GROUP BY lower(regexp_replace(nfc_normalize(region), '^[\s\v\pZ]+|[\s\v\pZ]+$', '', 'g'))"""
+FROM rated GROUP BY lower(regexp_replace(nfc_normalize(region), '^[\\s\\v\\pZ]+|[\\s\\v\\pZ]+$', '', 'g'))"""
 )
 DAILY_SERVICE_USAGE_SQL = rated_query(
     f"""SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS usage_date, record_type, count(*) AS records,
