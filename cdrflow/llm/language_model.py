@@ -1,211 +1,197 @@
-"""Scoring texts with an n-gram model kept as a weighted backoff automaton."""
+"""Scoring texts with an n-gram model kept as a weighted backoff automaton.
+
+The model has every n-gram of the texts that it learns from, so it grows with
+the corpus and is never in one place.  Texts are grouped into batches.  A batch
+asks for its own n-grams, which are counted over all batches, and builds the
+part of the automaton that its texts can reach.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdrflow.llm.batches import map_rows
-from cdrflow.llm.words import split_words
-from cdrflow.workspace import materialize
+from cdrflow.llm.words import mix, word_hashes
 
-# The token after the last word of a text; words are never empty.
-END = b""
 ORDER = 3
 DISCOUNT = 0.5
-# Words of at least this share of all tokens take part in longer n-grams, and
-# n-grams of at least the second share are kept.  So there are at most 5,000
-# such words and 500,000 such n-grams of each length, whatever the corpus.
-FREQUENT_SHARE = 2e-4
-NGRAM_SHARE = 2e-6
-# Text that is scored together with the counts of its words.
-BATCH_BYTES = 24_000_000
-_HELD = 400_000
+# How many words after a history the shorter history's prediction is worth.
+STRENGTH = 200.0
+# Text whose n-grams are looked up together.
+BATCH_BYTES = 16_000_000
+# The token after the last word of a text.
+END = np.uint64(1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_NO_ARC = 1.0
 
 
-@dataclass
-class BackoffAutomaton:
-    """Numbered states, each a history of frequent words; -1 is the empty history.
+def tokens(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, and the end."""
+    return np.append(word_hashes(text), END)
+
+
+def ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, a 64-bit key of the n-gram that starts at each word."""
+    keys = [words]
+    while len(keys) < order:
+        keys.append(mix(mix(keys[-1][:-1] + np.uint64(len(keys))) * _STEP + words[len(keys) :]))
+    return keys
+
 
-    ``arcs[state]`` has, for each word seen after the history, its log10
-    probability and the next state.  For any other word, ``weights[state]`` is
-    added on the way to ``shorter[state]``, the history without its first
-    word.  The probabilities after the empty history come with each batch of
-    texts; ``starts`` has the states that they lead to.
+class BackoffAutomaton:
+    """States are the n-grams seen in training that are shorter than ``order``.
+
+    After a history, each word that was seen there has an arc with its log10
+    probability, which leads to the state of the longest n-gram read.  For any
+    other word, the failure arc leads to the history without its first word
+    and adds a weight.  A word counts ``n`` times after a history of ``h``
+    words with the probability (n + STRENGTH * p) / (h + STRENGTH), where p is
+    its probability after the shorter history.
     """
 
-    starts: dict[bytes, int]
-    arcs: list[dict[bytes, tuple[float, int]]]
-    weights: list[float]
-    shorter: list[int]
-
-    def score(self, words: list[bytes], root: dict[bytes, float], unknown: float) -> float:
-        """Sum of the words' log10 probabilities, in one pass from left to right."""
-        arcs, weights, shorter, start = self.arcs, self.weights, self.shorter, self.starts.get
-        total, state = 0.0, -1
-        for word in words:
-            while state >= 0:
-                arc = arcs[state].get(word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += weights[state]
-                state = shorter[state]
-            else:
-                total += root.get(word, unknown)
-                state = start(word, -1)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int, total: int, kinds: int):
+        self.keys, self.counts, self.order, self.scale = keys, counts, order, max(total, 1)
+        # All unseen words share one place in the vocabulary.
+        self.unknown = DISCOUNT * kinds / self.scale if total else 1.0
+
+    def count(self, words: np.ndarray) -> list[np.ndarray]:
+        """How often training has the n-grams of each length that start at each word."""
+        return [self.counts[np.searchsorted(self.keys, keys)] for keys in ngrams(words, self.order)]
+
+    def _arcs(self, counts: list[np.ndarray]) -> tuple[list[list[float]], list[list[float]]]:
+        """For each length of a history, the arcs and failure weights at each word."""
+        seen = counts[0]
+        p = np.where(seen > 0, (seen - DISCOUNT) / self.scale, self.unknown)
+        arcs, failures = [np.log10(p).tolist()], [[0.0] * len(p)]
+        for length in range(1, self.order):
+            history, n = counts[length - 1][:-1] + STRENGTH, counts[length]
+            p[length:] = (n + STRENGTH * p[length:]) / history
+            none = [_NO_ARC] * min(length, len(p))
+            arcs.append(none + np.where(n > 0, np.log10(p[length:]), _NO_ARC).tolist())
+            failures.append(none + np.log10(STRENGTH / history).tolist())
+        return arcs, failures
+
+    def score(self, counts: list[np.ndarray]) -> float:
+        """Sum of a text's log10 probabilities, in one pass from left to right."""
+        total, state, longest = 0.0, 0, self.order - 1
+        arcs, failures = self._arcs(counts)
+        for arc, failure in zip(zip(*arcs), zip(*failures)):
+            while arc[state] == _NO_ARC:
+                total += failure[state]
+                state -= 1
+            total += arc[state]
+            if state < longest:
+                state += 1
         return total
 
 
-def build_automaton(ngrams: dict[tuple, int], unigram: dict[bytes, float]) -> BackoffAutomaton:
-    """Absolute discounting; what a history's own followers leave over goes to the shorter history.
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers take few bytes: equal bytes of all numbers lie together and are compressed."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
-    ``ngrams`` holds the counts of all kept runs of two words and more, and of
-    every single word in them; ``unigram`` the words' own probabilities.
-    """
-    followers: dict[tuple, dict[bytes, int]] = {}
-    for ngram, n in ngrams.items():
-        if len(ngram) > 1 and ngram[:-1] in ngrams:
-            followers.setdefault(ngram[:-1], {})[ngram[-1]] = n
-    histories = sorted(followers, key=lambda history: (len(history), history))
-    numbers = {history: i for i, history in enumerate(histories)}
-
-    def longest(history: tuple) -> int:
-        while history and history not in numbers:
-            history = history[1:]
-        return numbers.get(history, -1)
-
-    model = BackoffAutomaton({h[0]: i for h, i in numbers.items() if len(h) == 1}, [], [], [])
-    for history in histories:
-        below = longest(history[1:])
-        seen = {word: (n - DISCOUNT) / ngrams[history] for word, n in followers[history].items()}
-        backed_off = sum(10 ** _probability(model, below, word, unigram) for word in seen)
-        model.arcs.append({word: (math.log10(p), longest((*history, word))) for word, p in seen.items()})
-        model.weights.append(math.log10(max(1 - sum(seen.values()), 1e-9) / max(1 - backed_off, 1e-9)))
-        model.shorter.append(below)
-    return model
-
-
-def _probability(model: BackoffAutomaton, state: int, word: bytes, unigram: dict[bytes, float]) -> float:
-    """Log10 probability of a frequent word after the history of a state."""
-    weight = 0.0
-    while state >= 0:
-        if word in model.arcs[state]:
-            return weight + model.arcs[state][word][0]
-        weight += model.weights[state]
-        state = model.shorter[state]
-    return weight + math.log10(unigram[word])
-
-
-def _counted(rows: Iterator[Counter]) -> Iterator[tuple]:
-    """Add up counters and pass them on whenever they hold many entries."""
-    total: Counter = Counter()
-    for counts in rows:
-        total.update(counts)
-        if len(total) > _HELD:
-            yield from total.items()
-            total.clear()
-    yield from total.items()
-
-
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token, n`` over all texts: lower-cased (A-Z) words, and one empty token for each text's end."""
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _counted((*split_words(text, lower=True), END) for (text,) in rows)
-
-    return map_rows(docs.select("text"), run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
-def _count_ngrams(docs: DataFrame, frequent: frozenset[bytes], order: int) -> DataFrame:
-    """``ngram`` (its words joined by spaces), ``n`` for runs of 2 to ``order`` frequent words."""
-
-    def ngrams(text: str | None) -> Iterator[bytes]:
-        run: list[bytes] = []
-        for word in (*split_words(text, lower=True), END):
-            if word not in frequent:
-                run = []
-                continue
-            run = [*run[1 - order :], word]
-            for i in range(len(run) - 1):
-                yield b" ".join(run[i:])
-
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _counted(ngrams(text) for (text,) in rows)
-
-    return map_rows(docs.select("text"), count, "ngram binary, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Log10 probabilities of whole texts under a model of the ``training`` texts.
+
+def _totals(texts: DataFrame) -> tuple[int, int]:
+    """Number of tokens and of different tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.empty(0, np.uint64)], 0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held.append(tokens(text))
+                size += len(held[-1])
+            if size > 4_000_000:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    words = texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return tuple(x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
+
+
+def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Log10 probabilities of whole texts under a model of the rows for which ``learned`` is true.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` is the add-one unigram estimate, ``score`` the backoff
     model's.  Both give all unseen words one place in the vocabulary.
 
-    Counts cover all training texts.  The vocabulary grows with the corpus and
-    is never sent whole: documents are grouped into batches, and each batch
-    meets the counts of its own words.  Only the longer n-grams of frequent
-    words, which are few by their definition, go to every task.
-
     A null text counts as empty and has the end token only; null and repeated
     ``doc_id`` are scored like any other row.  Without training texts every
     token is unknown.
     """
-    counts = materialize(count_tokens(training), "word-counts")
-    total, kinds = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    frequent = {bytes(t): n for t, n in counts.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).collect()}
-    kept = _count_ngrams(training, frozenset(frequent), order).where(F.col("n") >= max(2, total * NGRAM_SHARE))
-    ngrams = {tuple(bytes(ngram).split(b" ")): n for ngram, n in kept.collect()} | {(t,): n for t, n in frequent.items()}
-    scale = max(total, 1)
-    automaton = build_automaton(ngrams, {t: (n - DISCOUNT) / scale for t, n in frequent.items()})
-    unknown = math.log10(max(DISCOUNT * kinds, 1) / scale) if total else 0.0
+    rows = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    total, kinds = _totals(rows.where("learned"))
     base = math.log10(total + kinds + 1)
-
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, -(-size // batch_bytes))))
-    texts = docs.select("doc_id", "text", batch.alias("batch")).repartition("batch")
-
-    def vocabulary(rows: Iterator[tuple]) -> Iterator[tuple]:
-        held: dict[int, set[bytes]] = defaultdict(set)
-        for number, text in rows:
-            words = held[number]
-            words.update(split_words(text, lower=True), (END,))
-            if len(words) > _HELD:
-                yield from zip(repeat(number), words)
-                words.clear()
-        for number, words in held.items():
-            yield from zip(repeat(number), words)
-
-    needed = map_rows(texts.select("batch", "text"), vocabulary, "batch long, token binary").join(counts, "token")
+    n_batches = max(1, -(-size // batch_bytes))
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches))
+    texts = rows.withColumn("batch", batch).repartition("batch")
+
+    def ask(table: pa.Table) -> pa.Table:
+        """The n-grams of a batch with their counts in it, cut into parts by their keys."""
+        kept: dict[bool, list[np.ndarray]] = {True: [np.empty(0, np.uint64)], False: []}
+        for text, known in zip(table["text"].to_pylist(), table["learned"].to_pylist()):
+            kept[known] += ngrams(tokens(text), order)
+        own, n = np.unique(np.concatenate(kept[True]), return_counts=True)
+        keys = np.unique(np.concatenate([own, *kept[False]]))
+        counts = np.zeros(len(keys), np.uint64)
+        counts[np.searchsorted(keys, own)] = n
+        part = ((keys >> np.uint64(32)) * np.uint64(n_batches) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        return pa.table({
+            "batch": pa.array([table["batch"][0].as_py()] * len(starts), pa.int64()),
+            "part": pa.array(part[starts]),
+            "keys": pa.array([_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, starts[1:])], pa.binary()),
+            "counts": pa.array([_packed(x) for x in np.split(counts, starts[1:])], pa.binary()),
+        })
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """For each batch, the counts over all batches of the n-grams that it asked for, in their order."""
+        keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in table["keys"].to_pylist()]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])).astype(np.uint64)
+        answers = np.split(totals[at], np.cumsum([len(x) for x in keys])[:-1])
+        counts = pa.array([_packed(x) for x in answers], pa.binary())
+        return pa.table({"batch": table["batch"], "part": table["part"], "counts": counts})
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        tokens, n = right["token"].to_pylist(), right["n"].to_numpy()
-        root = dict(zip(tokens, np.log10((n - DISCOUNT) / scale).tolist()))
-        plain = dict(zip(tokens, np.log10(n + 1.0).tolist()))
-        rows = []
-        for doc_id, text in zip(left["doc_id"].to_pylist(), left["text"].to_pylist()):
-            words = [*split_words(text, lower=True), END]
-            found = [value for value in map(plain.get, words) if value is not None]
-            likelihood = automaton.score(words, root, unknown)
-            rows.append((doc_id, len(words), len(found), total, sum(found) - len(words) * base, likelihood))
-        columns = list(zip(*rows)) or [()] * 6
-        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        kinds_of = [pa.int64()] * 4 + [pa.float64()] * 2
-        return pa.table({name: pa.array(values, kind) for name, values, kind in zip(names, columns, kinds_of)})
-
+        words = [tokens(text) for text in left["text"].to_pylist()]
+        keys = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for w in words for x in ngrams(w, order))]))
+        answers = right.sort_by("part")["counts"].to_pylist()
+        counts = np.concatenate([np.empty(0), *map(_unpacked, answers)])
+        model = BackoffAutomaton(keys, counts, order, total, kinds)
+        scored = []
+        for found in map(model.count, words):
+            seen, n = found[0], len(found[0])
+            plain = float(np.log10(seen + 1).sum()) - n * base
+            scored.append((n, int((seen > 0).sum()), total, plain, model.score(found)))
+        columns = list(zip(*scored)) or [()] * 5
+        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        kinds_of = [pa.int64()] * 3 + [pa.float64()] * 2
+        arrays = {name: pa.array(values, kind) for name, values, kind in zip(names, columns, kinds_of)}
+        return pa.table({"doc_id": left["doc_id"].cast(pa.int64()), **arrays})
+
+    asked = texts.groupBy("batch").applyInArrow(ask, "batch long, part long, keys binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(add_up, "batch long, part long, counts binary")
     return (
         texts.groupBy("batch")
-        .cogroup(needed.select("batch", "token", "n").groupBy("batch"))
+        .cogroup(answered.groupBy("batch"))
         .applyInArrow(
             score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
         )

@@ -76,7 +76,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under an n-gram model learned from six sevenths of the documents."""
     docs = read(spark, tables_dir, "documents")
-    scored = language_model.score_texts(docs, docs.where(fold(7) != 2))
+    scored = language_model.score_texts(docs, fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), *scored.columns[1:])
 
 

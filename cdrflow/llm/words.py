@@ -15,6 +15,8 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # One random 64-bit value for each byte value.
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+# A-Z in lower case, white space as a space.
+_LOWER_SPACED = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -43,8 +45,12 @@ def _block_hashes(words: list[bytes], width: int) -> np.ndarray:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
     first, last = starts[: len(words) - width + 1], ends[width - 1 :]
-    hashes = (sums[last] - sums[first]) * _power_table(_INVERSE, len(data))[first]
-    hashes ^= hashes >> np.uint64(31)
+    return mix((sums[last] - sums[first]) * _power_table(_INVERSE, len(data))[first])
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Spread the differences between hashes over all their bits."""
+    hashes = hashes ^ (hashes >> np.uint64(31))
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
 
@@ -60,6 +66,23 @@ def run_hashes(words: list[bytes], width: int) -> np.ndarray:
     return np.concatenate([_block_hashes(words[a:b], width) for a, b in _blocks(words, width)])
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of every word of a text in order, without making the words; A-Z count as a-z."""
+    data = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER_SPACED)
+    found, start = [np.empty(0, np.uint64)], 0
+    while start < len(data):
+        end = data.find(b" ", start + BLOCK_BYTES)
+        end = len(data) if end < 0 else end
+        block = np.frombuffer(data, np.uint8, end - start, start)
+        edges = np.flatnonzero(np.diff(block != 32, prepend=False, append=False))
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * _power_table(_BASE, len(block)), out=sums[1:])
+        first, last = edges[::2], edges[1::2]
+        found.append(mix((sums[last] - sums[first]) * _power_table(_INVERSE, len(block))[first]))
+        start = end
+    return np.concatenate(found)
+
+
 def _blocks(words: list[bytes], width: int) -> Iterator[tuple[int, int]]:
     """Slices of about BLOCK_BYTES that overlap so that each run lies in exactly one."""
     start, size = 0, 0

@@ -1,48 +1,78 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cdrflow.llm import language_model as lm
 
 TEXTS = ["a b a b c a a b", "a b c c a b", None, "", "C a  b\tb"]
 
 
+def words_of(text):
+    return [*(text or "").lower().split(), ""]
+
+
+def plain_probability(counts, total, kinds, history, word):
+    """Log10 probability of a word after a history, straight from the counts of word tuples."""
+    n = counts[(word,)]
+    p = (n - lm.DISCOUNT) / total if n else lm.DISCOUNT * kinds / total
+    for length in range(1, len(history) + 1):
+        before = tuple(history[-length:])
+        p = (counts[(*before, word)] + lm.STRENGTH * p) / (counts[before] + lm.STRENGTH)
+    return math.log10(p)
+
+
+def ngram_counts(texts):
+    return Counter(tuple(w[i : i + n]) for w in map(words_of, texts) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+
+
 def test_the_probabilities_after_every_history_sum_to_one():
-    words = [[*(text or "").lower().split(), ""] for text in TEXTS]
-    tokens = [[word.encode() for word in text] for text in words]
-    counts = Counter(word for text in tokens for word in text)
-    total = sum(counts.values())
-    unigram = {word: (n - lm.DISCOUNT) / total for word, n in counts.items()}
-    ngrams = Counter(tuple(t[i : i + n]) for t in tokens for n in (1, 2, 3) for i in range(len(t) - n + 1))
-    model = lm.build_automaton(dict(ngrams), unigram)
-    unknown = lm.DISCOUNT * len(counts) / total
-    root = {word: math.log10(p) for word, p in unigram.items()}
-    assert sum(unigram.values()) + unknown == pytest.approx(1)
-    for history in ([], [b"a"], [b"a", b"b"], [b"c", b"c"], [b"b", b"new"]):
-        before = model.score(history, root, math.log10(unknown))
-        after = [model.score([*history, w], root, math.log10(unknown)) - before for w in (*counts, b"new")]
-        assert sum(10**p for p in after) == pytest.approx(1)
-
-
-def test_scores_and_counts_of_small_texts(spark):
-    docs = spark.createDataFrame(list(enumerate([*TEXTS, "a zz"])) + [(None, "a")], "doc_id long, text string")
-    training = docs.where("doc_id < 5")
-    rows = {row.doc_id: row for row in lm.score_texts(docs, training, batch_bytes=10).collect()}
-    counts = Counter(w for text in TEXTS for w in [*(text or "").lower().split(), ""])
-    total, kinds = sum(counts.values()), len(counts)
-    assert len(rows) == 7
+    counts = ngram_counts(TEXTS)
+    single = {key[0]: n for key, n in counts.items() if len(key) == 1}
+    total, kinds = sum(single.values()), len(single)
+    for history in ([], ["a"], ["a", "b"], ["c", "c"], ["b", "new"]):
+        after = [10 ** plain_probability(counts, total, kinds, history, w) for w in (*single, "new")]
+        assert sum(after) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("batch_bytes", [10, 1000])
+def test_scores_and_counts_of_small_texts(spark, batch_bytes):
+    docs = spark.createDataFrame(list(enumerate([*TEXTS, "a zz", "b new a b c"])) + [(None, "a")], "doc_id long, text string")
+    rows = {row.doc_id: row for row in lm.score_texts(docs, F.col("doc_id") < 5, batch_bytes=batch_bytes).collect()}
+    counts = ngram_counts(TEXTS)
+    single = {key[0]: n for key, n in counts.items() if len(key) == 1}
+    total, kinds = sum(single.values()), len(single)
+    assert len(rows) == 8
     for doc_id, text in docs.collect():
-        words = [*(text or "").lower().split(), ""]
+        words = words_of(text)
         row = rows[doc_id]
         assert (row.n_tokens, row.train_tokens) == (len(words), total)
-        assert row.n_known == sum(word in counts for word in words)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + kinds + 1)) for w in words))
-        assert row.score < 0
+        assert row.n_known == sum(word in single for word in words)
+        assert row.base_score == pytest.approx(sum(math.log10((single.get(w, 0) + 1) / (total + kinds + 1)) for w in words))
+        expected = sum(plain_probability(counts, total, kinds, words[max(0, i - 2) : i], w) for i, w in enumerate(words))
+        assert row.score == pytest.approx(expected)
 
 
 def test_no_training_texts_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    row = lm.score_texts(docs, docs.where("false")).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
-    assert lm.score_texts(docs.where("false"), docs).count() == 0
+    row = lm.score_texts(docs, F.lit(False)).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+    assert lm.score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_words_are_hashed_alike_wherever_they_lie():
+    text = "Ab\x0bc d  ab é\n" * 3
+    hashes = lm.word_hashes(text)
+    words = text.encode().lower().split()
+    assert len(hashes) == len(words) == 12
+    assert len(np.unique(hashes)) == len(set(words))
+    assert (hashes[:4] == hashes[4:8]).all()
+
+
+def test_the_model_predicts_unseen_texts_better_than_single_words(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = lm.score_texts(docs, ~held_out).where(held_out).agg(F.sum("score"), F.sum("base_score")).first()
+    assert scores[0] > scores[1]
