@@ -28,7 +28,6 @@ BATCH_BYTES = 16_000_000
 # The token after the last word of a text.
 END = np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_NO_ARC = 1.0
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -36,59 +35,38 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length up to ``order``, a 64-bit key of the n-gram that starts at each word."""
-    keys = [words]
-    while len(keys) < order:
-        keys.append(mix(mix(keys[-1][:-1] + np.uint64(len(keys))) * _STEP + words[len(keys) :]))
-    return keys
+def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, a 64-bit key of the n-gram that starts at each word.
 
-
-class BackoffAutomaton:
-    """States are the n-grams seen in training that are shorter than ``order``.
-
-    After a history, each word that was seen there has an arc with its log10
-    probability, which leads to the state of the longest n-gram read.  For any
-    other word, the failure arc leads to the history without its first word
-    and adds a weight.  A word counts ``n`` times after a history of ``h``
-    words with the probability (n + STRENGTH * p) / (h + STRENGTH), where p is
-    its probability after the shorter history.
+    Texts lie one after the other; the second array tells which n-grams stay within one.
     """
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int, total: int, kinds: int):
-        self.keys, self.counts, self.order, self.scale = keys, counts, order, max(total, 1)
-        # All unseen words share one place in the vocabulary.
-        self.unknown = DISCOUNT * kinds / self.scale if total else 1.0
-
-    def count(self, words: np.ndarray) -> list[np.ndarray]:
-        """How often training has the n-grams of each length that start at each word."""
-        return [self.counts[np.searchsorted(self.keys, keys)] for keys in ngrams(words, self.order)]
-
-    def _arcs(self, counts: list[np.ndarray]) -> tuple[list[list[float]], list[list[float]]]:
-        """For each length of a history, the arcs and failure weights at each word."""
-        seen = counts[0]
-        p = np.where(seen > 0, (seen - DISCOUNT) / self.scale, self.unknown)
-        arcs, failures = [np.log10(p).tolist()], [[0.0] * len(p)]
-        for length in range(1, self.order):
-            history, n = counts[length - 1][:-1] + STRENGTH, counts[length]
-            p[length:] = (n + STRENGTH * p[length:]) / history
-            none = [_NO_ARC] * min(length, len(p))
-            arcs.append(none + np.where(n > 0, np.log10(p[length:]), _NO_ARC).tolist())
-            failures.append(none + np.log10(STRENGTH / history).tolist())
-        return arcs, failures
-
-    def score(self, counts: list[np.ndarray]) -> float:
-        """Sum of a text's log10 probabilities, in one pass from left to right."""
-        total, state, longest = 0.0, 0, self.order - 1
-        arcs, failures = self._arcs(counts)
-        for arc, failure in zip(zip(*arcs), zip(*failures)):
-            while arc[state] == _NO_ARC:
-                total += failure[state]
-                state -= 1
-            total += arc[state]
-            if state < longest:
-                state += 1
-        return total
+    keys, inside = words, np.ones(len(words), bool)
+    yield keys, inside
+    for length in range(1, order):
+        inside = inside[:-1] & (words[length - 1 : -1] != END)
+        keys = mix(mix(keys[:-1] + np.uint64(length)) * _STEP + words[length:])
+        yield keys, inside
+
+
+def traverse(counts: list[np.ndarray], inside: list[np.ndarray], total: int, kinds: int) -> np.ndarray:
+    """Log10 probability that the automaton adds at each word.
+
+    States are the n-grams seen in training that are shorter than the longest.
+    A word seen ``n`` times after a history of ``h`` words has an arc with the
+    probability (n + STRENGTH * p) / (h + STRENGTH), where p is its probability
+    after the history without its first word.  For any other word, the failure
+    arc leads to that shorter history with the weight STRENGTH / (h + STRENGTH).
+
+    All parts of a seen n-gram are seen as well, so the state after a word is
+    the longest seen n-gram that ends there.  It needs no loop over the words:
+    all of them take their arcs from the shortest history to the longest.
+    """
+    # All unseen words share one place in the vocabulary.
+    p = np.where(counts[0] > 0, (counts[0] - DISCOUNT) / max(total, 1), DISCOUNT * kinds / total if total else 1.0)
+    for length in range(1, len(counts)):
+        n, history = counts[length], counts[length - 1][:-1]
+        p[length:] = np.where(inside[length], (n + STRENGTH * p[length:]) / (history + STRENGTH), p[length:])
+    return np.log10(p)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -144,22 +122,24 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
     texts = rows.withColumn("batch", batch).repartition("batch")
 
     def ask(table: pa.Table) -> pa.Table:
-        """The n-grams of a batch with their counts in it, cut into parts by their keys."""
-        kept: dict[bool, list[np.ndarray]] = {True: [np.empty(0, np.uint64)], False: []}
-        for text, known in zip(table["text"].to_pylist(), table["learned"].to_pylist()):
-            kept[known] += ngrams(tokens(text), order)
-        own, n = np.unique(np.concatenate(kept[True]), return_counts=True)
-        keys = np.unique(np.concatenate([own, *kept[False]]))
-        counts = np.zeros(len(keys), np.uint64)
-        counts[np.searchsorted(keys, own)] = n
-        part = ((keys >> np.uint64(32)) * np.uint64(n_batches) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        return pa.table({
-            "batch": pa.array([table["batch"][0].as_py()] * len(starts), pa.int64()),
-            "part": pa.array(part[starts]),
-            "keys": pa.array([_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, starts[1:])], pa.binary()),
-            "counts": pa.array([_packed(x) for x in np.split(counts, starts[1:])], pa.binary()),
-        })
+        """The n-grams of a batch with their counts in it, cut into parts by length and key."""
+        found = [tokens(text) for text in table["text"].to_pylist()]
+        learning = np.repeat(table["learned"].to_numpy(), [len(words) for words in found])
+        rows = []
+        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order)):
+            known = learning[: len(keys)]
+            own, n = np.unique(keys[inside & known], return_counts=True)
+            keys = np.unique(np.concatenate([own, keys[inside & ~known]]))
+            counts = np.zeros(len(keys), np.uint64)
+            counts[np.searchsorted(keys, own)] = n
+            part = ((keys >> np.uint64(32)) * np.uint64(n_batches) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for i, x, y in zip(starts, np.split(keys, starts[1:]), np.split(counts, starts[1:])):
+                rows.append((length * n_batches + int(part[i]), _packed(np.diff(x, prepend=np.uint64(0))), _packed(y)))
+        parts, keys, counts = zip(*rows)
+        batch = pa.array([table["batch"][0].as_py()] * len(rows), pa.int64())
+        blobs = {"keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())}
+        return pa.table({"batch": batch, "part": pa.array(parts, pa.int64()), **blobs})
 
     def add_up(table: pa.Table) -> pa.Table:
         """For each batch, the counts over all batches of the n-grams that it asked for, in their order."""
@@ -171,21 +151,27 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
         return pa.table({"batch": table["batch"], "part": table["part"], "counts": counts})
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        words = [tokens(text) for text in left["text"].to_pylist()]
-        keys = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for w in words for x in ngrams(w, order))]))
-        answers = right.sort_by("part")["counts"].to_pylist()
-        counts = np.concatenate([np.empty(0), *map(_unpacked, answers)])
-        model = BackoffAutomaton(keys, counts, order, total, kinds)
-        scored = []
-        for found in map(model.count, words):
-            seen, n = found[0], len(found[0])
-            plain = float(np.log10(seen + 1).sum()) - n * base
-            scored.append((n, int((seen > 0).sum()), total, plain, model.score(found)))
-        columns = list(zip(*scored)) or [()] * 5
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        kinds_of = [pa.int64()] * 3 + [pa.float64()] * 2
-        arrays = {name: pa.array(values, kind) for name, values, kind in zip(names, columns, kinds_of)}
-        return pa.table({"doc_id": left["doc_id"].cast(pa.int64()), **arrays})
+        found = [tokens(text) for text in left["text"].to_pylist()]
+        sizes = np.array([len(words) for words in found])
+        answers = right.sort_by("part")
+        lengths = answers["part"].to_numpy() // n_batches
+        counts, within = [], []
+        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order)):
+            _, at = np.unique(keys[inside], return_inverse=True)
+            totals = [_unpacked(x) for x in answers["counts"].filter(pa.array(lengths == length)).to_pylist()]
+            counts.append(np.zeros(len(keys)))
+            if totals:
+                counts[-1][inside] = np.concatenate(totals)[at]
+            within.append(inside)
+        starts = np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": left["doc_id"].cast(pa.int64()),
+            "n_tokens": pa.array(sizes, pa.int64()),
+            "n_known": pa.array(np.add.reduceat(counts[0] > 0, starts, dtype=np.int64)),
+            "train_tokens": pa.array([total] * len(sizes), pa.int64()),
+            "base_score": pa.array(np.add.reduceat(np.log10(counts[0] + 1), starts) - sizes * base),
+            "score": pa.array(np.add.reduceat(traverse(counts, within, total, kinds), starts)),
+        })
 
     asked = texts.groupBy("batch").applyInArrow(ask, "batch long, part long, keys binary, counts binary")
     answered = asked.groupBy("part").applyInArrow(add_up, "batch long, part long, counts binary")
