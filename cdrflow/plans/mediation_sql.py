@@ -208,3 +208,17 @@ SELECT msg_offset, record_ID, record_type, reason FROM (
     END AS reason
   FROM decoded
 ) WHERE reason IS NOT NULL"""
+
+_FIELDS_OF_SERVICES = {
+    "voice": ("caller_id", "callee_id", "duration_sec"),
+    "sms": ("sender_id", "receiver_id"),
+    "data": ("user_id", "data_volume_mb", "session_duration_sec"),
+}
+
+# Missing values of each service's own fields and of those that all services share.
+STREAM_NULL_STATISTICS_SQL = f"WITH routed AS MATERIALIZED ({ROUTE_BY_SERVICE_SQL}) " + " UNION ALL ".join(
+    f"SELECT record_type, '{field}' AS field, count(*) AS records, count(*) - count({field}) AS nulls "
+    f"FROM routed WHERE record_type = '{service}' GROUP BY record_type"
+    for service, own in _FIELDS_OF_SERVICES.items()
+    for field in ("record_ID", "cell_id", "technology", "product_code", *own)
+)

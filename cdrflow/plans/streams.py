@@ -8,12 +8,13 @@ fresh folders under the session's checkpoint directory unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdrflow import schemas
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import store
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
-from cdrflow.streaming import start_mediation_stream, start_publish_stream, start_quarantine_stream
+from cdrflow.streaming import monitoring, start_mediation_stream, start_publish_stream, start_quarantine_stream
 from cdrflow.workspace import new_folder, spread_target
 
 MESSAGE_TABLE = "cdr_messages.parquet"
@@ -97,3 +98,32 @@ def stream_mediation_quarantine(
     ).awaitTermination()
     columns = "msg_offset bigint, record_ID string, record_type string, reason string"
     return spark.read.schema(columns).parquet(out).select("msg_offset", "record_ID", "record_type", "reason")
+
+
+def stream_null_statistics(
+    spark: SparkSession, tables_dir: str, as_of=CYCLE_START, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Missing values per service and field of the fresh records in the stream, over all its micro-batches."""
+    out = new_folder(spark, "null-statistics")
+    messages = message_stream(spark, tables_dir, files_per_batch)
+    query = monitoring.start_null_statistics(messages, out, new_folder(spark, "null-checkpoint"), as_of, available_now=True)
+    query.awaitTermination()
+    reports = monitoring.read_reports(spark, out)
+    return reports.groupBy("record_type", "field").agg(F.sum("records").alias("records"), F.sum("nulls").alias("nulls"))
+
+
+def stream_service_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=CYCLE_START,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """The cleaned records of each service that were shown while the stream was mediated."""
+    out = new_folder(spark, "service-preview")
+    messages = message_stream(spark, tables_dir, files_per_batch)
+    query = monitoring.start_service_preview(
+        messages, out, new_folder(spark, "preview-checkpoint"), as_of, rules, available_now=True
+    )
+    query.awaitTermination()
+    return monitoring.read_reports(spark, out)
