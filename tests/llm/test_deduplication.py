@@ -112,3 +112,14 @@ def test_equal_rows_do_not_remove_each_other(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = substring_dedup.remove_repeats(table(spark, [(1, text), (1, text), (2, text)])).collect()
     assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, 30)]
+
+
+def test_every_row_of_a_repeated_id_is_returned_once(spark):
+    from cdrflow.llm import queries
+    from cdrflow.workspace import new_folder
+
+    folder = new_folder(spark, "tables")
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, ""), (5, "b"), (5, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = sorted((r.doc_id, r.keep_id, r.kept) for r in queries.duplicate_documents(spark, folder).collect())
+    assert found == [(1, 2, False), (1, 2, False), (2, 2, True), (3, 4, False), (4, 4, True), (5, 5, True), (5, 5, True)]
