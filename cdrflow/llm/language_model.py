@@ -25,6 +25,8 @@ DISCOUNT = 0.5
 STRENGTH = 200.0
 # Text whose n-grams are looked up together.
 BATCH_BYTES = 16_000_000
+# Of the n-grams that the texts do not have, at most one in 2 ** SPARE_BITS is taken for another one.
+SPARE_BITS = 16
 # The token after the last word of a text.
 END = np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -35,17 +37,25 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``order``, a 64-bit key of the n-gram that starts at each word.
+def key_bits(total: int) -> int:
+    """Bits that tell the n-grams of ``total`` tokens apart; a larger corpus takes longer keys."""
+    return min(64, max(32, total.bit_length() + SPARE_BITS))
 
-    Texts lie one after the other; the second array tells which n-grams stay within one.
+
+def ngrams(words: np.ndarray, order: int, bits: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, a key of the n-gram that starts at each word.
+
+    Keys are the first ``bits`` of a 64-bit hash, with zeros after them; single
+    words keep all 64.  Texts lie one after the other; the second array tells
+    which n-grams stay within one.
     """
     keys, inside = words, np.ones(len(words), bool)
     yield keys, inside
+    cut = np.uint64(64 - bits)
     for length in range(1, order):
         inside = inside[:-1] & (words[length - 1 : -1] != END)
         keys = mix(mix(keys[:-1] + np.uint64(length)) * _STEP + words[length:])
-        yield keys, inside
+        yield keys >> cut << cut, inside
 
 
 def traverse(counts: list[np.ndarray], inside: list[np.ndarray], total: int, kinds: int) -> np.ndarray:
@@ -70,8 +80,11 @@ def traverse(counts: list[np.ndarray], inside: list[np.ndarray], total: int, kin
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Small numbers take few bytes: equal bytes of all numbers lie together and are compressed."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Small numbers take few bytes: equal bytes of all numbers lie together, and each such plane is coded by itself."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    coder = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    blocks = [coder.compress(plane.tobytes()) + coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(blocks) + coder.flush()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -115,7 +128,7 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
     """
     rows = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     total, kinds = _totals(rows.where("learned"))
-    base = math.log10(total + kinds + 1)
+    base, bits = math.log10(total + kinds + 1), key_bits(total)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_batches = max(1, -(-size // batch_bytes))
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches))
@@ -126,7 +139,7 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
         found = [tokens(text) for text in table["text"].to_pylist()]
         learning = np.repeat(table["learned"].to_numpy(), [len(words) for words in found])
         rows = []
-        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order)):
+        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order, bits)):
             known = learning[: len(keys)]
             own, n = np.unique(keys[inside & known], return_counts=True)
             keys = np.unique(np.concatenate([own, keys[inside & ~known]]))
@@ -156,7 +169,7 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
         answers = right.sort_by("part")
         lengths = answers["part"].to_numpy() // n_batches
         counts, within = [], []
-        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order)):
+        for length, (keys, inside) in enumerate(ngrams(np.concatenate(found), order, bits)):
             _, at = np.unique(keys[inside], return_inverse=True)
             totals = [_unpacked(x) for x in answers["counts"].filter(pa.array(lengths == length)).to_pylist()]
             counts.append(np.zeros(len(keys)))

@@ -55,6 +55,16 @@ def test_scores_and_counts_of_small_texts(spark, batch_bytes):
         assert row.score == pytest.approx(expected)
 
 
+def test_counts_survive_packing_and_keys_grow_with_the_corpus():
+    values = np.array([0, 1, 255, 256, 1 << 40, (1 << 64) - 1] * 30_000, np.uint64)
+    for part in (values, values[:1], values[:0]):
+        assert (lm._unpacked(lm._packed(part)) == part).all()
+    assert [lm.key_bits(n) for n in (0, 1 << 29, 1 << 46, 1 << 60)] == [32, 46, 63, 64]
+    words = np.random.default_rng(1).integers(2, 1 << 63, 1000, np.uint64)
+    for (whole, _), (short, _) in zip(lm.ngrams(words, 3), lm.ngrams(words, 3, bits=40)):
+        assert len(set(short.tolist())) == len(whole)
+
+
 def test_no_training_texts_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = lm.score_texts(docs, F.lit(False)).first()
