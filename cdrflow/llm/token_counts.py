@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from heapq import merge
+from operator import itemgetter
 
 import ahocorasick
 import sentencepiece
@@ -31,7 +33,7 @@ class UnigramCounter:
     def __init__(self, pieces: dict[str, float]):
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
-            self.automaton.add_word(piece, (len(piece), score))
+            self.automaton.add_word(piece, (len(piece), score, 1))
         self.automaton.make_automaton()
         self.single = {piece for piece in pieces if len(piece) == 1}
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
@@ -41,22 +43,23 @@ class UnigramCounter:
         self.segments = re.compile("(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.counts: dict[str, int] = {}
 
+    def _unknown(self, segment: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """Characters that aren't pieces, in the form of the automaton's matches."""
+        for i, character in enumerate(segment):
+            if character not in self.single:
+                yield i, (1, self.unknown, len(character.encode("utf-8", "surrogatepass")))
+
     def _count(self, segment: str) -> int:
         best, pieces = [0.0] + [float("-inf")] * len(segment), [0] * (len(segment) + 1)
-        matches = iter(self.automaton.iter(segment))
-        end, found = next(matches, (len(segment), None))
-        for i, character in enumerate(segment):
-            choices = []
-            while end == i:
-                choices.append(found)
-                end, found = next(matches, (len(segment), None))
-            for size, score in sorted(choices, reverse=True):
-                total = best[i + 1 - size] + score
-                if total > best[i + 1]:
-                    best[i + 1], pieces[i + 1] = total, pieces[i + 1 - size] + 1
-            if character not in self.single and best[i] + self.unknown > best[i + 1]:
-                best[i + 1] = best[i] + self.unknown
-                pieces[i + 1] = pieces[i] + len(character.encode("utf-8", "surrogatepass"))
+        # The matches come by their ends, and of one end the longest first, so a later one must be better.
+        matches = self.automaton.iter(segment)
+        if not self.single.issuperset(segment):
+            matches = merge(matches, self._unknown(segment), key=itemgetter(0))
+        for end, (size, score, n) in matches:
+            end += 1
+            total = best[end - size] + score
+            if total > best[end]:
+                best[end], pieces[end] = total, pieces[end - size] + n
         return pieces[-1]
 
     def count(self, text: str | None) -> int:
