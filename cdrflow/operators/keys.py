@@ -33,20 +33,29 @@ def reference_key_check(eligible: DataFrame, catalog: DataFrame, tariffs: DataFr
     Columns: lookup ('subscriber', 'product', 'tariff'), key_value, occurrences.
     Null keys are ignored; a tariff pair with a null part is ignored too.
     """
-    return _repeats(eligible, "subscriber", "customer_id").unionByName(
-        repeated_lookup_keys(catalog, tariffs)
-    )
+    return repeated_subscribers(eligible).unionByName(repeated_lookup_keys(catalog, tariffs))
+
+
+def repeated_subscribers(eligible: DataFrame) -> DataFrame:
+    """Customer numbers with more than one eligible line."""
+    return _repeats(eligible, "subscriber", "customer_id")
+
+
+def repeated_products(catalog: DataFrame) -> DataFrame:
+    """Repeated keys of the product catalog."""
+    return _repeats(catalog, "product", "product_code")
 
 
 def repeated_lookup_keys(catalog: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Repeated keys of the product catalog and the tariffs only."""
-    return _repeats(catalog, "product", "product_code").unionByName(
+    return repeated_products(catalog).unionByName(
         _repeats(tariffs, "tariff", "rate_plan_id", "product_code")
     )
 
 
 def raise_on_repeats(found) -> None:
     """Raise DuplicateKeyError naming the (lookup, key, rows) triples given, if any."""
+    found = list(found)
     if found:
         listed = ", ".join(f"{lookup} {key!r} ({n} rows)" for lookup, key, n in found)
         raise DuplicateKeyError(f"repeated lookup keys, rating stopped: {listed}")

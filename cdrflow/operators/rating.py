@@ -24,7 +24,7 @@ from cdrflow.functions.aggregates import exact_mean
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import final_status, literal_status
 from cdrflow.operators import skew
-from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys
+from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys, repeated_subscribers
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.workspace import materialize
 
@@ -77,8 +77,8 @@ class Lookups:
     """The dimension tables rating needs, validated and ready to join."""
 
     profile: DataFrame  # customer_id, rate_plan_id, user_mean_mb, extra subscriber columns
-    catalog: DataFrame  # product_code, rate_type, unit, in_catalog
-    tariffs: DataFrame  # rate_plan_id, product_code, unit_price, free_units, tier_threshold, tier_price, in_tariff
+    catalog: DataFrame
+    tariffs: DataFrame
     heavy_customers: DataFrame  # customer_id and the number of tasks that its records are spread over
 
 
@@ -134,16 +134,8 @@ def prepare_lookups(
         raise_on_repeats(found)
     return Lookups(
         profile.where(F.col("lines").isNotNull()).select("customer_id", "rate_plan_id", "user_mean_mb", *extra),
-        catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog")),
-        tariffs.select(
-            "rate_plan_id",
-            "product_code",
-            "unit_price",
-            "free_units",
-            "tier_threshold",
-            "tier_price",
-            F.lit(True).alias("in_tariff"),
-        ),
+        catalog,
+        tariffs,
         skew.heavy_keys(profile, "customer_id", "records", rows_per_task),
     )
 
@@ -153,14 +145,38 @@ def join_subscribers(resolved: DataFrame, lookups: Lookups) -> DataFrame:
     return skew.salted_join(resolved, lookups.profile, "customer_id", lookups.heavy_customers, "inner")
 
 
-def join_catalog(df: DataFrame, lookups: Lookups) -> DataFrame:
+def attach_plan(
+    resolved: DataFrame,
+    subscribers: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    rows_per_task: int = skew.DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Keep records of eligible customers and attach their rate plan alone, for jobs that don't price them."""
+    eligible = eligible_subscribers(subscribers, rules)
+    raise_on_repeats(map(tuple, repeated_subscribers(eligible).limit(5).collect()))
+    records = resolved.groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
+    heavy = skew.heavy_keys(records, "customer_id", "records", rows_per_task)
+    return skew.salted_join(resolved, eligible, "customer_id", heavy, "inner")
+
+
+def join_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach rate_type and unit by exact product_code; no match leaves them null."""
-    return df.join(lookups.catalog, "product_code", "left")
+    products = catalog.select("product_code", "rate_type", "unit", F.lit(True).alias("in_catalog"))
+    return df.join(products, "product_code", "left")
 
 
-def join_tariffs(df: DataFrame, lookups: Lookups) -> DataFrame:
+def join_tariffs(df: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Attach the tariff of the record's plan and product; no match leaves nulls."""
-    return df.join(lookups.tariffs, ["rate_plan_id", "product_code"], "left")
+    prices = tariffs.select(
+        "rate_plan_id",
+        "product_code",
+        "unit_price",
+        "free_units",
+        "tier_threshold",
+        "tier_price",
+        F.lit(True).alias("in_tariff"),
+    )
+    return df.join(prices, ["rate_plan_id", "product_code"], "left")
 
 
 def impute_volume(df: DataFrame) -> DataFrame:
@@ -218,8 +234,13 @@ def rate_details(
     lookups = prepare_lookups(
         resolved, subscribers, catalog, tariffs, rules, subscriber_columns, rows_per_task=rows_per_task
     )
-    joined = join_tariffs(join_catalog(join_subscribers(resolved, lookups), lookups), lookups)
-    return price(impute_volume(joined), status_rule)
+    return price_records(resolved, lookups, status_rule)
+
+
+def price_records(resolved: DataFrame, lookups: Lookups, status_rule: str = "final") -> DataFrame:
+    """Join records with a customer_id to prepared lookups and price them; other columns are passed on."""
+    joined = join_catalog(join_subscribers(resolved, lookups), lookups.catalog)
+    return price(impute_volume(join_tariffs(joined, lookups.tariffs)), status_rule)
 
 
 RATED_COLUMNS = ("record_ID", "customer_id", "product_code", "billable_units", "unit_price", "cost", "rating_status")

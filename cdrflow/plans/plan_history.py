@@ -41,7 +41,7 @@ def _details(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
     joined = OR.join_subscribers(resolved, lookups).withColumn(
         "rate_plan_id", plan_in_force(F.col("plan_history"), F.col("timestamp"))
     )
-    return OR.price(OR.impute_volume(OR.join_tariffs(OR.join_catalog(joined, lookups), lookups)))
+    return OR.price(OR.impute_volume(OR.join_tariffs(OR.join_catalog(joined, lookups.catalog), lookups.tariffs)))
 
 
 def rate_at_plan_in_force(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cdrflow import rules as R
 from cdrflow.operators import rating as OR
+from cdrflow.operators.keys import raise_on_repeats, repeated_lookup_keys, repeated_products
 from cdrflow.operators.keys import reference_key_check as key_check
 from cdrflow.rules import DEFAULT_RULES, Rules
 from cdrflow.sources import csv, store
@@ -50,11 +51,9 @@ def rated_details(
     return OR.rate_details(records, subs, catalog, tariffs, rules, status_rule, subscriber_columns)
 
 
-def _joined(spark, tables_dir, rules):
-    subs, catalog, tariffs = _lookup_tables(spark, tables_dir)
+def _subscribed(spark, tables_dir, rules):
     resolved = OR.resolve_customer(T.read_cleaned(spark, tables_dir))
-    lookups = OR.prepare_lookups(resolved, subs, catalog, tariffs, rules)
-    return OR.join_subscribers(resolved, lookups), lookups
+    return OR.attach_plan(resolved, T.read_subscribers(spark, tables_dir), rules)
 
 
 def eligible_subscribers(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,22 +79,24 @@ def customer_mean_volume(spark: SparkSession, tables_dir: str, rules: Rules = DE
 
 def join_subscribers(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stored records of eligible customers with their rate plan."""
-    joined, _ = _joined(spark, tables_dir, rules)
-    return joined.select("record_ID", "customer_id", "record_type", "product_code", "rate_plan_id")
+    return _subscribed(spark, tables_dir, rules).select("record_ID", "customer_id", "record_type", "product_code", "rate_plan_id")
 
 
 def join_catalog(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Subscriber-joined records with their product's rate type and unit."""
-    joined, lookups = _joined(spark, tables_dir, rules)
-    return OR.join_catalog(joined, lookups).select(
+    catalog = T.read_catalog(spark, tables_dir)
+    raise_on_repeats(map(tuple, repeated_products(catalog).limit(5).collect()))
+    return OR.join_catalog(_subscribed(spark, tables_dir, rules), catalog).select(
         "record_ID", "customer_id", "product_code", "rate_plan_id", "rate_type", "unit"
     )
 
 
 def join_tariffs(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Catalog-joined records with the tariff of their plan and product."""
-    joined, lookups = _joined(spark, tables_dir, rules)
-    return OR.join_tariffs(OR.join_catalog(joined, lookups), lookups).select(
+    catalog, tariffs = T.read_catalog(spark, tables_dir), T.read_rate_plans(spark, tables_dir)
+    raise_on_repeats(map(tuple, repeated_lookup_keys(catalog, tariffs).limit(5).collect()))
+    joined = OR.join_catalog(_subscribed(spark, tables_dir, rules), catalog)
+    return OR.join_tariffs(joined, tariffs).select(
         "record_ID",
         "customer_id",
         "product_code",

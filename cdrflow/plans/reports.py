@@ -24,6 +24,7 @@ from cdrflow.plans.rating import rated_details
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
 from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages as decode
+from cdrflow.workspace import materialize
 
 
 def _cost() -> F.Column:
@@ -249,10 +250,9 @@ def cell_technology_usage(spark: SparkSession, tables_dir: str, as_of=CYCLE_STAR
 
 def voice_call_costs(spark: SparkSession, tables_dir: str, as_of=CYCLE_START, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mediate the voice messages and price every call of an eligible subscriber."""
-    voice = clean_records(decoded_messages(spark, tables_dir), as_of, rules).where(
-        F.col("record_type") == "voice"
-    )
-    details = rated_details(spark, tables_dir, rules, cleaned=voice)
+    voice = clean_records(decoded_messages(spark, tables_dir), as_of, rules).where(F.col("record_type") == "voice")
+    # Rating reads the calls twice; written once, their messages are parsed once.
+    details = rated_details(spark, tables_dir, rules, cleaned=materialize(voice, "voice-calls"))
     return details.select(
         "record_ID", "customer_id", "callee_id", "product_code", "duration_sec", "cost", "rating_status"
     )
@@ -297,14 +297,13 @@ def hot_originators(spark: SparkSession, tables_dir: str, top: int = 10) -> Data
     Records are counted per day and originator first (combined map-side);
     the per-day ranking then keeps only the top rows of each partition before
     the shuffle (Spark's window group limit), so a busy day never gathers all
-    its originators in one task.  Day totals come from a separate small
-    aggregation joined back.
+    its originators in one task.  Day totals are summed from the same counts.
     """
     resolved = OR.resolve_customer(T.read_cleaned(spark, tables_dir)).withColumn("usage_date", utc_date("timestamp"))
     daily = resolved.groupBy("usage_date", F.col("customer_id").alias("originator")).agg(
         F.count(F.lit(1)).alias("records")
     )
-    totals = resolved.groupBy("usage_date").agg(F.count(F.lit(1)).alias("day_records"))
+    totals = daily.groupBy("usage_date").agg(F.sum("records").alias("day_records"))
     order = Window.partitionBy("usage_date").orderBy(F.desc("records"), F.asc_nulls_last("originator"))
     ranked = daily.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(totals, "usage_date").select(
