@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -24,6 +25,11 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     return df.mapInArrow(run, fields)
 
 
+def lowest_hashes(share: Column) -> Column:
+    """Whether a row's ``doc_id`` is among the lowest hashes that make up about this share of all."""
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5 < share
+
+
 def to_batches(rows: Iterable[tuple], fields: StructType, size: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most ``size`` tuples."""
     schema, held = to_arrow_schema(fields), []

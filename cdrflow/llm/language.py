@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdrflow.llm.batches import map_rows
+from cdrflow.llm.batches import lowest_hashes, map_rows
 
 UNKNOWN = "und"
 # Labelled texts that the model is fitted on at most, shared evenly by the
@@ -122,11 +122,14 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     """
     usable = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
     counted = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = [row.lang for row in counted.collect()]
-    share = training_rows // max(1, len(languages))
+    sizes = {row["lang"]: row["count"] for row in counted.collect()}
+    share = training_rows // max(1, len(sizes))
+    # Only a few times the rows that are wanted of a language are ranked, however many it has.
+    ranked = {UNKNOWN: 0.0} | {lang: (4 * share + 50) / n for lang, n in sizes.items()}
+    ranked = F.create_map(*(F.lit(x) for pair in ranked.items() for x in pair))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        usable.where(F.col("lang").isin(languages))
+        usable.where(lowest_hashes(ranked[F.col("lang")]))
         .select("doc_id", "lang")
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= share)

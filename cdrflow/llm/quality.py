@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrflow.llm.batches import map_rows
+from cdrflow.llm.batches import lowest_hashes, map_rows
 from cdrflow.llm.words import split_words
 
 # Labelled documents that the model is fitted on at most.
@@ -171,6 +171,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     numbers come to the driver.  Null labels are skipped.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
+    # About twice the rows that are wanted are put in order, however many labels there are.
+    chosen = chosen.where(lowest_hashes(F.lit((2 * training_rows + 50) / max(1, chosen.count()))))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
 
