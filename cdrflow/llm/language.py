@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from cdrflow.llm.batches import lowest_hashes, map_rows
 
 UNKNOWN = "und"
-# Labelled texts that the model is fitted on at most, shared evenly by the
-# languages, of which the most frequent ones are learned.
+# Labelled texts that the model is fitted on, shared evenly by the languages.
+# With very many languages there are more, so that each has at least LEAST_ROWS.
 TRAINING_ROWS = 4_000
-LANGUAGES = 100
+LEAST_ROWS = 20
+# Duels grow with the square of the classes; more classes than this are first halved.
+DUELLING_CLASSES = 50
 DIMENSIONS = 4096
 EPOCHS = 12
 SOFTNESS = 1.0
@@ -98,10 +101,39 @@ class Duel:
         return self.classes[best], float(1 / (1 + np.exp(-2 * least)))
 
 
+@dataclass
+class Halves:
+    """Very many classes in two halves of similar ones, told apart by one support vector machine."""
+
+    weights: np.ndarray
+    halves: tuple[Duel | Halves, Duel | Halves]
+
+    @classmethod
+    def fit(cls, x: np.ndarray, labels: np.ndarray) -> Halves:
+        classes = np.array(sorted(set(labels)), dtype=object)
+        means = np.array([x[labels == name].mean(0) for name in classes])
+        means -= means.mean(0)
+        # The classes in their order along the direction in which they differ most.
+        order = np.argsort(np.linalg.eigh(means @ means.T)[1][:, -1], kind="stable")
+        upper = np.isin(labels, classes[order[len(order) // 2 :]])
+        weights = fit_svm(x, np.where(upper, 1, -1))
+        return cls(weights, tuple(fit_classes(x[part], labels[part]) for part in (~upper, upper)))
+
+    def choose(self, profile: np.ndarray) -> tuple[str, float]:
+        """As in a duel; the confidence is that of all choices together."""
+        margin = float(self.weights @ profile)
+        found, sure = self.halves[margin > 0].choose(profile)
+        return found, sure / (1 + math.exp(-2 * abs(margin)))
+
+
+def fit_classes(x: np.ndarray, labels: np.ndarray) -> Duel | Halves:
+    return (Duel if len(set(labels)) <= DUELLING_CLASSES else Halves).fit(x, labels)
+
+
 @dataclass
 class LanguageModel:
-    families: Duel
-    members: dict[str, Duel]
+    families: Duel | Halves
+    members: dict[str, Duel | Halves]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; unknown with 0 for a text without letters, or if nothing was learned."""
@@ -116,14 +148,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from documents with a ``lang``; rows without one, without text or without letters are skipped.
 
-    At most ``training_rows`` documents take part, chosen by a hash of the
-    ``doc_id``.  Their profiles are computed where the documents are; only
+    Every language is learned.  About ``training_rows`` documents take part at
+    most, or LEAST_ROWS of each language if that is more, chosen by a hash of
+    the ``doc_id``.  Their profiles are computed where the documents are; only
     those come to the driver.
     """
     usable = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    counted = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    sizes = {row["lang"]: row["count"] for row in counted.collect()}
-    share = training_rows // max(1, len(sizes))
+    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    share = max(LEAST_ROWS, training_rows // max(1, len(sizes)))
     # Only a few times the rows that are wanted of a language are ranked, however many it has.
     ranked = {UNKNOWN: 0.0} | {lang: (4 * share + 50) / n for lang, n in sizes.items()}
     ranked = F.create_map(*(F.lit(x) for pair in ranked.items() for x in pair))
@@ -144,8 +176,8 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     x = np.array([np.frombuffer(row[2], np.float32) for row in rows]).reshape(-1, DIMENSIONS + 1)
     labels = np.array([row[1] for row in rows], dtype=object)
     families = np.array([family_of(label) for label in labels], dtype=object)
-    members = {name: Duel.fit(x[families == name], labels[families == name]) for name in sorted(set(families))}
-    return LanguageModel(Duel.fit(x, families), members)
+    members = {name: fit_classes(x[families == name], labels[families == name]) for name in sorted(set(families))}
+    return LanguageModel(fit_classes(x, families), members)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -104,6 +104,20 @@ def test_languages_within_and_between_families(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    random.seed(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for n in range(130):
+        syllables = ["".join(random.choices(letters, k=3)) for _ in range(6)]
+        for _ in range(8 if n < 100 else 4):
+            rows.append((len(rows), " ".join("".join(random.choices(syllables, k=2)) for _ in range(40)), f"made-up {n}"))
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    model = language.fit_languages(docs.where("doc_id % 2 = 0"), training_rows=100)
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
+    assert [found[i] for i, _, _ in rows] == [code for _, _, code in rows]
+
+
 def test_piece_counts_equal_those_of_a_unigram_tokenizer():
     random.seed(6)
     vocabulary = {"▁": -3.0, "a": -4.0, "b": -4.0, "ab": -8.0, "▁a": -7.0, "ba": -5.0, "aba": -9.0, "▁▁": -5.0, "bab": -8.0}
