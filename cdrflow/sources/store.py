@@ -2,7 +2,8 @@
 
 A stream keeps a log of its committed files in the folder that it writes to,
 and readers of that folder see those files only.  So each writer has a folder
-of its own in the store, and reading the store combines them.
+of its own in the store, and reading the store combines them.  Records that
+lie in the store outside these folders are read as well.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cdrflow import schemas
 
 WRITER = "writer_"
+STREAM_LOG = "_spark_metadata"
 
 
 def batch_folder(store_path: str) -> str:
@@ -38,22 +40,40 @@ def write_store(cleaned: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
-def _writer_folders(spark: SparkSession, path: str) -> list[str]:
-    """The writers' folders; the store itself if it has none, as when another tool wrote it."""
+def _parts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """What each writer has in the store, and what lies in the store itself, as when another tool wrote it."""
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    found = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
-    return sorted(p.toString() for p in found if p.getName().startswith(WRITER)) or [path]
+    writers, folders, loose, logged = [], [], [], False
+    for status in files.listStatus(root):
+        name, place = status.getPath().getName(), status.getPath().toString()
+        if status.isDirectory() and name.startswith(WRITER):
+            writers.append(place)
+        elif status.isDirectory() and "=" in name:
+            folders.append(place)
+        elif status.isFile() and not name.startswith(("_", ".")):
+            loose.append(place)
+        logged = logged or name == STREAM_LOG
+    reader = spark.read.schema(schemas.CLEANED)
+    parts = [reader.parquet(folder) for folder in sorted(writers)]
+    if logged or not writers:
+        # Only a read of the whole store follows the log of a stream that wrote to it.
+        return [reader.parquet(path), *parts]
+    if loose:
+        parts.append(reader.parquet(*sorted(loose)))
+    if folders:
+        parts.append(reader.option("basePath", path).parquet(*sorted(folders)))
+    return parts
 
 
 def read_store(spark: SparkSession, path: str, record_types=None) -> DataFrame:
-    """Cleaned records of all writers of a store, with record_type restored from the folder names.
+    """All cleaned records of a store, whoever wrote them, with record_type restored from the folder names.
 
     Passing record_types prunes the partitions that are read.
     """
     df = None
-    for folder in _writer_folders(spark, path):
-        part = spark.read.schema(schemas.CLEANED).parquet(folder).select(*schemas.CLEANED_FIELDS)
+    for part in _parts(spark, path):
+        part = part.select(*schemas.CLEANED_FIELDS)
         df = part if df is None else df.unionByName(part)
     if record_types is not None:
         df = df.where(F.col("record_type").isin(list(record_types)))

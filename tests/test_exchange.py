@@ -35,6 +35,33 @@ def test_store_round_trip(spark, folder):
     assert same_rows(store.read_store(spark, path), source.unionAll(source))
 
 
+@pytest.mark.parametrize("layout", ["partitioned", "flat", "both"])
+def test_an_append_keeps_the_records_that_another_tool_stored(spark, sf0001, layout):
+    source = T.read_cleaned(spark, sf0001)
+    path, earlier = new_folder(spark, "test-earlier-store"), source.limit(0)
+    if layout != "flat":
+        source.write.partitionBy("record_type").parquet(path)
+        earlier = earlier.unionAll(source)
+    if layout != "partitioned":
+        source.write.mode("append").parquet(path)
+        earlier = earlier.unionAll(source)
+    store.write_store(source, path)
+    assert same_rows(store.read_store(spark, path), earlier.unionAll(source))
+    voice = store.read_store(spark, path, ["voice"])
+    assert same_rows(voice, earlier.unionAll(source).where("record_type = 'voice'"))
+
+
+def test_an_append_keeps_the_records_that_a_stream_stored_by_its_own_log(spark, sf0001):
+    source = T.read_cleaned(spark, sf0001)
+    landed, path = new_folder(spark, "test-landed"), new_folder(spark, "test-logged-store")
+    source.write.parquet(landed)
+    stream = spark.readStream.schema(source.schema).parquet(landed).writeStream.partitionBy("record_type")
+    stream = stream.option("checkpointLocation", new_folder(spark, "test-log")).trigger(availableNow=True)
+    stream.format("parquet").start(path).awaitTermination()
+    store.write_store(source, path)
+    assert same_rows(store.read_store(spark, path), source.unionAll(source))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_subscriber_csv_round_trip(spark, folder):
     from tests.conftest import data_root
