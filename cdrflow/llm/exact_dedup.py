@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdrflow.llm.rows import keep_chosen, text_digest
 from cdrflow.workspace import materialize
 
 PREFIX_CHARS = 256
@@ -14,6 +15,21 @@ def _body() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _keys(docs: DataFrame, prefix_chars: int) -> DataFrame:
+    """``doc_id, n_bytes, prefix`` of every document: what tells most texts apart."""
+    n_bytes = F.octet_length(_body()).alias("n_bytes")
+    prefix = F.xxhash64(F.substring(_body(), 1, prefix_chars)).alias("prefix")
+    return materialize(docs.select("doc_id", n_bytes, prefix), "dedup-keys")
+
+
+def _suspects(keys: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that share their length and prefix with another."""
+    lengths = keys.groupBy("n_bytes").count().where("count > 1")
+    same_length = keys.join(lengths, "n_bytes", "left_semi")
+    prefixes = same_length.groupBy("n_bytes", "prefix").count().where("count > 1")
+    return same_length.join(prefixes, ["n_bytes", "prefix"], "left_semi").select("doc_id")
+
+
 def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Groups of identical texts: ``doc_id, keep_id, group_size, kept``, one row per document.
 
@@ -29,21 +45,9 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     largest full hash, which is the same in every run.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    keys = materialize(
-        docs.select(
-            "doc_id",
-            F.octet_length(_body()).alias("n_bytes"),
-            F.xxhash64(F.substring(_body(), 1, prefix_chars)).alias("prefix"),
-        ),
-        "dedup-keys",
-    )
-    lengths = keys.groupBy("n_bytes").count().where("count > 1")
-    same_length = keys.join(lengths, "n_bytes", "left_semi")
-    prefixes = same_length.groupBy("n_bytes", "prefix").count().where("count > 1")
-    suspects = same_length.join(prefixes, ["n_bytes", "prefix"], "left_semi").select("doc_id")
-
+    keys = _keys(docs, prefix_chars)
     hashed = materialize(
-        docs.join(suspects, "doc_id", "left_semi").select("doc_id", F.sha2(_body(), 256).alias("digest")),
+        docs.join(_suspects(keys), "doc_id", "left_semi").select("doc_id", text_digest().alias("digest")),
         "dedup-digests",
     )
     groups = (
@@ -69,10 +73,13 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     )
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, in their own columns, without the copies that ``duplicate_groups`` drops.
+def drop_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The documents, in their own columns, with one row of each text: that of the largest ``doc_id``.
 
-    Documents without ``doc_id`` stay.
+    Each row is judged by its own text, also where a ``doc_id`` repeats.  Rows
+    without ``doc_id`` stay only if no other row has their text.
     """
-    dropped = duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    suspects = docs.join(_suspects(_keys(docs, prefix_chars)), "doc_id", "left_semi")
+    rows = suspects.select("doc_id", "text").union(docs.where("doc_id IS NULL").select("doc_id", "text"))
+    hashed = materialize(rows.select("doc_id", text_digest().alias("digest")), "dedup-digests")
+    return keep_chosen(docs, hashed, hashed.groupBy("digest").agg(F.max("doc_id").alias("doc_id")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cdrflow.llm.batches import map_rows
 from cdrflow.llm.components import connected_components
+from cdrflow.llm.rows import keep_chosen, text_digest
 from cdrflow.llm.words import split_words
 from cdrflow.workspace import materialize
 
@@ -131,9 +132,25 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents, in their own columns, with one document of each component: the one that names it.
+    """The documents, in their own columns, with one row of each component: that of the smallest ``doc_id``.
 
-    Documents without ``doc_id`` stay.
+    Each row is judged by its own text, also where a ``doc_id`` repeats.  Rows
+    without ``doc_id`` stay only if their component has no other row.
     """
-    dropped = near_duplicates(docs, shingle_words).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((doc_id, digest, fingerprint(text, shingle_words)) for doc_id, digest, text in rows)
+
+    texts = docs.select("doc_id", text_digest().alias("digest"), "text")
+    found = materialize(map_rows(texts, run, "doc_id long, digest string, fingerprint long"), "simhash-rows")
+    # The fingerprints themselves are linked: rows of one doc_id can have several.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    prints = found.groupBy("fingerprint").agg(F.min(order).alias("first")).withColumn("first_id", F.col("fingerprint"))
+    merged = connected_components(_links(prints.select("fingerprint", "first_id"), PAIRED_GROUP))
+    chosen = (
+        prints.join(merged, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(F.min("first").alias("first"))
+        .select("first.doc_id", "first.digest")
+    )
+    return keep_chosen(docs, found, chosen)

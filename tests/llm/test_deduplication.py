@@ -39,7 +39,7 @@ def test_exact_groups_with_nulls_ties_and_clashing_columns(spark):
     assert rows == {i: (max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
     left = exact_dedup.drop_duplicates(docs.union(table(spark, [(None, "a")])))
     assert left.columns == docs.columns
-    assert {row.doc_id for row in left.collect()} == {2, 4, 5, 7, 8, 9, None}
+    assert {row.doc_id for row in left.collect()} == {2, 4, 5, 7, 8, 9}
     assert exact_dedup.duplicate_groups(docs.where("false")).count() == 0
 
 
@@ -51,6 +51,17 @@ def test_repeated_rows_give_equal_rows(spark):
     assert near == [(1, 1), (1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash_dedup.drop_near_duplicates])
+def test_one_row_of_each_text_stays_where_ids_repeat_or_are_missing(spark, drop):
+    a, b, c, d, e = (" ".join(f"{kind}{n}" for n in range(30)) for kind in "abcde")
+    rows = [(1, a), (2, a), (1, b), (2, c), (3, d), (3, d), (None, d), (None, e), (None, e), (4, None), (4, ""), (None, "")]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, digest string")
+    left = [(r.doc_id, r.text or "") for r in drop(docs).collect()]
+    keeper = 2 if drop is exact_dedup.drop_duplicates else 1
+    assert sorted(left, key=str) == sorted([(keeper, a), (1, b), (2, c), (3, d), (None, e), (4, "")], key=str)
+    assert drop(docs).columns == docs.columns
+
+
 @pytest.mark.parametrize("paired_group", [64, 1])
 def test_links_of_fingerprints_match_all_pairs(spark, paired_group):
     random.seed(5)
