@@ -35,20 +35,21 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, containment: float):
         self.n, self.containment, self.shingles = shingle_words, containment, {}
+        self.ids = [item_id for item_id, _ in items]
         classes: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for item_id, text in items:
+        for row, (_, text) in enumerate(items):
             words = split_words(text, lower=True)
             if len(words) >= shingle_words:
-                self.shingles[item_id] = self.shingles.get(item_id, frozenset()) | frozenset(_shingles(words, shingle_words))
+                self.shingles[row] = frozenset(_shingles(words, shingle_words))
                 hashes = np.unique(run_hashes(words, shingle_words))
-                classes.setdefault(len(hashes), []).append((item_id, hashes))
+                classes.setdefault(len(hashes), []).append((row, hashes))
         signatures = []
         for q, members in classes.items():
             k = q - math.ceil(containment * q - 1e-9) + 1
-            signatures += [(int(h), item_id) for item_id, hashes in members for h in hashes[:k]]
+            signatures += [(int(h), row) for row, hashes in members for h in hashes[:k]]
         signatures.sort()
         self.hashes = np.array([h for h, _ in signatures], dtype=np.uint64)
-        self.items = [item_id for _, item_id in signatures]
+        self.rows = [row for _, row in signatures]
         self.seen = np.zeros(1 << 20, dtype=bool)
         self.seen[self.hashes >> np.uint64(44)] = True
 
@@ -58,12 +59,16 @@ class ItemIndex:
         hashes = run_hashes(words, self.n)
         hashes = np.unique(hashes[self.seen[hashes >> np.uint64(44)]])
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
-        candidates = sorted({self.items[i] for a, b in zip(low, high) for i in range(a, b)})
+        candidates = sorted({self.rows[i] for a, b in zip(low, high) for i in range(a, b)})
         if not candidates:
             return []
         present = set(_shingles(words, self.n))
-        shares = [(i, len(self.shingles[i] & present) / len(self.shingles[i])) for i in candidates]
-        return [(i, share) for i, share in shares if share >= self.containment - 1e-9]
+        shares: dict[int, float] = {}
+        for row in candidates:
+            share = len(self.shingles[row] & present) / len(self.shingles[row])
+            if share >= self.containment - 1e-9:
+                shares[self.ids[row]] = max(share, shares.get(self.ids[row], 0))
+        return list(shares.items())
 
 
 def _blocks(benchmark: DataFrame, shingle_words: int, containment: float, block_chars: int) -> Iterator[ItemIndex]:
@@ -89,8 +94,8 @@ def find_items(
     ``containment`` of its distinct word shingles; A-Z count as a-z.  Documents
     are only scanned, once for each block of the benchmark, and never
     shuffled.  Items shorter than a shingle say nothing and are not looked
-    for, nor are null ones; null and empty documents contain nothing.  Rows of
-    one ``item_id`` with different texts are one item with the shingles of all.
+    for, nor are null ones; null and empty documents contain nothing.  Each
+    text of a repeated ``item_id`` is looked for by itself; the highest share counts.
     """
     found = None
     for index in _blocks(benchmark, shingle_words, containment, block_chars):

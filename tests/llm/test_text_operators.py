@@ -72,6 +72,14 @@ def test_items_are_found_by_exact_containment(spark):
     assert decontamination.find_items(docs, benchmark.where("false")).count() == 0
 
 
+def test_each_text_of_a_repeated_item_is_looked_for_by_itself(spark):
+    one, other = (" ".join(f"{kind}{n}" for n in range(25)) for kind in "ab")
+    docs = spark.createDataFrame([(1, one), (2, f"{other} and more"), (3, f"{one} {other}"), (4, one[:40])], DOCS)
+    benchmark = spark.createDataFrame([(7, one), (7, other), (7, other)], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.find_items(docs, benchmark).collect())) == [(1, 7, 1), (2, 7, 1), (3, 7, 1)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [4]
+
+
 def test_quality_is_learned_from_labels(spark):
     random.seed(2)
     good = [" ".join(random.choices("the of and some words here".split(), k=40)) + "." for _ in range(60)]
