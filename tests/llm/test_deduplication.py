@@ -134,3 +134,11 @@ def test_every_row_of_a_repeated_id_is_returned_once(spark):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
     found = sorted((r.doc_id, r.keep_id, r.kept) for r in queries.duplicate_documents(spark, folder).collect())
     assert found == [(1, 2, False), (1, 2, False), (2, 2, True), (3, 4, False), (4, 4, True), (5, 5, True), (5, 5, True)]
+
+
+@pytest.mark.parametrize("held", [1, 1_000])
+def test_texts_of_one_id_lose_only_their_own_repeats(spark, held):
+    shared, clean = "a b c d e f", "p q r s t u v w x y z"
+    docs = table(spark, [(1, shared), (2, f"{clean} {shared}"), (2, "k l m"), (2, clean[::-1]), (2, "k l m")])
+    rows = substring_dedup.remove_repeats(docs, window=4, held_windows=held).collect()
+    assert sorted(r.kept for r in rows) == sorted([shared, clean, "k l m", clean[::-1], "k l m"])
