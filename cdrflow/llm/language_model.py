@@ -1,9 +1,9 @@
-"""Scoring texts with an n-gram model kept as a weighted backoff automaton.
+"""Scoring texts with an n-gram model that interpolates the counts of all lengths.
 
 The model has every n-gram of the texts that it learns from, so it grows with
 the corpus and is never in one place.  Texts are grouped into batches.  A batch
-asks for its own n-grams, which are counted over all batches, and builds the
-part of the automaton that its texts can reach.
+asks for its own n-grams, which are counted over all batches, and scores all of
+its words together, one n-gram length after the other.
 """
 
 from __future__ import annotations
@@ -59,17 +59,12 @@ def ngrams(words: np.ndarray, order: int, bits: int = 64) -> Iterator[tuple[np.n
 
 
 def traverse(counts: list[np.ndarray], inside: list[np.ndarray], total: int, kinds: int) -> np.ndarray:
-    """Log10 probability that the automaton adds at each word.
+    """Log10 probability of each word after the words before it.
 
-    States are the n-grams seen in training that are shorter than the longest.
-    A word seen ``n`` times after a history of ``h`` words has an arc with the
+    A word seen ``n`` times after a history that was seen ``h`` times has the
     probability (n + STRENGTH * p) / (h + STRENGTH), where p is its probability
-    after the history without its first word.  For any other word, the failure
-    arc leads to that shorter history with the weight STRENGTH / (h + STRENGTH).
-
-    All parts of a seen n-gram are seen as well, so the state after a word is
-    the longest seen n-gram that ends there.  It needs no loop over the words:
-    all of them take their arcs from the shortest history to the longest.
+    after the history without its first word.  After an unseen history that is
+    p itself.  All words are taken from the shortest history to the longest.
     """
     # All unseen words share one place in the vocabulary.
     p = np.where(counts[0] > 0, (counts[0] - DISCOUNT) / max(total, 1), DISCOUNT * kinds / total if total else 1.0)
@@ -119,7 +114,7 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, batch_byte
     """Log10 probabilities of whole texts under a model of the rows for which ``learned`` is true.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
-    ``base_score`` is the add-one unigram estimate, ``score`` the backoff
+    ``base_score`` is the add-one unigram estimate, ``score`` the n-gram
     model's.  Both give all unseen words one place in the vocabulary.
 
     A null text counts as empty and has the end token only; null and repeated
