@@ -11,16 +11,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
-def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch_rows: int = 20_000
+) -> DataFrame:
     """Apply ``function`` to the stream of a partition's rows; it yields tuples of ``schema``.
 
-    Rows come and go one Arrow batch at a time, so a partition is never held whole.
+    Rows come and go one Arrow batch at a time, so a partition is never held
+    whole.  Large rows need fewer ``batch_rows``.
     """
     fields = _parse_datatype_string(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        yield from to_batches(function(rows), fields)
+        yield from to_batches(function(rows), fields, batch_rows)
 
     return df.mapInArrow(run, fields)
 
