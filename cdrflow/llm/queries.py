@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrflow.llm import decontamination, exact_dedup, language, language_model, packing, quality, simhash_dedup, substring_dedup, token_counts, warc
+from cdrflow.llm import clustering, decontamination, exact_dedup, language, language_model, licences, packing, quality, simhash_dedup, substring_dedup, token_counts, warc
 from cdrflow.workspace import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +102,32 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's words, how many of them lie in passages seen earlier, and a digest of the rest."""
     found = substring_dedup.remove_repeats(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster, how far it is from the centroid, and a digest of that centroid."""
+    found = clustering.cluster(read(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+# Notices that are also reported by themselves.
+MAIN_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licences, with the places of the main notices and how much the licences restrict its use."""
+    found = licences.find_licences(read(spark, tables_dir, "documents"))
+    main = F.filter("notices", lambda notice: notice["phrase"].isin(*MAIN_NOTICES))
+    label = F.create_map(*[F.lit(value) for phrase in MAIN_NOTICES for value in (phrase, licences.PHRASES[phrase])])
+    labels = F.array_sort(F.array_distinct(F.transform("main.phrase", lambda phrase: label[phrase])))
+    return found.withColumn("main", main).select(
+        "doc_id",
+        "n_words",
+        F.size("main").cast("long").alias("n_base"),
+        F.array_min("main.word").alias("first_word"),
+        F.array_max("main.word").alias("last_word"),
+        F.array_join(labels, ",").alias("base_labels"),
+        F.array_join("licences", ",").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
