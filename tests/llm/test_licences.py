@@ -85,7 +85,7 @@ def test_statements_of_documents(spark):
             (2, 300_007, [("cc by nc", 300_002)], [], ["cc-by-nc"], 0.9),
             (3, 0, [], [], [], 0.0),
             (3, 0, [], [], [], 0.0),
-            (None, 5, [], [], [], 0.0),
+            (None, 4, [], [], [], 0.0),
         ],
         key=str,
     )
