@@ -102,7 +102,7 @@ def main(argv=None) -> None:
     spark = configure(SparkSession.builder.appName(f"cdrflow-{args.command}")).getOrCreate()
     if args.command == "mediate":
         messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
-        counts = mediation.run_mediation(messages, args.store, args.as_of)
+        counts = mediation.run_mediation(messages, args.store, args.as_of, delivery=store.delivery_name(messages))
         if args.quarantine:
             mediation.write_rejects(messages, args.quarantine, args.as_of)
         print(json.dumps(counts))

@@ -23,10 +23,19 @@ def exact_sum(column: str | Column, scale: int = 9) -> Column:
     Values that no such decimal can hold are added as doubles.  Null values
     are skipped; the sum of no values is null.
     """
+    return total_of_parts(*sum_parts(column, scale))
+
+
+def sum_parts(column: str | Column, scale: int = 9) -> tuple[Column, Column]:
+    """A sum to be added to later: the decimal sum, and that of the values which no such decimal can hold."""
     c = F.col(column) if isinstance(column, str) else column
     d = _as_decimal(c, scale)
-    beyond = F.sum(F.when(d.isNull(), c))
-    exact = F.sum(d).cast("double")
+    return F.sum(d), F.sum(F.when(d.isNull(), c))
+
+
+def total_of_parts(exact: Column, beyond: Column) -> Column:
+    """The sum, as double, whose parts (or sums of such parts) are given."""
+    exact = exact.cast("double")
     return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
 
 

@@ -59,3 +59,8 @@ def raise_on_repeats(found) -> None:
     if found:
         listed = ", ".join(f"{lookup} {key!r} ({n} rows)" for lookup, key, n in found)
         raise DuplicateKeyError(f"repeated lookup keys, rating stopped: {listed}")
+
+
+def require_unique_keys(eligible: DataFrame, catalog: DataFrame, tariffs: DataFrame) -> None:
+    """Raise DuplicateKeyError if any lookup key repeats, before a job writes anything."""
+    raise_on_repeats(map(tuple, reference_key_check(eligible, catalog, tariffs).limit(5).collect()))

@@ -82,8 +82,8 @@ class Lookups:
     heavy_customers: DataFrame  # customer_id and the number of tasks that its records are spread over
 
 
-def customer_profile(resolved: DataFrame, eligible: DataFrame, rules: Rules = DEFAULT_RULES, extra=()) -> DataFrame:
-    """One row per customer seen in usage or among eligible lines.
+def customer_profile(stats: DataFrame, eligible: DataFrame, extra=()) -> DataFrame:
+    """One row per customer seen in usage (``stats``, as customer_stats gives them) or among eligible lines.
 
     Columns: customer_id, records (usage rows), user_mean_mb, lines (eligible
     subscriber rows carrying the number, null when none), rate_plan_id and the
@@ -99,7 +99,7 @@ def customer_profile(resolved: DataFrame, eligible: DataFrame, rules: Rules = DE
             *[F.first(c).alias(c) for c in extra],
         )
     )
-    return customer_stats(resolved, rules).join(lines, "customer_id", "full_outer")
+    return stats.join(lines, "customer_id", "full_outer")
 
 
 def prepare_lookups(
@@ -111,17 +111,22 @@ def prepare_lookups(
     subscriber_columns=(),
     check_keys: bool = True,
     rows_per_task: int = skew.DEFAULT_ROWS_PER_TASK,
+    stats: DataFrame | None = None,
 ) -> Lookups:
     """Validate lookup keys, build the customer profile and find heavy customers.
 
+    ``stats`` replaces customer_stats where they are known without reading the usage.
+
     The profile is written once to the checkpoint folder.  An observation on
     that write tells whether any subscriber line repeats, and only then are
     the repeats read from it.
     """
     extra = tuple(subscriber_columns)
     observation = Observation("customer-profile")
+    if stats is None:
+        stats = customer_stats(resolved, rules)
     profile = materialize(
-        customer_profile(resolved, eligible_subscribers(subscribers, rules, extra), rules, extra).observe(
+        customer_profile(stats, eligible_subscribers(subscribers, rules, extra), extra).observe(
             observation, F.count_if(F.col("lines") > 1).alias("repeated")
         ),
         "customer-profile",

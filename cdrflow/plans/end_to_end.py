@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
+from cdrflow.operators.keys import require_unique_keys
 from cdrflow.plans import reports
 from cdrflow.plans.mediation import run_mediation
 from cdrflow.plans.rating import rated_details
@@ -29,16 +30,18 @@ def mediate_and_rate(
 ) -> DataFrame:
     """Mediate new messages into the store, then rate the whole store.
 
-    The new records are appended to the store (partitioned by record_type),
-    lookup keys are validated, and the store - history and new records alike -
-    is rated, so customer mean volumes cover both.
+    Lookup keys are validated, the new records are added to the store
+    (partitioned by record_type), and the store - history and new records alike -
+    is rated, so customer mean volumes cover both.  A run can be repeated after
+    a failure: messages that the store already has are not added again.
     """
-    messages = spread(spark.read.schema(schemas.MESSAGE).parquet(messages_path))
-    run_mediation(messages, store_path, as_of, rules)
-    cleaned = store.read_store(spark, store_path)
     subscribers = spark.read.schema(schemas.SUBSCRIBERS).parquet(subscribers_path)
     catalog = spark.read.schema(schemas.CATALOG).parquet(catalog_path)
     tariffs = spark.read.schema(schemas.RATE_PLANS).parquet(rate_plans_path)
+    require_unique_keys(OR.eligible_subscribers(subscribers, rules), catalog, tariffs)
+    messages = spark.read.schema(schemas.MESSAGE).parquet(messages_path)
+    run_mediation(spread(messages), store_path, as_of, rules, store.delivery_name(messages))
+    cleaned = store.read_store(spark, store_path)
     return OR.rate(cleaned, subscribers, catalog, tariffs, rules, status_rule)
 
 

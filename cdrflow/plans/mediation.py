@@ -153,18 +153,24 @@ def run_mediation(
     store_path: str,
     as_of: date | str | None = None,
     rules: Rules = DEFAULT_RULES,
+    delivery: str | None = None,
 ) -> dict:
     """Decode, clean and append messages to a store partitioned by record_type.
 
     Stage and per-service counts are gathered by an observation on the same
     pass that writes, and returned.  An input with nothing to keep adds no
-    data files to the store.
+    data files to the store.  With the name of a ``delivery``, messages that the
+    store already has under it are not added again, and no counts are returned.
     """
     decoded = decode(messages, keep=())
     observation = Observation("mediation")
     observed = decoded.observe(observation, *M.stage_counts(decoded, as_of, rules))
     cleaned = M.clean_records(observed, as_of, rules)
-    store.write_store(cleaned, store_path, mode="append")
+    if delivery is None:
+        store.write_store(cleaned, store_path, mode="append")
+    elif not store.write_delivery(cleaned, store_path, delivery):
+        log.info("%s already has delivery %s", store_path, delivery)
+        return {}
     counts = dict(observation.get)
     log.info("mediation into %s: %s", store_path, counts)
     return counts
