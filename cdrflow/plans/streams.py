@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from cdrflow import schemas
 from cdrflow.rules import CYCLE_START, DEFAULT_RULES, Rules
+from cdrflow.operators import rating as OR
 from cdrflow.sources import store
+from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
 from cdrflow.streaming import monitoring, start_mediation_stream, start_publish_stream, start_quarantine_stream
+from cdrflow.streaming import alerts, traffic
 from cdrflow.workspace import new_folder, spread_target
 
 MESSAGE_TABLE = "cdr_messages.parquet"
+GROUP_TABLE = "group_messages.parquet"
+# Charges of a month above which a customer is reported.
+SPEND_LIMIT = 50.0
 # Files of the message table that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
 
@@ -27,13 +33,15 @@ def read_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE).parquet(f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE}")
 
 
-def message_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The message table of a folder of tables, a file or a folder of files, as a stream.
+def message_stream(
+    spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH, name: str = MESSAGE_TABLE
+) -> DataFrame:
+    """A message table of a folder of tables, a file or a folder of files, as a stream.
 
     A stream's source must be a folder or a pattern, so the table's own name
     is written as a pattern that only it matches.
     """
-    table = f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE[:-1]}[{MESSAGE_TABLE[-1]}]"
+    table = f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}]"
     return read_message_files_stream(spark, table, files_per_batch)
 
 
@@ -127,3 +135,52 @@ def stream_service_preview(
     )
     query.awaitTermination()
     return monitoring.read_reports(spark, out)
+
+
+def spend_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    limit: float = SPEND_LIMIT,
+    as_of=CYCLE_START,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Customers whose charges of a month passed the limit, each reported once while the messages came in.
+
+    Unknown volumes count as the customer's mean over the stored history.
+    """
+    history = OR.resolve_customer(T.read_cleaned(spark, tables_dir))
+    lines, catalog, tariffs = (read(spark, tables_dir) for read in (T.read_subscribers, T.read_catalog, T.read_rate_plans))
+    lookups = OR.prepare_lookups(history, lines, catalog, tariffs, rules)
+    out, messages = new_folder(spark, "spend-alerts"), message_stream(spark, tables_dir, files_per_batch)
+    checkpoint = new_folder(spark, "alerts-checkpoint")
+    alerts.start_spend_alerts(messages, lookups, out, checkpoint, limit, as_of, rules, available_now=True).awaitTermination()
+    return spark.read.schema(alerts.ALERT).parquet(out)
+
+
+def live_cell_load(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=CYCLE_START,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Records per cell and quarter hour, with late and future-dated ones apart, once all messages have come in."""
+    out, messages = new_folder(spark, "cell-load"), message_stream(spark, tables_dir, files_per_batch)
+    checkpoint = new_folder(spark, "load-checkpoint")
+    traffic.start_cell_load(messages, out, checkpoint, as_of, rules, available_now=True).awaitTermination()
+    return traffic.read_cell_load(spark, out)
+
+
+def call_backs(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=CYCLE_START,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Calls of the closed groups that answer a text message between the same two numbers within ten minutes."""
+    out, messages = new_folder(spark, "call-backs"), message_stream(spark, tables_dir, files_per_batch, GROUP_TABLE)
+    checkpoint = new_folder(spark, "call-backs-checkpoint")
+    traffic.start_call_backs(messages, out, checkpoint, as_of, rules, available_now=True).awaitTermination()
+    return traffic.read_call_backs(spark, out)
