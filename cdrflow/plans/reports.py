@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrflow import rules as R
-from cdrflow.functions.aggregates import exact_sum
+from cdrflow.functions.aggregates import exact_sum, sum_parts, total_of_parts
 from cdrflow.functions.numbers import plan_prefix
 from cdrflow.functions.pricing import cost as cost_expr
 from cdrflow.functions.pricing import tier_band
@@ -93,14 +93,15 @@ def revenue_by_region(
     case) and merged.  Each customer has exactly one eligible subscriber row
     (rating checks it), hence one stored region, so customer counts add up.
     """
-    scale = 9
+    exact, beyond = sum_parts("cost")
     per_raw = (
         _details(spark, tables_dir, rules, details)
         .groupBy("region")
         .agg(
             F.countDistinct("customer_id").alias("customers"),
             F.count(F.lit(1)).alias("records"),
-            F.sum(_cost().try_cast(f"decimal(38,{scale})")).alias("revenue"),
+            exact.alias("exact"),
+            beyond.alias("beyond"),
         )
     )
     return (
@@ -109,7 +110,7 @@ def revenue_by_region(
         .agg(
             F.sum("customers").cast("bigint").alias("customers"),
             F.sum("records").cast("bigint").alias("records"),
-            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(total_of_parts(F.sum("exact"), F.sum("beyond")), F.lit(0.0)).alias("revenue"),
         )
     )
 

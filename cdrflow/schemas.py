@@ -83,6 +83,12 @@ RATE_PLANS = _struct(
     ("tier_price", D),
 )
 
+CARRIER_RATES = _struct(
+    ("prefix", S),
+    ("destination", S),
+    ("price_per_min", D),
+)
+
 RATED = _struct(
     ("record_ID", S),
     ("customer_id", S),

@@ -17,9 +17,9 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(spark.read.schema(schemas.MESSAGE).parquet(table_path(tables_dir, "cdr_messages")))
 
 
-def read_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store of cleaned records kept as one table."""
-    return spark.read.schema(schemas.CLEANED).parquet(table_path(tables_dir, "cleaned_cdrs"))
+def read_cleaned(spark: SparkSession, tables_dir: str, name: str = "cleaned_cdrs") -> DataFrame:
+    """The store of cleaned records kept as one table, or a copy of it."""
+    return spark.read.schema(schemas.CLEANED).parquet(table_path(tables_dir, name))
 
 
 def read_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +37,8 @@ def read_rate_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each customer took up which rate plan."""
     return spark.read.schema(schemas.PLAN_CHANGES).parquet(table_path(tables_dir, "plan_changes"))
+
+
+def read_carrier_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What other networks charge for ending a call, by number prefix."""
+    return spark.read.schema(schemas.CARRIER_RATES).parquet(table_path(tables_dir, "carrier_rates"))
