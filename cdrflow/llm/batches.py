@@ -28,6 +28,19 @@ def map_rows(
     return df.mapInArrow(run, fields)
 
 
+def keep_texts(docs: DataFrame, chosen: Callable[[list[str | None]], Iterable[bool]]) -> DataFrame:
+    """The documents, in their own columns, whose text is chosen; texts come one Arrow batch at a time."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chosen(batch.column(text).to_pylist()), pa.bool_()))
+
+    # Spark can't pass on columns with a dot in their name, so they are numbered meanwhile.
+    plain = docs.toDF(*(f"column{i}" for i in range(len(docs.columns))))
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
+
+
 def lowest_hashes(share: Column) -> Column:
     """Whether a row's ``doc_id`` is among the lowest hashes that make up about this share of all."""
     return F.xxhash64("doc_id") / 2.0**64 + 0.5 < share

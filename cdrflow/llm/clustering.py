@@ -1,6 +1,6 @@
 """Centroid clustering of vectors that lie in blocks along a space-filling curve.
 
-Vectors are ordered along a Hilbert curve through their leading directions and
+Vectors are ordered along a Hilbert curve through a few fixed directions and
 cut into blocks, so that a block holds vectors that are close together.  Each
 block keeps the least and greatest value of every component.  A centroid whose
 least distance to that box exceeds another centroid's greatest distance can't

@@ -6,11 +6,10 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrflow.llm.batches import map_rows
+from cdrflow.llm.batches import keep_texts, map_rows
 from cdrflow.llm.words import run_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -37,12 +36,17 @@ class ItemIndex:
         self.n, self.containment, self.shingles = shingle_words, containment, {}
         self.ids = [item_id for item_id, _ in items]
         classes: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for row, (_, text) in enumerate(items):
+        short: dict[int, list[tuple[int, str]]] = {}
+        for row, (item_id, text) in enumerate(items):
             words = split_words(text, lower=True)
-            if len(words) >= shingle_words:
+            if 0 < len(words) < shingle_words:
+                short.setdefault(len(words), []).append((item_id, text))
+            elif words:
                 self.shingles[row] = frozenset(_shingles(words, shingle_words))
                 hashes = np.unique(run_hashes(words, shingle_words))
                 classes.setdefault(len(hashes), []).append((row, hashes))
+        # An item with fewer words than a shingle is one shingle of all its words.
+        self.short = [ItemIndex(group, length, containment) for length, group in short.items()]
         signatures = []
         for q, members in classes.items():
             k = q - math.ceil(containment * q - 1e-9) + 1
@@ -56,19 +60,22 @@ class ItemIndex:
     def contained(self, text: str | None) -> list[tuple[int, float]]:
         """Items in a text with the share of their shingles that it has, checked on the words themselves."""
         words = split_words(text, lower=True)
+        shares: dict[int, float] = {}
+        for index in (self, *self.short):
+            for item_id, share in index._shares(words):
+                shares[item_id] = max(share, shares.get(item_id, 0))
+        return list(shares.items())
+
+    def _shares(self, words: list[bytes]) -> Iterator[tuple[int, float]]:
         hashes = run_hashes(words, self.n)
         hashes = np.unique(hashes[self.seen[hashes >> np.uint64(44)]])
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
         candidates = sorted({self.rows[i] for a, b in zip(low, high) for i in range(a, b)})
-        if not candidates:
-            return []
-        present = set(_shingles(words, self.n))
-        shares: dict[int, float] = {}
+        present = set(_shingles(words, self.n)) if candidates else set()
         for row in candidates:
             share = len(self.shingles[row] & present) / len(self.shingles[row])
             if share >= self.containment - 1e-9:
-                shares[self.ids[row]] = max(share, shares.get(self.ids[row], 0))
-        return list(shares.items())
+                yield self.ids[row], share
 
 
 def _blocks(benchmark: DataFrame, shingle_words: int, containment: float, block_chars: int) -> Iterator[ItemIndex]:
@@ -93,9 +100,10 @@ def find_items(
     An item is contained if the document has at least the share
     ``containment`` of its distinct word shingles; A-Z count as a-z.  Documents
     are only scanned, once for each block of the benchmark, and never
-    shuffled.  Items shorter than a shingle say nothing and are not looked
-    for, nor are null ones; null and empty documents contain nothing.  Each
-    text of a repeated ``item_id`` is looked for by itself; the highest share counts.
+    shuffled, and texts of any length are read whole.  An item with fewer words
+    than a shingle is one shingle of all its words.  Null and empty items are
+    not looked for; null and empty documents contain nothing.  Each text of a
+    repeated ``item_id`` is looked for by itself; the highest share counts.
     """
     found = None
     for index in _blocks(benchmark, shingle_words, containment, block_chars):
@@ -116,12 +124,6 @@ def drop_contaminated(
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The documents, in their own columns, that contain no benchmark item (see ``find_items``)."""
-    text = docs.columns.index("text")
     for index in _blocks(benchmark, shingle_words, containment, block_chars):
-
-        def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([not index.contained(x) for x in batch.column(text).to_pylist()], pa.bool_()))
-
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = keep_texts(docs, lambda texts, index=index: [not index.contained(text) for text in texts])
     return docs

@@ -1,8 +1,8 @@
-"""Exact duplicates by progressive refinement: length, then prefix hash, then full hash."""
+"""Exact duplicates by progressive refinement: length and prefix hash first, then full hash."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrflow.llm.rows import keep_chosen, text_digest
@@ -11,63 +11,50 @@ from cdrflow.workspace import materialize
 PREFIX_CHARS = 256
 
 
-def _body() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
 def _keys(docs: DataFrame, prefix_chars: int) -> DataFrame:
-    """``doc_id, n_bytes, prefix`` of every document: what tells most texts apart."""
-    n_bytes = F.octet_length(_body()).alias("n_bytes")
-    prefix = F.xxhash64(F.substring(_body(), 1, prefix_chars)).alias("prefix")
-    return materialize(docs.select("doc_id", n_bytes, prefix), "dedup-keys")
+    """``doc_id, n_bytes, prefix, digest`` of every document, all taken while its text is being read."""
+    body = F.coalesce("text", F.lit(""))
+    prefix = F.xxhash64(F.substring(body, 1, prefix_chars)).alias("prefix")
+    keys = docs.select("doc_id", F.octet_length(body).alias("n_bytes"), prefix, text_digest().alias("digest"))
+    return materialize(keys, "dedup-keys")
 
 
 def _suspects(keys: DataFrame) -> DataFrame:
-    """``doc_id`` of the documents that share their length and prefix with another."""
-    lengths = keys.groupBy("n_bytes").count().where("count > 1")
-    same_length = keys.join(lengths, "n_bytes", "left_semi")
-    prefixes = same_length.groupBy("n_bytes", "prefix").count().where("count > 1")
-    return same_length.join(prefixes, ["n_bytes", "prefix"], "left_semi").select("doc_id")
+    """The documents that share their length and prefix with another; nothing else can be a copy.
+
+    Both count together, so that a length which very many texts have is spread over many tasks.
+    """
+    alike = keys.groupBy("n_bytes", "prefix").count().where("count > 1")
+    return keys.join(alike, ["n_bytes", "prefix"], "left_semi")
 
 
 def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """Groups of identical texts: ``doc_id, keep_id, group_size, kept``, one row per document.
+    """Groups of identical texts: ``doc_id, keep_id, group_size, kept, digest``, one row per document.
 
-    The largest ``doc_id`` of a group stays.  Texts that share their length
-    with no other are settled by that; of the rest, those that share no prefix
-    hash are settled next; only what is left is read in full.  The first two
-    steps move a few bytes per document, and all groupings combine before the
-    shuffle, so a text with very many copies is no burden.
+    The largest ``doc_id`` of a group stays.  Texts that share their length and
+    prefix hash with no other are settled by that; only the others' full hashes
+    are compared.  Each text is read once and never moved: all steps work on a
+    few bytes per document, and groupings combine before the shuffle, so a text
+    with very many copies is no burden.  Texts can have any length.
 
     A null text counts as empty.  A document without ``doc_id`` cannot be
-    referred to and is left out.  A repeated ``doc_id`` with the same text
-    gives as many equal rows; with different texts it is treated by its
-    largest full hash, which is the same in every run.
+    referred to and is left out.  Each row of a repeated ``doc_id`` goes by its
+    own text.  ``digest`` is the text's SHA-256.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    keys = _keys(docs, prefix_chars)
-    hashed = materialize(
-        docs.join(_suspects(keys), "doc_id", "left_semi").select("doc_id", text_digest().alias("digest")),
-        "dedup-digests",
-    )
+    keys = _keys(docs.where("doc_id IS NOT NULL"), prefix_chars)
     groups = (
-        hashed.groupBy("digest")
+        _suspects(keys)
+        .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    copies = (
-        hashed.join(groups, "digest")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("digest", "keep_id", "group_size")).alias("found"))
-        .select("doc_id", "found.keep_id", "found.group_size")
-    )
     return (
-        keys.select("doc_id")
-        .join(copies, "doc_id", "left")
+        keys.join(groups, "digest", "left")
         .select(
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+            "digest",
         )
         .withColumn("kept", F.col("keep_id") == F.col("doc_id"))
     )
@@ -77,9 +64,8 @@ def drop_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFr
     """The documents, in their own columns, with one row of each text: that of the largest ``doc_id``.
 
     Each row is judged by its own text, also where a ``doc_id`` repeats.  Rows
-    without ``doc_id`` stay only if no other row has their text.
+    without ``doc_id`` stay only if no other row has their text.  The copies are
+    found as in ``duplicate_groups``; texts move at most once, to be told apart from them.
     """
-    suspects = docs.join(_suspects(_keys(docs, prefix_chars)), "doc_id", "left_semi")
-    rows = suspects.select("doc_id", "text").union(docs.where("doc_id IS NULL").select("doc_id", "text"))
-    hashed = materialize(rows.select("doc_id", text_digest().alias("digest")), "dedup-digests")
-    return keep_chosen(docs, hashed, hashed.groupBy("digest").agg(F.max("doc_id").alias("doc_id")))
+    suspects = _suspects(_keys(docs, prefix_chars))
+    return keep_chosen(docs, suspects, suspects.groupBy("digest").agg(F.max("doc_id").alias("doc_id")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -19,8 +18,6 @@ UNKNOWN = "und"
 # With very many languages there are more, so that each has at least LEAST_ROWS.
 TRAINING_ROWS = 4_000
 LEAST_ROWS = 20
-# Duels grow with the square of the classes; more classes than this are first halved.
-DUELLING_CLASSES = 50
 DIMENSIONS = 4096
 EPOCHS = 12
 SOFTNESS = 1.0
@@ -102,38 +99,30 @@ class Duel:
 
 
 @dataclass
-class Halves:
-    """Very many classes in two halves of similar ones, told apart by one support vector machine."""
+class Families:
+    """One support vector machine for each family against all others; their number is that of the families."""
 
+    names: list[str]
     weights: np.ndarray
-    halves: tuple[Duel | Halves, Duel | Halves]
 
     @classmethod
-    def fit(cls, x: np.ndarray, labels: np.ndarray) -> Halves:
-        classes = np.array(sorted(set(labels)), dtype=object)
-        means = np.array([x[labels == name].mean(0) for name in classes])
-        means -= means.mean(0)
-        # The classes in their order along the direction in which they differ most.
-        order = np.argsort(np.linalg.eigh(means @ means.T)[1][:, -1], kind="stable")
-        upper = np.isin(labels, classes[order[len(order) // 2 :]])
-        weights = fit_svm(x, np.where(upper, 1, -1))
-        return cls(weights, tuple(fit_classes(x[part], labels[part]) for part in (~upper, upper)))
+    def fit(cls, x: np.ndarray, labels: np.ndarray) -> Families:
+        names = sorted(set(labels))
+        weights = [fit_svm(x, np.where(labels == name, 1, -1)) for name in names]
+        return cls(names, np.array(weights, np.float32).reshape(-1, x.shape[1]))
 
     def choose(self, profile: np.ndarray) -> tuple[str, float]:
-        """As in a duel; the confidence is that of all choices together."""
-        margin = float(self.weights @ profile)
-        found, sure = self.halves[margin > 0].choose(profile)
-        return found, sure / (1 + math.exp(-2 * abs(margin)))
-
-
-def fit_classes(x: np.ndarray, labels: np.ndarray) -> Duel | Halves:
-    return (Duel if len(set(labels)) <= DUELLING_CLASSES else Halves).fit(x, labels)
+        """The family with the largest margin, and a confidence from its lead over the next."""
+        margins = self.weights @ profile
+        best = int(margins.argmax())
+        lead = margins[best] - np.delete(margins, best).max(initial=-np.inf)
+        return self.names[best], float(1 / (1 + np.exp(-lead)))
 
 
 @dataclass
 class LanguageModel:
-    families: Duel | Halves
-    members: dict[str, Duel | Halves]
+    families: Families
+    members: dict[str, Duel]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; unknown with 0 for a text without letters, or if nothing was learned."""
@@ -176,15 +165,15 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     x = np.array([np.frombuffer(row[2], np.float32) for row in rows]).reshape(-1, DIMENSIONS + 1)
     labels = np.array([row[1] for row in rows], dtype=object)
     families = np.array([family_of(label) for label in labels], dtype=object)
-    members = {name: fit_classes(x[families == name], labels[families == name]) for name in sorted(set(families))}
-    return LanguageModel(fit_classes(x, families), members)
+    members = {name: Duel.fit(x[families == name], labels[families == name]) for name in sorted(set(families))}
+    return LanguageModel(Families.fit(x, families), members)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row, from its whole text alone.
 
     Null texts and texts without a letter are ``und``; null and repeated
-    ``doc_id`` are passed on.
+    ``doc_id`` are passed on.  Texts can have any length.
     """
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:

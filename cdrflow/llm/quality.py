@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrflow.llm.batches import lowest_hashes, map_rows
+from cdrflow.llm.batches import keep_texts, lowest_hashes, map_rows
 from cdrflow.llm.words import split_words
 
 # Labelled documents that the model is fitted on at most.
@@ -202,10 +202,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, in their own columns, whose score reaches the threshold."""
-    text = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(model.score_texts(batch.column(text).to_pylist()) >= threshold, pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+    return keep_texts(docs, lambda texts: model.score_texts(texts) >= threshold)

@@ -36,11 +36,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the text's digest."""
-    docs = read(spark, tables_dir, "documents")
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    # A repeated doc_id goes by its largest digest, as in the groups; each of its rows is returned once.
-    digests = docs.groupBy("doc_id").agg(F.max(digest).alias("text_sha256"))
-    return exact_dedup.duplicate_groups(docs).join(digests, "doc_id")
+    groups = exact_dedup.duplicate_groups(read(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:

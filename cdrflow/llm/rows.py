@@ -29,7 +29,8 @@ def keep_chosen(docs: DataFrame, judged: DataFrame, chosen: DataFrame) -> DataFr
     fates = materialize(fates, "row-fates")
 
     same = same_id & (text_digest("l.text") == F.col("r.digest"))
-    rest = docs.alias("l").join(fates.alias("r"), same, "left_anti").select(docs.columns)
+    # A left anti join keeps the columns of the documents, whatever their names.
+    rest = docs.alias("l").join(fates.alias("r"), same, "left_anti")
     repeated = fates.where("stays")
     if repeated.isEmpty():
         return rest

@@ -19,8 +19,11 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_BITS = 2
 # Fingerprints under one signature that are compared pair by pair; a larger
-# group goes by finer signatures, which link it without pairs.
+# group goes by finer signatures, which link it without pairs.  These are not
+# used throughout because there are 2,016 of them for each fingerprint, against 64.
 PAIRED_GROUP = 64
+# Fingerprints that one task makes signatures for.
+PRINTS_PER_TASK = 10_000
 _HASHES_AT_ONCE = 1 << 17
 
 
@@ -80,7 +83,9 @@ def _links(prints: DataFrame, paired_group: int) -> DataFrame:
     without any two bits.  The members of such a group all lie within two bits
     of each other, so links to one of them say the same as all pairs.
     """
-    signatures = _signatures(prints)
+    # Fingerprints are small and their signatures are not, so the tasks are set by number.
+    tasks = -(-max(1, prints.count()) // PRINTS_PER_TASK)
+    signatures = _signatures(prints.repartition(tasks, "fingerprint"))
     sizes = signatures.groupBy("bit", "rest").count().where("count > 1")
     shared = materialize(signatures.join(sizes, ["bit", "rest"]), "simhash-signatures")
 
@@ -118,12 +123,13 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most two bits; a
     component is named by the smallest ``doc_id`` that links lead to.  Equal
     fingerprints are folded before the search, so copies are never paired.
-    Null and empty texts have fingerprint 0 and are linked like any other.
+    Null and empty texts have fingerprint 0 and are linked like any other; texts can have any length.
     Documents without ``doc_id`` are left out; repeated rows give equal rows.
     """
     known = docs.where("doc_id IS NOT NULL")
     found = materialize(fingerprints(known, shingle_words), "simhash")
     prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = materialize(prints, "simhash-prints")
     merged = connected_components(_links(prints, paired_group))
     classes = prints.join(merged, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
@@ -146,6 +152,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     # The fingerprints themselves are linked: rows of one doc_id can have several.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     prints = found.groupBy("fingerprint").agg(F.min(order).alias("first")).withColumn("first_id", F.col("fingerprint"))
+    prints = materialize(prints, "simhash-prints")
     merged = connected_components(_links(prints.select("fingerprint", "first_id"), PAIRED_GROUP))
     chosen = (
         prints.join(merged, F.col("fingerprint") == F.col("node"), "left")

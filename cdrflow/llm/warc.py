@@ -31,7 +31,10 @@ LEVEL = 3
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORDS = (
+    "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, "
+    "payload binary"
+)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -108,30 +111,46 @@ def _headers(data: bytes, first: bytes) -> tuple[dict[str, str], bytes]:
     head, mark, rest = data.partition(b"\r\n\r\n")
     lines = head.split(b"\r\n")
     if not mark or not lines[0].startswith(first):
-        raise ValueError(f"no {first.decode()} header")
+        raise ValueError(f"no {first.decode()} header line")
     pairs = (line.decode("utf-8", "surrogatepass").partition(":") for line in lines[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
 
 
+def _check_digest(name: str, stated: str | None, content: bytes) -> None:
+    """Compare content with a stated SHA-1; other kinds of digest are not checked."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.lower() == "sha1" and value.upper() not in (payload_digest(content), hashlib.sha1(content).hexdigest().upper()):
+        raise ValueError(f"record {name}: its content is not the stated one")
+
+
 def decode_record(record: bytes) -> tuple:
-    """A row of RECORDS.  Lengths, digest and the headers that it needs are checked."""
+    """A row of RECORDS, for a record of any type.
+
+    The payload of an HTTP message is its body, that of any other record the
+    whole block.  A revisit has none; its size and digest are those stated.
+    Lengths and SHA-1 digests are checked.
+    """
     head, rest = _headers(record, b"WARC/1.")
+    name, kind = head["warc-record-id"], head["warc-type"]
     size = int(head["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
-        raise ValueError(f"record {head.get('warc-record-id')}: its length is not the stated {size}")
-    http, payload = _headers(rest[:size], b"HTTP/1.")
-    kind, length = head["warc-type"], int(http["content-length"])
-    digest = head["warc-payload-digest"].removeprefix("sha1:")
-    number = {name: int(re.fullmatch(r"<urn:page:(-?\d+)>", head[name])[1]) for name in ("warc-record-id", "warc-refers-to") if name in head}
-    if kind not in ("response", "revisit") or (kind == "revisit") != ("warc-refers-to" in number):
-        raise ValueError(f"record {head['warc-record-id']}: unknown or incomplete type {kind}")
-    if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"record {head['warc-record-id']}: the payload is not the stated one")
+        raise ValueError(f"record {name}: its length is not the stated {size}")
+    payload, http = rest[:size], {}
+    _check_digest(name, head.get("warc-block-digest"), payload)
+    if head.get("content-type", "").startswith("application/http"):
+        http, payload = _headers(payload, b"" if kind == "request" else b"HTTP/")
+    length, digest = len(payload), head.get("warc-payload-digest")
+    if kind == "revisit":
+        length = int(http.get("content-length", length))
+    else:
+        # A body sent in chunks or cut short by the crawler has no stated length to keep to.
+        whole = "warc-truncated" not in head and "transfer-encoding" not in http
+        if whole and kind == "response" and int(http.get("content-length", length)) != length:
+            raise ValueError(f"record {name}: the payload's length is not the stated {http['content-length']}")
+        _check_digest(name, digest, payload)
+    digest = digest.partition(":")[2] if digest else payload_digest(payload)
     url = re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), head["warc-target-uri"]) if "warc-target-uri" in head else None
-    return (
-        number["warc-record-id"], url, kind, number.get("warc-refers-to"), length, digest,
-        payload if kind == "response" else None,
-    )
+    return name, url, kind, head.get("warc-refers-to"), length, digest, payload if kind != "revisit" else None
 
 
 def _payload() -> Column:
@@ -208,11 +227,19 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, only: D
 
 
 def archive_pages(pages: DataFrame, min_bytes: int = 0, payloads: bool = True) -> DataFrame:
-    """Write the pages to archives under the checkpoint folder and read their records back."""
+    """Write the pages to archives under the checkpoint folder and read their records back.
+
+    As ``read_archives``, but with the ``page_id`` of each record, and ``refers_to`` as one.  Pages can have any length.
+    """
     spark = pages.sparkSession
     folder = new_folder(spark, "warc")
     folder = folder if re.match(r"[a-z][a-z0-9+.-]*:", folder) else f"file://{folder}"
     written = materialize(write_archives(pages, folder, min_bytes), "warc-list")
-    if written.isEmpty():
-        return spark.createDataFrame([], RECORDS)
-    return read_archives(spark, folder, payloads, written)
+    records = spark.createDataFrame([], RECORDS)
+    if not written.isEmpty():
+        records = read_archives(spark, folder, payloads, written)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "*").withColumn("refers_to", page("refers_to"))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+import xxhash
 
 from cdrflow.llm import exact_dedup, simhash_dedup, substring_dedup
 from cdrflow.llm.components import connected_components
@@ -45,7 +46,7 @@ def test_exact_groups_with_nulls_ties_and_clashing_columns(spark):
 
 def test_repeated_rows_give_equal_rows(spark):
     docs = table(spark, [(1, "a"), (1, "a"), (2, "b")])
-    rows = sorted(map(tuple, exact_dedup.duplicate_groups(docs).collect()))
+    rows = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(docs).collect())
     assert rows == [(1, 1, 2, True), (1, 1, 2, True), (2, 2, 1, True)]
     near = sorted((r.doc_id, r.component_id) for r in simhash_dedup.near_duplicates(docs).collect())
     assert near == [(1, 1), (1, 1), (2, 2)]
@@ -142,3 +143,27 @@ def test_texts_of_one_id_lose_only_their_own_repeats(spark, held):
     docs = table(spark, [(1, shared), (2, f"{clean} {shared}"), (2, "k l m"), (2, clean[::-1]), (2, "k l m")])
     rows = substring_dedup.remove_repeats(docs, window=4, held_windows=held).collect()
     assert sorted(r.kept for r in rows) == sorted([shared, clean, "k l m", clean[::-1], "k l m"])
+
+
+def plain_fingerprint(text):
+    """A bit is set where over half of the shingles' hashes have it."""
+    found = "".join(c.lower() if c.isascii() else c for c in text or "").split()
+    shingles = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_a_count_of_each_bit():
+    random.seed(8)
+    for n in range(60):
+        text = " ".join(random.choices(["One", "two", "É", "x-y", "7", "the"], k=n))
+        assert simhash_dedup.fingerprint(text) % (1 << 64) == plain_fingerprint(text)
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash_dedup.drop_near_duplicates])
+def test_columns_of_any_name_are_kept(spark, drop):
+    schema = "doc_id long, text string, `meta.url` string, `a``b` int, count int"
+    docs = spark.createDataFrame([(1, "same", "u", 1, 1), (2, "same", "v", 2, 2), (3, "same", "v", 2, 2), (3, "same", "v", 2, 2)], schema)
+    left = drop(docs)
+    assert left.columns == docs.columns and left.count() == 1
+    assert drop(docs.where("false")).count() == 0

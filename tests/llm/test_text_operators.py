@@ -65,7 +65,7 @@ def test_items_are_found_by_exact_containment(spark):
     damaged = item[:12] + ["other"] + item[13:]  # 5 of 21 shingles are gone
     texts = [(1, noise + item + noise), (2, noise + damaged), (3, item[:23]), (4, item[:20]), (5, [])]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts] + [(6, None), (None, " ".join(item).upper())], DOCS)
-    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None), (4, " ".join(noise[:9]))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "not in any"), (3, None), (4, " ".join(noise[:9]))], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in decontamination.find_items(docs, benchmark, block_chars=60).collect()}
     assert found == {(1, 1): 1, (3, 1): pytest.approx(19 / 21), (None, 1): 1, (1, 4): 1, (2, 4): 1}
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {4, 5, 6}
@@ -161,7 +161,64 @@ def test_damaged_archives_are_refused():
     with pytest.raises(ValueError, match="ends inside"):
         list(warc.decode_archive(archive[:-3]))
     record = warc.encode_record(1, None, b"payload", None)
-    with pytest.raises(ValueError, match="payload is not"):
+    with pytest.raises(ValueError, match="content is not"):
         warc.decode_record(record.replace(b"\npayload", b"\nPayload"))
     with pytest.raises(ValueError, match="length"):
         warc.decode_record(record + b"x")
+
+
+def test_records_of_ordinary_archives():
+    def record(kind, block, more=""):  # made up, as crawlers write them
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http\r\n"
+    digest = f"WARC-Payload-Digest: sha1:{warc.payload_digest(b'body')}\r\n"
+    info, request, response, chunked, revisit = map(
+        warc.decode_record,
+        [
+            record("warcinfo", b"software: x\r\n"),
+            record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", http),
+            record("response", b"HTTP/1.1 200 OK\r\n\r\nbody", http + digest + "WARC-Target-URI: http://a/\r\n"),
+            record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Length: 9\r\n\r\nbody", http),
+            record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\n", http + digest + "WARC-Refers-To: <urn:uuid:r>\r\n"),
+        ],
+    )
+    assert info[:5] == ("<urn:uuid:warcinfo>", None, "warcinfo", None, 13) and info[6] == b"software: x\r\n"
+    assert request[2:5] == ("request", None, 0)
+    assert response == ("<urn:uuid:response>", "http://a/", "response", None, 4, warc.payload_digest(b"body"), b"body")
+    assert chunked[6] == b"body" and revisit[3:] == ("<urn:uuid:r>", 4, warc.payload_digest(b"body"), None)
+    for damaged in (
+        record("response", b"HTTP/1.1 200 OK\r\n\r\nbodY", http + digest),
+        record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nbody", http),
+        record("warcinfo", b"x")[:-1],
+        record("response", b"no header", http),
+    ):
+        with pytest.raises(ValueError):
+            warc.decode_record(damaged)
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    docs = spark.createDataFrame([(1, "so What is the answer then"), (2, "what is an answer"), (3, "what is the")], DOCS)
+    benchmark = spark.createDataFrame([(1, "what is the answer"), (2, " "), (3, "an")], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.find_items(docs, benchmark).collect())) == [(1, 1, 1), (2, 3, 1)]
+
+
+def test_null_and_repeated_pages(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, None, None), (None, "b", "x"), (3, "c", "long " * 400_000)]
+    pages = spark.createDataFrame([(*row, 7) for row in rows], "page_id long, url string, html string, payload int")
+    found = sorted((r.page_id, r.payload_bytes, r.record_type) for r in warc.archive_pages(pages).collect())
+    assert found == [(1, 1, "response"), (1, 1, "response"), (2, 0, "response"), (3, 2_000_000, "response")]
+
+
+def test_counts_of_a_table(spark):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no tokenizers")
+    rows = [(1, "some words"), (1, "some words"), (2, None), (3, ""), (None, "some words"), (4, "some words " * 30_000)]
+    docs = spark.createDataFrame([(*row, 7) for row in rows], f"{DOCS}, n_tokens int")
+    found = sorted(((r[0], r[1]) for r in token_counts.count_tokens(docs, path).collect()), key=str)
+    one = dict(found)[1]
+    assert one > 0 and found.count((1, one)) == 2 and (None, one) in found and (2, 0) in found and (3, 0) in found
+    assert dict(found)[4] >= 30_000
+    assert token_counts.count_tokens(docs.where("false"), path).count() == 0
