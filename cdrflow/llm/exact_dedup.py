@@ -68,4 +68,4 @@ def drop_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFr
     found as in ``duplicate_groups``; texts move at most once, to be told apart from them.
     """
     suspects = _suspects(_keys(docs, prefix_chars))
-    return keep_chosen(docs, suspects, suspects.groupBy("digest").agg(F.max("doc_id").alias("doc_id")))
+    return keep_chosen(docs, suspects, suspects.groupBy("digest").agg(F.max("doc_id").alias("doc_id")), many=True)

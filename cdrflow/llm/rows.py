@@ -13,11 +13,12 @@ def text_digest(text: str = "text") -> Column:
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
-def keep_chosen(docs: DataFrame, judged: DataFrame, chosen: DataFrame) -> DataFrame:
+def keep_chosen(docs: DataFrame, judged: DataFrame, chosen: DataFrame, many: bool = False) -> DataFrame:
     """The documents without the ``judged`` rows that are not ``chosen``, and one row of each chosen one.
 
     ``judged`` and ``chosen`` have ``doc_id, digest``; rows of ``docs`` that
-    are not judged stay.
+    are not judged stay.  Where ``many`` rows go, they are never sent to every
+    task, so the plan and its cost per document are the same at every size.
     """
     same_id = F.col("l.doc_id").eqNullSafe(F.col("r.doc_id"))
     counted = judged.groupBy("doc_id", "digest").count()
@@ -30,7 +31,8 @@ def keep_chosen(docs: DataFrame, judged: DataFrame, chosen: DataFrame) -> DataFr
 
     same = same_id & (text_digest("l.text") == F.col("r.digest"))
     # A left anti join keeps the columns of the documents, whatever their names.
-    rest = docs.alias("l").join(fates.alias("r"), same, "left_anti")
+    gone = fates.hint("shuffle_merge") if many else fates
+    rest = docs.alias("l").join(gone.alias("r"), same, "left_anti")
     repeated = fates.where("stays")
     if repeated.isEmpty():
         return rest
