@@ -2,6 +2,7 @@
 
     python -m cdrflow mediate --messages .../landing --store .../store --as-of 2026-03-01
     python -m cdrflow rate --store ... --subscribers ... --catalog ... --rate-plans ... --out ...
+    python -m cdrflow update --messages ... --store ... --rated ... --subscribers ... --catalog ... --rate-plans ... --out ...
     python -m cdrflow stream --kafka-servers host:9092 --topic cdrs --store ... --checkpoint ...
     python -m cdrflow report revenue_by_plan_product --tables ... --out ...
     python -m cdrflow reports --tables ... --out ...
@@ -16,17 +17,17 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cdrflow import schemas
 from cdrflow.operators import rating as OR
-from cdrflow.plans import mediation, rating, reports
+from cdrflow.plans import incremental, mediation, rating, reports
 from cdrflow.plans.end_to_end import rate_and_report
 from cdrflow.session import configure
 from cdrflow.sources import store
 from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
-from cdrflow.streaming import start_mediation_stream, start_quarantine_stream
+from cdrflow.streaming import monitoring, start_mediation_stream, start_quarantine_stream
 
 REPORTS = (
     "customer_usage_summary",
@@ -63,16 +64,28 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--csv", action="store_true", help="subscribers, catalog and rate plans are CSV files")
     r.add_argument("--status-rule", choices=("final", "literal"), default="final")
 
+    u = sub.add_parser("update", help="mediate new messages and rate only what they change")
+    for name in ("--messages", "--store", "--rated", "--subscribers", "--catalog", "--rate-plans", "--out"):
+        u.add_argument(name, required=True)
+    u.add_argument("--as-of", help="freshness date (default: today, UTC)")
+    u.add_argument("--start", action="store_true", help="first rate the whole store into a new rated store")
+
     s = sub.add_parser("stream", help="continuous mediation into the store")
-    s.add_argument("--kafka-servers")
-    s.add_argument("--topic")
-    s.add_argument("--landing", help="watch a folder of Parquet message files instead of Kafka")
     s.add_argument("--store", required=True)
-    s.add_argument("--checkpoint", required=True)
-    s.add_argument("--as-of")
+    w = sub.add_parser("watch", help="report on the messages as they come in")
+    w.add_argument("what", choices=("nulls", "preview"), help="missing values, or cleaned records of each service")
+    w.add_argument("--out", required=True, help="folder that keeps the reports")
+    for stream in (s, w):
+        stream.add_argument("--kafka-servers")
+        stream.add_argument("--topic")
+        stream.add_argument("--landing", help="watch a folder of Parquet message files instead of Kafka")
+        stream.add_argument("--checkpoint", required=True)
+        stream.add_argument("--as-of")
+        stream.add_argument("--max-files", type=int, default=1000, help="files that a micro-batch takes at most")
+        stream.add_argument("--max-offsets", type=int, default=50_000_000, help="Kafka messages that a micro-batch takes at most")
+        stream.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
+        stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     s.add_argument("--trigger", default="1 minute")
-    s.add_argument("--min-partitions", type=int, help="split Kafka partitions into at least this many tasks")
-    s.add_argument("--once", action="store_true", help="process what is available, then stop")
     s.add_argument("--quarantine", help="also stream rejected messages with their reason to this folder")
     s.add_argument("--quarantine-checkpoint", help="checkpoint of the quarantine stream")
 
@@ -97,6 +110,14 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.landing:
+        return read_message_files_stream(spark, args.landing, args.max_files)
+    return read_kafka_stream(
+        spark, args.kafka_servers, args.topic, max_offsets_per_trigger=args.max_offsets, min_partitions=args.min_partitions
+    )
+
+
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"cdrflow-{args.command}")).getOrCreate()
@@ -121,11 +142,22 @@ def main(argv=None) -> None:
                 status_rule=args.status_rule,
             )
         rated.write.mode("overwrite").parquet(args.out)
+    elif args.command == "update":
+        lookups = (
+            spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
+            spark.read.schema(schemas.CATALOG).parquet(args.catalog),
+            spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
+        )
+        if args.start:
+            incremental.start_rated_store(spark, args.store, args.rated, *lookups)
+        messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
+        changes = incremental.mediate_and_update(messages, args.store, args.rated, *lookups, as_of=args.as_of)
+        changes.write.mode("overwrite").parquet(args.out)
+    elif args.command == "watch":
+        report = monitoring.start_null_statistics if args.what == "nulls" else monitoring.start_service_preview
+        report(_message_stream(spark, args), args.out, args.checkpoint, args.as_of, available_now=args.once).awaitTermination()
     elif args.command == "stream":
-        if args.landing:
-            source = read_message_files_stream(spark, args.landing)
-        else:
-            source = read_kafka_stream(spark, args.kafka_servers, args.topic, min_partitions=args.min_partitions)
+        source = _message_stream(spark, args)
         trigger = {"available_now": True} if args.once else {"processing_time": args.trigger}
         running = [start_mediation_stream(source, args.store, args.checkpoint, args.as_of, **trigger)]
         if args.quarantine:

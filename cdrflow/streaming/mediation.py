@@ -95,11 +95,13 @@ def start_quarantine_stream(
     """
     if not checkpoint_path:
         raise ValueError("a checkpoint location is required for exactly-once output")
-    decoded = decode_messages(messages, keep=("msg_offset",))
+    # The offsets of a bus repeat in each of its partitions.
+    place = [name for name in ("msg_partition", "msg_offset") if name in messages.columns]
+    decoded = decode_messages(messages, keep=place)
     rejects = (
         decoded.withColumn("reason", reject_reason(as_of, rules))
         .where(F.col("reason").isNotNull())
-        .select("msg_offset", "record_ID", "record_type", "reason")
+        .select(*place, "record_ID", "record_type", "reason")
     )
     writer = (
         rejects.writeStream.format("parquet")

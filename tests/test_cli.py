@@ -68,3 +68,21 @@ def test_stream_once_from_the_command_line(spark, sf0001):
     rejected = spark.read.parquet(f"{out}/quarantine").count()
     assert kept == PM.mediated(spark, sf0001).count()
     assert kept + rejected == spark.read.parquet(f"{out}/landing").count()
+
+
+def test_update_and_watch_from_the_command_line(spark, sf0001):
+    from cdrflow.sources import store
+    from cdrflow.sources import tables as T
+
+    out = new_folder(spark, "test-cli-update")
+    store.write_store(T.read_cleaned(spark, sf0001), f"{out}/store")
+    lookups = [("--subscribers", "subscribers"), ("--catalog", "product_catalog"), ("--rate-plans", "rate_plans")]
+    lookups = [part for option, name in lookups for part in (option, os.path.join(sf0001, f"{name}.parquet"))]
+    messages = os.path.join(sf0001, "cdr_messages.parquet")
+    stores = ["--store", f"{out}/store", "--rated", f"{out}/rated", "--out", f"{out}/changes"]
+    main(["update", "--start", "--messages", messages, *stores, *lookups, "--as-of", "2026-03-01"])
+    assert spark.read.parquet(f"{out}/changes").where("change = 'new'").count() > 0
+    T.read_messages(spark, sf0001).write.parquet(f"{out}/landing")
+    main(["watch", "nulls", "--landing", f"{out}/landing", "--checkpoint", f"{out}/c", "--out", f"{out}/nulls", "--once",
+          "--as-of", "2026-03-01"])
+    assert spark.read.parquet(f"{out}/nulls").count() > 0

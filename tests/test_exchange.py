@@ -9,6 +9,7 @@ from cdrflow import schemas
 from cdrflow.plans import exchange as X
 from cdrflow.plans import mediation as PM
 from cdrflow.plans import streams
+from cdrflow.operators.mediation import clean_records
 from cdrflow.sources import csv, store
 from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
@@ -107,7 +108,7 @@ def test_rate_plan_csv_blank_lines_and_types(spark):
 def test_rate_plan_csv_rejects_malformed_field(spark):
     # made-up tariff file with a price that is not a number
     text = "rate_plan_id,product_code,service_type,unit_price,free_units,tier_threshold,tier_price\nA,X,voice,cheap,1,,"
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="(?i)malformed|cheap"):
         csv.read_rate_plans_csv(spark, _write_text(spark, text, "test-bad-plans")).collect()
 
 
@@ -217,7 +218,7 @@ def test_kafka_options_and_missing_connector(spark):
     except Exception as exc:  # the Kafka connector is not on this classpath
         assert "kafka" in str(exc).lower()
     else:
-        assert stream.columns == ["msg_offset", "msg_key", "value", "broker_ts"]
+        assert stream.columns == ["msg_partition", "msg_offset", "msg_key", "value", "broker_ts"]
 
 
 def test_table_read_as_a_stream_equals_batch(spark, sf001):
@@ -269,3 +270,17 @@ def test_fields_of_the_wrong_json_type_and_glued_objects(spark):
     assert rows[1] == {"msg_offset": 1, "record_ID": "r"}
     assert rows[2]["timestamp"].isoformat().endswith("00.123456")
     assert all(rows[i] == {"msg_offset": i} for i in range(3, 8))
+
+
+def test_records_that_a_stream_would_hide_are_refused_or_taken_over(spark, sf0001):
+    history, new = T.read_cleaned(spark, sf0001), PM.mediated(spark, sf0001, AS_OF).select(*schemas.CLEANED_FIELDS)
+    path, landing = new_folder(spark, "store"), _landing(spark, sf0001)
+    # Both wrote straight into the store's folder, the batch job first.
+    history.write.partitionBy("record_type").parquet(path)
+    stream = clean_records(decode_messages(read_message_files_stream(spark, landing), keep=()), AS_OF)
+    writer = stream.writeStream.format("parquet").partitionBy("record_type").option("checkpointLocation", new_folder(spark, "c"))
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+    with pytest.raises(store.HiddenRecordsError):
+        store.read_store(spark, path)
+    assert store.adopt_hidden(spark, path) > 0 and store.adopt_hidden(spark, path) == 0
+    assert same_rows(store.read_store(spark, path), history.union(new))
