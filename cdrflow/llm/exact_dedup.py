@@ -24,8 +24,9 @@ def _suspects(keys: DataFrame) -> DataFrame:
 
     Both count together, so that a length which very many texts have is spread over many tasks.
     """
-    alike = keys.groupBy("n_bytes", "prefix").count().where("count > 1")
-    return keys.join(alike, ["n_bytes", "prefix"], "left_semi")
+    alike = keys.groupBy("n_bytes", "prefix").count().where("count > 1").select("n_bytes", "prefix")
+    # Written first, so that Spark can split the join where very many texts are copies of one.
+    return keys.join(materialize(alike, "dedup-lengths"), ["n_bytes", "prefix"], "left_semi")
 
 
 def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -49,7 +50,7 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
         .where("group_size > 1")
     )
     return (
-        keys.join(groups, "digest", "left")
+        keys.join(materialize(groups, "dedup-groups"), "digest", "left")
         .select(
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
