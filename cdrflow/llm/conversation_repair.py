@@ -229,7 +229,7 @@ class _Piece:
         return (
             self.conv_id, TaskContext.get().partitionId(), self.number, shared, "".join(self.symbols), edges,
             *self.faults.values(), illegal, self.roles, self.texts,
-        )
+        )
 
 
 PIECE = (
