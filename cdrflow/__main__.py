@@ -28,6 +28,7 @@ from cdrflow.sources import store
 from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
 from cdrflow.streaming import monitoring, start_mediation_stream, start_quarantine_stream
+from cdrflow.workspace import temporary_steps
 
 REPORTS = (
     "customer_usage_summary",
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--store", "--subscribers", "--catalog", "--rate-plans", "--out"):
         r.add_argument(name, required=True)
     r.add_argument("--csv", action="store_true", help="subscribers, catalog and rate plans are CSV files")
+    r.add_argument("--line-breaks", action="store_true", help="fields of the subscriber CSV may hold line breaks")
     r.add_argument("--status-rule", choices=("final", "literal"), default="final")
 
     u = sub.add_parser("update", help="mediate new messages and rate only what they change")
@@ -121,6 +123,12 @@ def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"cdrflow-{args.command}")).getOrCreate()
+    with temporary_steps(spark):
+        run(spark, args)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a command; it has written all of its results when it ends."""
     if args.command == "mediate":
         messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
         counts = mediation.run_mediation(messages, args.store, args.as_of, delivery=store.delivery_name(messages))
@@ -131,7 +139,12 @@ def main(argv=None) -> None:
         cleaned = store.read_store(spark, args.store)
         if args.csv:
             rated = rating.rate_from_csv_lookups(
-                cleaned, args.subscribers, args.catalog, args.rate_plans, status_rule=args.status_rule
+                cleaned,
+                args.subscribers,
+                args.catalog,
+                args.rate_plans,
+                status_rule=args.status_rule,
+                line_breaks=args.line_breaks,
             )
         else:
             rated = OR.rate(

@@ -31,7 +31,7 @@ def export_subscribers_csv(spark: SparkSession, tables_dir: str, path: str | Non
     """Export subscribers as a UTF-8 CSV folder with a header, replacing it, and read it back as text."""
     target = path or new_folder(spark, "subscribers-csv")
     csv.write_csv(T.read_subscribers(spark, tables_dir), target, mode="overwrite")
-    return csv.read_subscribers_csv(spark, target).select(*schemas.SUBSCRIBERS.fieldNames())
+    return csv.read_subscribers_csv(spark, target, line_breaks=True).select(*schemas.SUBSCRIBERS.fieldNames())
 
 
 def publish_cdr_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,12 +184,16 @@ def rate_from_csv_lookups(
     rate_plans_csv: str,
     rules: Rules = DEFAULT_RULES,
     status_rule: str = "final",
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Rate cleaned records with subscribers, catalog and tariffs in the CSV form in which they are delivered."""
+    """Rate cleaned records with subscribers, catalog and tariffs in the CSV form in which they are delivered.
+
+    ``line_breaks`` says that subscriber fields may hold them; one task then reads each subscriber file.
+    """
     spark = cleaned.sparkSession
     return OR.rate(
         cleaned,
-        csv.read_subscribers_csv(spark, subscribers_csv),
+        csv.read_subscribers_csv(spark, subscribers_csv, line_breaks),
         csv.read_catalog_csv(spark, catalog_csv),
         csv.read_rate_plans_csv(spark, rate_plans_csv),
         rules,

@@ -18,7 +18,7 @@ from cdrflow.sources import tables as T
 from cdrflow.sources.messages import decode_messages, read_message_files_stream
 from cdrflow.streaming import monitoring, start_mediation_stream, start_publish_stream, start_quarantine_stream
 from cdrflow.streaming import alerts, traffic
-from cdrflow.workspace import new_folder, spread_target
+from cdrflow.workspace import new_folder, parse_tasks, spread
 
 MESSAGE_TABLE = "cdr_messages.parquet"
 GROUP_TABLE = "group_messages.parquet"
@@ -28,11 +28,6 @@ SPEND_LIMIT = 50.0
 FILES_PER_BATCH = 1000
 
 
-def read_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table as a batch DataFrame (used to size the stream's tasks)."""
-    return spark.read.schema(schemas.MESSAGE).parquet(f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE}")
-
-
 def message_stream(
     spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH, name: str = MESSAGE_TABLE
 ) -> DataFrame:
@@ -45,11 +40,6 @@ def message_stream(
     return read_message_files_stream(spark, table, files_per_batch)
 
 
-def _parallelism(spark: SparkSession, tables_dir: str) -> int | None:
-    """Spread micro-batches of a small message table over the cores, as batch scans are."""
-    return spread_target(read_messages_table(spark, tables_dir))
-
-
 def stream_mediation(
     spark: SparkSession,
     tables_dir: str,
@@ -68,7 +58,7 @@ def stream_mediation(
         as_of,
         rules,
         available_now=True,
-        parallelism=_parallelism(spark, tables_dir),
+        parallelism=parse_tasks(spark),
     )
     query.awaitTermination()
     return store.read_store(spark, out)
@@ -83,9 +73,7 @@ def stream_publish_messages(
     """Publish the decoded message stream as keyed JSON messages and return what was published."""
     out = output_path or new_folder(spark, "published")
     checkpoint = checkpoint_path or new_folder(spark, "publish-checkpoint")
-    messages = message_stream(spark, tables_dir)
-    target = _parallelism(spark, tables_dir)
-    records = decode_messages(messages.repartition(target) if target else messages, keep=())
+    records = decode_messages(spread(message_stream(spark, tables_dir)), keep=())
     start_publish_stream(records, checkpoint, output_path=out, available_now=True).awaitTermination()
     return spark.read.schema("msg_key binary, value binary").parquet(out)
 

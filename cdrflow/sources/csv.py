@@ -7,7 +7,7 @@ back unchanged.  Quotes inside fields are doubled, as RFC 4180 writes them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,29 +32,35 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_TEXT_OPTIONS).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _uses_all_columns(schema: T.StructType) -> Column:
+    """A condition that always holds; the reader only checks the columns that a query uses."""
+    return F.length(F.concat_ws("", *schema.fieldNames())) >= 0
+
+
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header, every column as text.
 
     An unquoted empty field reads as null and a quoted empty field as an empty
     string (the null marker is set to a character that never occurs in text).
+
+    A file whose fields may hold line breaks can't be split, so one task reads
+    it whole.  Without ``line_breaks`` many tasks read a large file, and a row
+    with a line break, which looks like two short ones, fails the read.
     """
-    return (
-        spark.read.schema(all_text(schema))
-        .options(**_TEXT_OPTIONS)
-        .option("nullValue", "\u0000")
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    reader = spark.read.schema(all_text(schema)).options(**_TEXT_OPTIONS).option("nullValue", "\u0000")
+    if line_breaks:
+        return reader.option("multiLine", "true").csv(path)
+    return reader.option("mode", "FAILFAST").csv(path).where(_uses_all_columns(schema))
 
 
-def read_subscribers_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_subscribers_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Subscriber lines exported as CSV; every column is text."""
-    return read_text_csv(spark, path, schemas.SUBSCRIBERS)
+    return read_text_csv(spark, path, schemas.SUBSCRIBERS, line_breaks)
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The product catalog CSV; every column is text."""
-    return read_text_csv(spark, path, schemas.CATALOG)
+    """The product catalog CSV, a short file whose descriptions may hold line breaks; every column is text."""
+    return read_text_csv(spark, path, schemas.CATALOG, line_breaks=True)
 
 
 def read_rate_plans_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +68,7 @@ def read_rate_plans_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines between plans are skipped and an empty field is null.  The
     header must name the declared columns, and a value that does not fit its
-    type fails the read instead of turning into null.  The reader only checks
-    the columns that a query uses, so a condition that always holds uses all.
+    type fails the read instead of turning into null.
     """
     return (
         spark.read.schema(schemas.RATE_PLANS)
@@ -71,5 +76,5 @@ def read_rate_plans_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
-        .where(F.length(F.concat_ws("", *schemas.RATE_PLANS.fieldNames())) >= 0)
+        .where(_uses_all_columns(schemas.RATE_PLANS))
     )

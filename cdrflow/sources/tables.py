@@ -11,8 +11,7 @@ from cdrflow.workspace import spread, table_path
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw bus messages landed as Parquet (msg_offset, msg_key, value, broker_ts).
 
-    A message table too small to split is spread over the cores, since the
-    jobs downstream parse every payload.
+    The jobs downstream parse every payload, in as many tasks as the session sets.
     """
     return spread(spark.read.schema(schemas.MESSAGE).parquet(table_path(tables_dir, "cdr_messages")))
 

@@ -5,6 +5,9 @@ create a fresh folder under the session's checkpoint directory, the shared
 folder a cluster names in ``spark.checkpoint.dir``.  A local session without
 that setting gets a temporary directory; a cluster session without it is an
 error, because a machine-local folder would not be visible to executors.
+
+Steps that a job writes for its own use stay there as long as a DataFrame may
+read them.  A job that has written its result can have them deleted.
 """
 
 from __future__ import annotations
@@ -12,12 +15,18 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 # Session key remembering the folder chosen when spark.checkpoint.dir is unset.
 WORKSPACE_KEY = "cdrflow.workspace"
+# Session key for the number of tasks that parse messages.
+PARSE_TASKS_KEY = "spark.cdrflow.parseTasks"
+# What materialize has written since temporary_steps began.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def _context(spark: SparkSession):
@@ -65,33 +74,42 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     the plan runs only once.
     """
     spark = df.sparkSession
-    path = new_folder(spark, purpose)
+    path, steps = new_folder(spark, purpose), _steps.get()
+    if steps is not None:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-# A scan with at most this many input splits counts as small: at 256 MiB per
-# split that is 16 GiB, cheap to redistribute; a larger input is never reshuffled.
-SMALL_SCAN_SPLITS = 64
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` writes within the block when the block ends, also after an error.
+
+    The job must have written its result by then: a DataFrame from within the
+    block may read folders that are gone after it.
+    """
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            path = spark._jvm.org.apache.hadoop.fs.Path(step)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def spread_target(df: DataFrame) -> int | None:
-    """Partitions to spread a batch scan over, or None when it is large enough as it is.
+def parse_tasks(spark: SparkSession) -> int | None:
+    """The number of tasks that the session sets for parsing messages; without one, Spark's splits of the files decide."""
+    tasks = spark.conf.get(PARSE_TASKS_KEY, None)
+    return int(tasks) if tasks else None
 
-    A small input stored as one Parquet row group is read by a single task;
-    spreading it lets every core share CPU-heavy work such as JSON parsing.
-    Inputs with more than SMALL_SCAN_SPLITS splits are left alone: reshuffling
-    terabytes would cost more than the idle cores.
-    """
-    sc = _context(df.sparkSession)
-    if sc is None:
-        return None
-    cores = sc.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return cores if splits < cores and splits <= SMALL_SCAN_SPLITS else None
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal messages out to the number of tasks that the session sets.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small batch scan over the cores (see spread_target)."""
-    target = spread_target(df)
-    return df.repartition(target) if target else df
+    One task reads a Parquet row group, so messages that lie in a few large
+    ones would keep most cores idle.  It costs a shuffle of the messages.
+    """
+    tasks = parse_tasks(messages.sparkSession)
+    return messages.repartition(tasks) if tasks else messages

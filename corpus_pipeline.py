@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrflow.llm import decontamination, exact_dedup, packing, quality, queries, simhash_dedup
-from cdrflow.workspace import materialize
+from cdrflow.workspace import materialize, new_folder, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written and read again by the next."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    """Apply all stages to the documents; each stage's result is written and read again by the next.
+
+    Only the last result is kept.
+    """
+    docs, result = queries.read(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    with temporary_steps(spark):
+        for name, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        last = STAGES[-1][1](spark, docs, sf_dir)
+        last.write.parquet(result)
+    return spark.read.schema(last.schema).parquet(result)

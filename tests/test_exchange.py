@@ -86,6 +86,27 @@ def test_csv_keeps_empty_text_and_nulls(spark):
     assert same_rows(back, df)
 
 
+def test_line_breaks_in_fields_are_read_or_refused(spark):
+    df = spark.createDataFrame([("1", "two\nlines", "x"), ("2", "y", "at the\nend")], "a string, b string, c string")
+    for rows in (df, df.where("a = 1"), df.where("a = 2")):
+        path = new_folder(spark, "test-csv-lines")
+        csv.write_csv(rows, path)
+        assert same_rows(csv.read_text_csv(spark, path, df.schema, line_breaks=True), rows)
+        with pytest.raises(Exception, match="(?i)malformed"):
+            csv.read_text_csv(spark, path, df.schema).select("a").collect()
+
+
+def test_many_tasks_read_one_large_csv_file(spark):
+    path = new_folder(spark, "test-csv-large")
+    csv.write_csv(spark.range(20_000).selectExpr("id || '' AS a", "'text' AS b").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = csv.read_text_csv(spark, path, spark.createDataFrame([], "a string, b string").schema)
+        assert back.rdd.getNumPartitions() > 3 and back.distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def _write_text(spark, text, purpose):
     path = new_folder(spark, purpose)
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
