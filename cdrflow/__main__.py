@@ -28,7 +28,7 @@ from cdrflow.sources import store
 from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
 from cdrflow.streaming import monitoring, start_mediation_stream, start_quarantine_stream
-from cdrflow.workspace import temporary_steps
+from cdrflow.workspace import require_new, temporary_steps
 
 REPORTS = (
     "customer_usage_summary",
@@ -47,6 +47,8 @@ REPORTS = (
     "monthly_customer_statement",
     "monthly_bill",
 )
+# Commands that write a result of their own; the others add to what is there.
+NEW_OUTPUT = ("rate", "update", "export-subscribers", "report")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = sub.add_parser("export-subscribers", help="write the subscriber table as a UTF-8 CSV folder")
     export.add_argument("--subscribers", required=True, help="Parquet subscriber table")
-    export.add_argument("--out", required=True, help="CSV folder, replaced")
+    export.add_argument("--out", required=True, help="new CSV folder")
 
     everything = sub.add_parser("reports", help="rate once and write every rated-store report")
     everything.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -123,6 +125,8 @@ def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"cdrflow-{args.command}")).getOrCreate()
+    if args.command in NEW_OUTPUT:
+        require_new(spark, args.out)
     with temporary_steps(spark):
         run(spark, args)
 
@@ -154,7 +158,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                 spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
                 status_rule=args.status_rule,
             )
-        rated.write.mode("overwrite").parquet(args.out)
+        rated.write.parquet(args.out)
     elif args.command == "update":
         lookups = (
             spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
@@ -165,7 +169,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             incremental.start_rated_store(spark, args.store, args.rated, *lookups)
         messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
         changes = incremental.mediate_and_update(messages, args.store, args.rated, *lookups, as_of=args.as_of)
-        changes.write.mode("overwrite").parquet(args.out)
+        changes.write.parquet(args.out)
     elif args.command == "watch":
         report = monitoring.start_null_statistics if args.what == "nulls" else monitoring.start_service_preview
         report(_message_stream(spark, args), args.out, args.checkpoint, args.as_of, available_now=args.once).awaitTermination()
@@ -197,11 +201,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         else:
             messages.write.mode("append").parquet(args.out)
     elif args.command == "export-subscribers":
-        write_csv(spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers), args.out, mode="overwrite")
+        write_csv(spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers), args.out)
     elif args.command == "reports":
         print(json.dumps(rate_and_report(spark, args.tables, args.out)))
     else:
-        getattr(reports, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        getattr(reports, args.name)(spark, args.tables).write.parquet(args.out)
 
 
 if __name__ == "__main__":

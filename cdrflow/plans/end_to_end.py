@@ -69,14 +69,14 @@ def rate_and_report(
 
     The rating join - the one large shuffle - runs a single time; each report
     is then a small aggregation over the written rated records.  Returns the
-    folder written for each output.
+    folder written for each output; one that exists is an error.
     """
     details_path = f"{out_dir.rstrip('/')}/rated_details"
-    rated_details(spark, tables_dir, rules, subscriber_columns=("region",)).write.mode("overwrite").parquet(details_path)
+    rated_details(spark, tables_dir, rules, subscriber_columns=("region",)).write.parquet(details_path)
     details = spark.read.parquet(details_path)
     written = {"rated_details": details_path}
     for name in names:
         path = f"{out_dir.rstrip('/')}/{name}"
-        getattr(reports, name)(spark, tables_dir, rules, details=details).write.mode("overwrite").parquet(path)
+        getattr(reports, name)(spark, tables_dir, rules, details=details).write.parquet(path)
         written[name] = path
     return written

@@ -28,9 +28,9 @@ def cleaned_store_roundtrip(spark: SparkSession, tables_dir: str, path: str | No
 
 
 def export_subscribers_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Export subscribers as a UTF-8 CSV folder with a header, replacing it, and read it back as text."""
+    """Export subscribers as a UTF-8 CSV folder with a header and read it back as text."""
     target = path or new_folder(spark, "subscribers-csv")
-    csv.write_csv(T.read_subscribers(spark, tables_dir), target, mode="overwrite")
+    csv.write_csv(T.read_subscribers(spark, tables_dir), target)
     return csv.read_subscribers_csv(spark, target, line_breaks=True).select(*schemas.SUBSCRIBERS.fieldNames())
 
 

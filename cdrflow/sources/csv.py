@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdrflow import schemas
+from cdrflow.workspace import made_here
 
 _TEXT_OPTIONS = {
     "header": "true",
@@ -27,9 +28,12 @@ def all_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as a UTF-8 CSV folder with a header, replacing what it held."""
-    df.write.mode(mode).options(**_TEXT_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a UTF-8 CSV folder with a header.
+
+    A folder that this run made is replaced; any other that exists is an error.
+    """
+    df.write.mode("overwrite" if made_here(path) else "errorifexists").options(**_TEXT_OPTIONS).csv(path)
 
 
 def _uses_all_columns(schema: T.StructType) -> Column:

@@ -27,6 +27,8 @@ WORKSPACE_KEY = "cdrflow.workspace"
 PARSE_TASKS_KEY = "spark.cdrflow.parseTasks"
 # What materialize has written since temporary_steps began.
 _steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+# Every folder that new_folder has named.
+_made: set[str] = set()
 
 
 def _context(spark: SparkSession):
@@ -58,7 +60,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the checkpoint directory that no other run uses."""
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
-    return f"{root}{sep}cdrflow/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root}{sep}cdrflow/{purpose}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether this run chose the folder, so that all in it is its own."""
+    return path in _made
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -81,6 +90,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail if something lies at a path where results are to go, before any work is done for them."""
+    files, place = _files(spark, path)
+    if files.exists(place):
+        raise FileExistsError(f"{path} exists; results are never written over what is there, so name a new folder")
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Delete what ``materialize`` writes within the block when the block ends, also after an error.
@@ -95,8 +117,8 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _steps.reset(token)
         for step in steps:
-            path = spark._jvm.org.apache.hadoop.fs.Path(step)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            files, place = _files(spark, step)
+            files.delete(place, True)
 
 
 def parse_tasks(spark: SparkSession) -> int | None:

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from cdrflow.__main__ import main
 from cdrflow.plans import rating as PR
 from cdrflow.workspace import new_folder
@@ -56,6 +58,17 @@ def test_export_subscribers_from_the_command_line(spark, sf0001):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
 
 
+def test_results_are_never_written_over_a_folder_that_exists(spark, sf0001):
+    out = new_folder(spark, "test-cli-kept")
+    spark.range(5).write.parquet(out)
+    subscribers = os.path.join(sf0001, "subscribers.parquet")
+    with pytest.raises(FileExistsError, match="name a new folder"):
+        main(["export-subscribers", "--subscribers", subscribers, "--out", out])
+    with pytest.raises(FileExistsError, match="name a new folder"):
+        main(["report", "late_arrivals", "--tables", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == 5
+
+
 def test_stream_once_from_the_command_line(spark, sf0001):
     from cdrflow.plans import mediation as PM
 

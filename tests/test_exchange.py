@@ -75,6 +75,14 @@ def test_subscriber_csv_round_trip(spark, folder):
     assert same_rows(second, T.read_subscribers(spark, tables))
 
 
+def test_csv_export_leaves_folders_of_others_alone(spark, tmp_path):
+    kept, df = str(tmp_path / "kept"), spark.range(3).selectExpr("id || '' AS a")
+    csv.write_csv(df, kept)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        csv.write_csv(df.limit(1), kept)
+    assert same_rows(csv.read_text_csv(spark, kept, df.schema), df)
+
+
 def test_csv_keeps_empty_text_and_nulls(spark):
     # made-up rows with an empty string, edge spaces, a quote, a comma and decomposed accents
     df = spark.createDataFrame(
