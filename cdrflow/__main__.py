@@ -27,7 +27,7 @@ from cdrflow.session import configure
 from cdrflow.sources import store
 from cdrflow.sources.csv import write_csv
 from cdrflow.sources.messages import encode_messages, read_kafka_stream, read_message_files_stream, write_kafka
-from cdrflow.streaming import monitoring, start_mediation_stream, start_quarantine_stream
+from cdrflow.streaming import alerts, monitoring, start_mediation_stream, start_quarantine_stream, traffic
 from cdrflow.workspace import require_new, temporary_steps
 
 REPORTS = (
@@ -48,7 +48,14 @@ REPORTS = (
     "monthly_bill",
 )
 # Commands that write a result of their own; the others add to what is there.
-NEW_OUTPUT = ("rate", "update", "export-subscribers", "report")
+NEW_OUTPUT = ("rate", "update", "export-subscribers", "report", "snapshot")
+WATCHED = {
+    "nulls": monitoring.start_null_statistics,
+    "preview": monitoring.start_service_preview,
+    "cell-load": traffic.start_cell_load,
+    "call-backs": traffic.start_call_backs,
+}
+SNAPSHOTS = {"cell-load": traffic.read_cell_load, "call-backs": traffic.read_call_backs}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,9 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("stream", help="continuous mediation into the store")
     s.add_argument("--store", required=True)
     w = sub.add_parser("watch", help="report on the messages as they come in")
-    w.add_argument("what", choices=("nulls", "preview"), help="missing values, or cleaned records of each service")
+    w.add_argument(
+        "what", choices=WATCHED, help="missing values, cleaned records of each service, load of each cell, or calls that answer a text"
+    )
     w.add_argument("--out", required=True, help="folder that keeps the reports")
-    for stream in (s, w):
+    a = sub.add_parser("alert", help="report customers as soon as their charges of a month pass a limit")
+    for name in ("--store", "--subscribers", "--catalog", "--rate-plans"):
+        a.add_argument(name, required=True)
+    a.add_argument("--limit", type=float, required=True)
+    a.add_argument("--out", required=True, help="folder that keeps the alerts")
+    for stream in (s, w, a):
         stream.add_argument("--kafka-servers")
         stream.add_argument("--topic")
         stream.add_argument("--landing", help="watch a folder of Parquet message files instead of Kafka")
@@ -93,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--quarantine", help="also stream rejected messages with their reason to this folder")
     s.add_argument("--quarantine-checkpoint", help="checkpoint of the quarantine stream")
 
+    shot = sub.add_parser("snapshot", help="write what a watched report says at present")
+    shot.add_argument("what", choices=SNAPSHOTS)
+    shot.add_argument("--reports", required=True, help="folder that the watch command writes to")
+    shot.add_argument("--out", required=True)
+
     pub = sub.add_parser("publish", help="encode records as keyed JSON messages for the bus")
     pub.add_argument("--records", required=True, help="Parquet records with the 14 raw fields (extra columns ignored)")
     pub.add_argument("--kafka-servers")
@@ -122,6 +141,15 @@ def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _lookup_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Subscribers, catalog and rate plans."""
+    return (
+        spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
+        spark.read.schema(schemas.CATALOG).parquet(args.catalog),
+        spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
+    )
+
+
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"cdrflow-{args.command}")).getOrCreate()
@@ -151,28 +179,26 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                 line_breaks=args.line_breaks,
             )
         else:
-            rated = OR.rate(
-                cleaned,
-                spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
-                spark.read.schema(schemas.CATALOG).parquet(args.catalog),
-                spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
-                status_rule=args.status_rule,
-            )
+            rated = OR.rate(cleaned, *_lookup_tables(spark, args), status_rule=args.status_rule)
         rated.write.parquet(args.out)
     elif args.command == "update":
-        lookups = (
-            spark.read.schema(schemas.SUBSCRIBERS).parquet(args.subscribers),
-            spark.read.schema(schemas.CATALOG).parquet(args.catalog),
-            spark.read.schema(schemas.RATE_PLANS).parquet(args.rate_plans),
-        )
+        lookups = _lookup_tables(spark, args)
         if args.start:
             incremental.start_rated_store(spark, args.store, args.rated, *lookups)
         messages = spark.read.schema(schemas.MESSAGE).parquet(args.messages)
         changes = incremental.mediate_and_update(messages, args.store, args.rated, *lookups, as_of=args.as_of)
         changes.write.parquet(args.out)
     elif args.command == "watch":
-        report = monitoring.start_null_statistics if args.what == "nulls" else monitoring.start_service_preview
+        report = WATCHED[args.what]
         report(_message_stream(spark, args), args.out, args.checkpoint, args.as_of, available_now=args.once).awaitTermination()
+    elif args.command == "snapshot":
+        SNAPSHOTS[args.what](spark, args.reports).write.parquet(args.out)
+    elif args.command == "alert":
+        # Unknown volumes count as the customer's mean over the store.
+        lookups = OR.prepare_lookups(OR.resolve_customer(store.read_store(spark, args.store)), *_lookup_tables(spark, args))
+        alerts.start_spend_alerts(
+            _message_stream(spark, args), lookups, args.out, args.checkpoint, args.limit, args.as_of, available_now=args.once
+        ).awaitTermination()
     elif args.command == "stream":
         source = _message_stream(spark, args)
         trigger = {"available_now": True} if args.once else {"processing_time": args.trigger}

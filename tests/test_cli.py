@@ -99,3 +99,36 @@ def test_update_and_watch_from_the_command_line(spark, sf0001):
     main(["watch", "nulls", "--landing", f"{out}/landing", "--checkpoint", f"{out}/c", "--out", f"{out}/nulls", "--once",
           "--as-of", "2026-03-01"])
     assert spark.read.parquet(f"{out}/nulls").count() > 0
+
+
+def test_live_reports_from_the_command_line(spark, sf001):
+    from cdrflow.plans import streams
+    from cdrflow.sources import store
+    from cdrflow.sources import tables as T
+
+    out = new_folder(spark, "test-cli-live")
+
+    def landed(name):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(f"{out}/{name}")
+        return ["--landing", f"{out}/{name}", "--checkpoint", f"{out}/{name}-checkpoint", "--as-of", "2026-03-01", "--once"]
+
+    def same(got, expected):
+        assert expected.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    main(["watch", "call-backs", *landed("group_messages"), "--out", f"{out}/answers"])
+    main(["snapshot", "call-backs", "--reports", f"{out}/answers", "--out", f"{out}/call-backs"])
+    same(spark.read.parquet(f"{out}/call-backs"), streams.call_backs(spark, sf001))
+
+    messages = landed("cdr_messages")
+    main(["watch", "cell-load", *messages, "--out", f"{out}/load"])
+    main(["snapshot", "cell-load", "--reports", f"{out}/load", "--out", f"{out}/cells"])
+    same(spark.read.parquet(f"{out}/cells"), streams.live_cell_load(spark, sf001))
+
+    store.write_store(T.read_cleaned(spark, sf001), f"{out}/store")
+    lookups = [("--subscribers", "subscribers"), ("--catalog", "product_catalog"), ("--rate-plans", "rate_plans")]
+    lookups = [part for option, name in lookups for part in (option, os.path.join(sf001, f"{name}.parquet"))]
+    messages[3] = f"{out}/alerts-checkpoint"
+    main(["alert", "--limit", "50", *messages, "--store", f"{out}/store", *lookups, "--out", f"{out}/alerts"])
+    keys = ["month", "customer_id", "msg_offset"]
+    same(spark.read.parquet(f"{out}/alerts").select(keys), streams.spend_alerts(spark, sf001).select(keys))
