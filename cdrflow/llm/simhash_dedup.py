@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdrflow.llm.batches import map_rows
@@ -22,8 +22,8 @@ MAX_BITS = 2
 # group goes by finer signatures, which link it without pairs.  These are not
 # used throughout because there are 2,016 of them for each fingerprint, against 64.
 PAIRED_GROUP = 64
-# Fingerprints that one task makes signatures for.
-PRINTS_PER_TASK = 10_000
+# Signatures that one task makes.
+SIGNATURES_PER_TASK = 640_000
 _HASHES_AT_ONCE = 1 << 17
 
 
@@ -75,6 +75,15 @@ def _signatures(prints: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(prints: DataFrame, signatures: int) -> DataFrame:
+    """The fingerprints, over as many tasks as making so many signatures of each needs.
+
+    Fingerprints are small and their signatures are not, so the tasks are set by number.
+    """
+    tasks = -(-max(1, prints.count() * signatures) // SIGNATURES_PER_TASK)
+    return prints.repartition(tasks, "fingerprint")
+
+
 def _links(prints: DataFrame, paired_group: int) -> DataFrame:
     """Links ``a, b`` between the first documents of fingerprints with at most two differing bits.
 
@@ -83,9 +92,7 @@ def _links(prints: DataFrame, paired_group: int) -> DataFrame:
     without any two bits.  The members of such a group all lie within two bits
     of each other, so links to one of them say the same as all pairs.
     """
-    # Fingerprints are small and their signatures are not, so the tasks are set by number.
-    tasks = -(-max(1, prints.count()) // PRINTS_PER_TASK)
-    signatures = _signatures(prints.repartition(tasks, "fingerprint"))
+    signatures = _signatures(_dealt(prints, 64))
     sizes = signatures.groupBy("bit", "rest").count().where("count > 1")
     shared = materialize(signatures.join(sizes, ["bit", "rest"]), "simhash-signatures")
 
@@ -102,7 +109,8 @@ def _links(prints: DataFrame, paired_group: int) -> DataFrame:
 
     large = shared.where(F.col("count") > paired_group).select("fingerprint", "first_id").distinct()
     finer = (
-        large.select("*", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("low"))
+        _dealt(materialize(large, "simhash-crowded"), 2016)
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("low"))
         .select("*", F.explode(F.sequence(F.col("low") + 1, F.lit(63))).alias("high"))
         .select(
             "first_id",
@@ -110,8 +118,10 @@ def _links(prints: DataFrame, paired_group: int) -> DataFrame:
             _without_bit(_without_bit(F.col("fingerprint"), F.col("low")), F.col("high")).alias("rest"),
         )
     )
-    hubs = finer.groupBy("bits", "rest").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = finer.join(hubs, ["bits", "rest"]).where("first_id > b").select(F.col("first_id").alias("a"), "b")
+    # At most four fingerprints are equal but for two bits, so each group is small.  Nothing is joined: Spark
+    # takes the finer signatures for as few as the fingerprints, and would send them all to every task.
+    least = F.min("first_id").over(Window.partitionBy("bits", "rest"))
+    stars = finer.withColumn("b", least).where("first_id > b").select(F.col("first_id").alias("a"), "b")
     return pairs.union(stars).distinct()
 
 

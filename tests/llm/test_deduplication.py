@@ -1,5 +1,6 @@
 """Deduplication operators against direct computations on small tables."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -79,6 +80,26 @@ def test_links_of_fingerprints_match_all_pairs(spark, paired_group):
     assert {i: found.get(i, i) for i in ids} == expected
 
 
+def depth(line):
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def sent_to_every_task(plan):
+    """The parts of a physical plan below each broadcast."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda part: depth(part) > depth(line), lines[i + 1 :])
+            yield "\n".join(below)
+
+
+def test_finer_signatures_are_not_sent_to_every_task(spark):
+    frame = spark.createDataFrame([(i, i) for i in range(16)], "fingerprint long, first_id long")
+    plan = simhash_dedup._links(frame, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan
+    assert not [part for part in sent_to_every_task(plan) if "Generate" in part]
+
+
 def test_fingerprint_of_few_words():
     assert simhash_dedup.fingerprint(None) == simhash_dedup.fingerprint(" \n") == 0
     assert simhash_dedup.fingerprint("One  two") == simhash_dedup.fingerprint("one\ttwo") != 0
