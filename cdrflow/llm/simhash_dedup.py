@@ -94,7 +94,9 @@ def _links(prints: DataFrame, paired_group: int) -> DataFrame:
     """
     signatures = _signatures(_dealt(prints, 64))
     sizes = signatures.groupBy("bit", "rest").count().where("count > 1")
-    shared = materialize(signatures.join(sizes, ["bit", "rest"]), "simhash-signatures")
+    # Spark takes the signatures for as few as the fingerprints, so it must not choose to broadcast them.
+    shared = signatures.hint("shuffle_merge").join(sizes, ["bit", "rest"])
+    shared = materialize(shared, "simhash-signatures")
 
     small = shared.where(F.col("count") <= paired_group)
     left, right = small.alias("l"), small.alias("r")

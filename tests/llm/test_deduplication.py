@@ -9,6 +9,7 @@ import xxhash
 
 from cdrflow.llm import exact_dedup, simhash_dedup, substring_dedup
 from cdrflow.llm.components import connected_components
+from cdrflow.workspace import materialize
 
 SCHEMA = "doc_id long, text string, kept string, count long"
 
@@ -100,6 +101,19 @@ def test_finer_signatures_are_not_sent_to_every_task(spark):
     assert not [part for part in sent_to_every_task(plan) if "Generate" in part]
 
 
+def test_signatures_are_not_sent_to_every_task(spark, monkeypatch):
+    written = {}
+
+    def noted(df, purpose):
+        written[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(simhash_dedup, "materialize", noted)
+    simhash_dedup._links(spark.createDataFrame([(i, i) for i in range(16)], "fingerprint long, first_id long"), 64)
+    assert "Generate" in written["simhash-signatures"]
+    assert not list(sent_to_every_task(written["simhash-signatures"]))
+
+
 def test_fingerprint_of_few_words():
     assert simhash_dedup.fingerprint(None) == simhash_dedup.fingerprint(" \n") == 0
     assert simhash_dedup.fingerprint("One  two") == simhash_dedup.fingerprint("one\ttwo") != 0
